@@ -43,6 +43,8 @@ def spread_input(df: DataFrame) -> DataFrame:
     more file splits than slots and is left alone; a small one stored as a
     single row group would otherwise be parsed by one task.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
@@ -82,7 +84,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .select("file", "line_no", "line", "reason")
 
 
-def _generated_id() -> F.Column:
+def generated_id() -> F.Column:
     # Lines without $insert_id get an id from their own content. Sent ids are
     # 32 hex digits; these are longer and prefixed, so they never collide.
     return F.concat(F.lit("gen-"), F.sha2(F.concat_ws("\n", F.col("file"),
@@ -90,21 +92,18 @@ def _generated_id() -> F.Column:
                                                       F.col("line")), 256))
 
 
-def _strip_lifted(bag: F.Column) -> F.Column:
+def strip_lifted(bag: F.Column) -> F.Column:
     return F.map_filter(bag, lambda k, v: ~k.isin(*LIFTED_KEYS))
 
 
-def _dedupe(df: DataFrame, payload: list[str]) -> DataFrame:
-    """One row per insert_id (earliest event_time, file, line_no); rows without one all stay.
+def dedupe(df: DataFrame, payload: list[str]) -> DataFrame:
+    """One row per insert_id, the one with the earliest (event_time, file, line_no).
 
-    Rows without an id are keyed by their generated id, which is unique per
-    line, so one aggregation handles both kinds in a single pass.
+    Rows of lines without a sent id carry their generated id, unique per
+    line, so they all stay.
     """
-    key = F.coalesce(F.col("insert_id"), _generated_id())
-    return (df.withColumn("insert_id", key)
-            .groupBy("insert_id")
-            .agg(F.min_by(F.struct(*payload),
-                          F.struct("event_time", "file", "line_no")).alias("r"))
+    return (df.groupBy("insert_id")
+            .agg(F.min_by(F.struct(*payload), F.struct("event_time", "file", "line_no")).alias("r"))
             .select("insert_id", "r.*"))
 
 
@@ -119,57 +118,76 @@ def materialize_row(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-def _time_value(bag: F.Column) -> F.Column:
+def time_value(bag: F.Column) -> F.Column:
     t = F.try_element_at(bag, F.lit("time"))
     return F.when(json_type(t) == "number",
                   F.timestamp_seconds(F.try_variant_get(t, "$", "decimal(24,6)")))
 
 
-def analysis_events(lines: DataFrame) -> DataFrame:
-    """Events counted by queries: ``insert_id, event_name, distinct_id, event_time, props``.
-
-    Kept lines with a text ``distinct_id`` that is not empty and a numeric
-    ``time``; one row per ``$insert_id``. ``props`` holds the remaining keys.
-    """
+def _analysis_rows(lines: DataFrame) -> DataFrame:
     p = materialize_row(parse_lines(lines)).where(F.col("reason").isNull())
     bag = F.col("bag")
     did = as_string(F.try_element_at(bag, F.lit("distinct_id")))
     iid = as_text(F.try_element_at(bag, F.lit("$insert_id")))
     ev = p.select(
         "file", "line_no", "line", "event_name",
-        did.alias("distinct_id"), _time_value(bag).alias("event_time"),
-        iid.alias("insert_id"), _strip_lifted(bag).alias("props"))
+        did.alias("distinct_id"), time_value(bag).alias("event_time"),
+        iid.alias("insert_id"), strip_lifted(bag).alias("props"))
     ev = materialize_row(ev).where(F.col("distinct_id").isNotNull() & (F.col("distinct_id") != "")
-                  & F.col("event_time").isNotNull())
-    out = _dedupe(ev, ["event_name", "distinct_id", "event_time", "props", "file", "line_no"])
+                                   & F.col("event_time").isNotNull())
+    return ev.withColumn("insert_id", F.coalesce(F.col("insert_id"), generated_id()))
+
+
+def analysis_rows(lines: DataFrame) -> DataFrame:
+    """Events counted by queries before deduplication, with ``file`` and ``line_no``.
+
+    Works on streaming input as well; lines without ``$insert_id`` carry
+    their generated id.
+    """
+    return _analysis_rows(lines).select(*EVENT_COLUMNS, "file", "line_no")
+
+
+def analysis_events(lines: DataFrame) -> DataFrame:
+    """Events counted by queries: ``insert_id, event_name, distinct_id, event_time, props``.
+
+    Kept lines with a text ``distinct_id`` that is not empty and a numeric
+    ``time``; one row per ``$insert_id``. ``props`` holds the remaining keys.
+    """
+    out = dedupe(_analysis_rows(lines), ["event_name", "distinct_id", "event_time", "props", "file", "line_no"])
     return out.select(*EVENT_COLUMNS)
 
 
-def ingest_events(lines: DataFrame) -> DataFrame:
-    """The normalized events table an ingestion job publishes.
+def ingest_rows(lines: DataFrame) -> DataFrame:
+    """Normalized rows of all kept lines before deduplication (batch or stream).
 
-    Columns ``insert_id, event_name, event_time, event_date, distinct_id,
-    properties (JSON text), time_missing``. A missing ``distinct_id`` becomes
-    ``""``; a missing or null ``time`` becomes the epoch with
-    ``time_missing`` set. Rows sharing an ``$insert_id`` keep the earliest
-    ``(event_time, file, line_no)``.
+    A missing ``distinct_id`` becomes ``""``; a missing or null ``time``
+    becomes the epoch with ``time_missing`` set; ``properties`` is JSON text.
     """
     p = materialize_row(parse_lines(lines)).where(F.col("reason").isNull())
     bag = F.col("bag")
-    t = _time_value(bag)
-    ev = p.select(
-        "file", "line_no", "line", "event_name",
+    t = time_value(bag)
+    return p.select(
+        "file", "line_no", "event_name",
         F.coalesce(as_text(F.try_element_at(bag, F.lit("distinct_id"))), F.lit("")).alias("distinct_id"),
-        F.coalesce(t, F.timestamp_seconds(F.lit(0))).alias("event_time"),
-        t.isNull().alias("time_missing"),
-        as_text(F.try_element_at(bag, F.lit("$insert_id"))).alias("insert_id"),
-        _strip_lifted(bag).alias("props"))
-    out = _dedupe(ev, ["event_name", "distinct_id", "event_time", "time_missing", "props",
-                       "file", "line_no"])
-    return out.select(
-        "insert_id", "event_name", "event_time",
-        F.to_date("event_time").alias("event_date"), "distinct_id",
-        F.to_json(F.to_variant_object("props")).alias("properties"), "time_missing")
+        F.coalesce(t, F.timestamp_seconds(F.lit(0))).alias("event_time"), t.isNull().alias("time_missing"),
+        F.coalesce(as_text(F.try_element_at(bag, F.lit("$insert_id"))), generated_id()).alias("insert_id"),
+        F.to_json(F.to_variant_object(strip_lifted(bag))).alias("properties"))
+
+
+INGEST_COLUMNS = ["insert_id", "event_name", "event_time", "event_date", "distinct_id", "properties",
+                  "time_missing"]
+
+
+def ingest_events(lines: DataFrame) -> DataFrame:
+    """The normalized events table an ingestion job publishes.
+
+    Columns ``insert_id, event_name, event_time, event_date, distinct_id,
+    properties (JSON text), time_missing``. Rows sharing an ``$insert_id``
+    keep the earliest ``(event_time, file, line_no)``.
+    """
+    out = dedupe(ingest_rows(lines), ["event_name", "distinct_id", "event_time", "time_missing",
+                                      "properties", "file", "line_no"])
+    return out.withColumn("event_date", F.to_date("event_time")).select(*INGEST_COLUMNS)
 
 
 def events_from_table(table: DataFrame) -> DataFrame:
