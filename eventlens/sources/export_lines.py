@@ -36,21 +36,6 @@ BAD_SHAPE = "bad_shape"
 EVENT_COLUMNS = ["insert_id", "event_name", "distinct_id", "event_time", "props"]
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
-
-    JSON parsing is the costliest step of every job. A large export has far
-    more file splits than slots and is left alone; a small one stored as a
-    single row group would otherwise be parsed by one task.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each line once and classify it.
 
@@ -60,8 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Strict parsing rejects repeated keys at any depth; a lenient reader that
     still finds a document tells those apart from text that is not JSON.
     """
-    parsed = spread_input(lines).select("file", "line_no", "line",
-                                        F.try_parse_json("line").alias("v"))
+    parsed = lines.select("file", "line_no", "line", F.try_parse_json("line").alias("v"))
     shaped = parsed.select(
         "file", "line_no", "line", "v",
         (F.schema_of_variant(F.try_variant_get("v", "$.event", "variant")) == "STRING").alias("ok_event"),
