@@ -27,3 +27,46 @@ def now_of(now=None) -> dt.datetime:
 def events(spark: SparkSession, root: str) -> DataFrame:
     """Events that queries count, parsed from the raw export lines."""
     return analysis_events(read_table(spark, root, "event_lines"))
+
+
+# Reference SQL (DuckDB) for the events that queries count, written as a
+# window over raw lines rather than an aggregate, to check the Spark jobs.
+# A line counts when it is a JSON object without repeated keys at the top or
+# inside properties, with a text event, a non-empty text distinct_id and a
+# numeric time; rows sharing a $insert_id keep the earliest (time, file,
+# line_no); lines without one each keep their own line as the key.
+EVENTS_SQL = """
+events AS (
+  SELECT insert_id, event_name, distinct_id, event_time, props
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY insert_id ORDER BY event_time, file, line_no) AS rn
+    FROM (
+      SELECT file, line_no,
+             line ->> '$.event' AS event_name,
+             line ->> '$.properties.distinct_id' AS distinct_id,
+             make_timestamp(CAST(round(CAST(json_extract(line, '$.properties.time') AS DOUBLE) * 1000000)
+                                 AS BIGINT)) AS event_time,
+             coalesce(line ->> '$.properties."$insert_id"',
+                      'gen-' || sha256(concat_ws(chr(10), file, CAST(line_no AS VARCHAR), line))) AS insert_id,
+             json_extract(line, '$.properties') AS props
+      FROM event_lines
+      WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+        AND len(json_keys(line)) = len(list_distinct(json_keys(line)))
+        AND json_type(line, '$.event') = 'VARCHAR'
+        AND json_type(line, '$.properties') = 'OBJECT'
+        AND len(json_keys(line, '$.properties')) = len(list_distinct(json_keys(line, '$.properties')))
+        AND json_type(line, '$.properties.distinct_id') = 'VARCHAR'
+        AND line ->> '$.properties.distinct_id' <> ''
+        AND json_type(line, '$.properties.time') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    ) raw
+  ) ranked
+  WHERE rn = 1
+)"""
+
+
+def with_events(body: str) -> str:
+    """A full DuckDB statement: the ``events`` CTE, then ``body``.
+
+    ``body`` may define further CTEs by starting with ``, name AS (...)``.
+    """
+    return "WITH " + EVENTS_SQL.strip() + "\n" + body.strip() + "\n"

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import insights as ins
 from eventlens.operators import series as ser
+from eventlens.operators.sessions import sessionize as assign_sessions
 from eventlens.operators.sessions import sessions
-from eventlens.plans.common import date_range, events, now_of
+from eventlens.plans.common import date_range, events, now_of, with_events
 
 
 def daily_event_counts(spark: SparkSession, root: str, from_date=None, to_date=None,
@@ -46,6 +47,18 @@ def session_counts(spark: SparkSession, root: str, gap_minutes: int = 30,
         .select("day", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"))
 
 
+def sessionize(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Every event with its session: index per user, first and last event time.
+
+    A gap of more than ``gap_minutes`` between a user's consecutive events
+    (by time, then insert_id) starts a new session; a gap of exactly that
+    length stays in the same session.
+    """
+    ev = events(spark, root).select("insert_id", "distinct_id", "event_time")
+    return assign_sessions(ev, gap_minutes * 60).select(
+        "insert_id", "distinct_id", "session_index", "session_start", "session_end")
+
+
 def property_statistics(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",
                         from_date=None, to_date=None) -> DataFrame:
     """Daily sum, mean, min, max, median and p90 of a numeric property."""
@@ -200,3 +213,153 @@ def top_events_today(spark: SparkSession, root: str, now=None, limit: int = 10)
 def series_summary(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
     """Average, sum, min, max and median of each event's daily series."""
     return ser.series_summary(events(spark, root), date_range(from_date, to_date))
+
+
+# Reference SQL (DuckDB) for the jobs above with their default parameters,
+# used by the tests to check the Spark plans by a second, independent method.
+_DAYS = ", days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-03-01', DATE '2025-06-01', " \
+        "INTERVAL 1 DAY) t(d))\n"
+
+DAILY_EVENT_COUNTS_SQL = with_events(_DAYS + """
+, names AS (SELECT DISTINCT event_name FROM events
+            WHERE CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31')
+, counts AS (SELECT CAST(event_time AS DATE) AS day, event_name, count(*) AS n FROM events GROUP BY ALL)
+SELECT d.day, n.event_name, CAST(coalesce(c.n, 0) AS BIGINT) AS events
+FROM days d CROSS JOIN names n LEFT JOIN counts c ON c.day = d.day AND c.event_name = n.event_name
+""")
+
+UNIQUE_USERS_BY_PERIOD_SQL = with_events(_DAYS + """
+, hits AS (SELECT CAST(event_time AS DATE) AS day, distinct_id FROM events WHERE event_name = 'Purchase')
+SELECT d.day AS period, count(DISTINCT h.distinct_id) AS users
+FROM days d LEFT JOIN hits h ON h.day = d.day GROUP BY d.day
+""")
+
+ACTIVE_USERS_SQL = with_events(_DAYS + """
+, act AS (SELECT DISTINCT CAST(event_time AS DATE) AS day, distinct_id FROM events)
+SELECT d.day,
+       count(DISTINCT a.distinct_id) FILTER (WHERE a.day = d.day) AS dau,
+       count(DISTINCT a.distinct_id) FILTER (WHERE a.day > d.day - 7) AS wau,
+       count(DISTINCT a.distinct_id) AS mau
+FROM days d LEFT JOIN act a ON a.day BETWEEN d.day - 27 AND d.day
+GROUP BY d.day
+""")
+
+CUMULATIVE_UNIQUE_USERS_SQL = with_events(_DAYS + """
+, firsts AS (SELECT distinct_id, min(CAST(event_time AS DATE)) AS day FROM events
+             WHERE event_name = 'Sign Up'
+               AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+             GROUP BY distinct_id)
+SELECT d.day, (SELECT count(*) FROM firsts f WHERE f.day <= d.day) AS users FROM days d
+""")
+
+SESSIONIZE_SQL = with_events("""
+, gaps AS (
+  SELECT insert_id, distinct_id, event_time,
+         CASE WHEN lag(event_time) OVER w IS NULL
+                OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS starts
+  FROM events WINDOW w AS (PARTITION BY distinct_id ORDER BY event_time, insert_id))
+, numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_index
+  FROM gaps)
+SELECT insert_id, distinct_id, CAST(session_index AS BIGINT) AS session_index,
+       min(event_time) OVER s AS session_start, max(event_time) OVER s AS session_end
+FROM numbered WINDOW s AS (PARTITION BY distinct_id, session_index)
+""")
+
+SESSION_COUNTS_SQL = SESSIONIZE_SQL.replace(
+    "SELECT insert_id, distinct_id, CAST(session_index", ", per_event AS (SELECT insert_id, distinct_id, CAST(session_index", 1
+).rstrip() + ")" + _DAYS + """
+, starts AS (SELECT CAST(min(session_start) AS DATE) AS day FROM per_event GROUP BY distinct_id, session_index)
+SELECT d.day, count(s.day) AS sessions FROM days d LEFT JOIN starts s ON s.day = d.day GROUP BY d.day
+"""
+
+PROPERTY_STATISTICS_SQL = with_events(_DAYS + """
+, vals AS (
+  SELECT CAST(event_time AS DATE) AS day,
+         CASE WHEN json_type(props, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(props, '$.price') AS DOUBLE)
+              WHEN json_type(props, '$.price') = 'VARCHAR' THEN TRY_CAST(trim(props ->> '$.price') AS DOUBLE) END AS v
+  FROM events WHERE event_name = 'Purchase')
+SELECT d.day, count(v.v) AS n, coalesce(sum(v.v), 0.0) AS sum, avg(v.v) AS mean, min(v.v) AS min, max(v.v) AS max,
+       quantile_cont(v.v, 0.5) AS median, quantile_cont(v.v, 0.9) AS p90
+FROM days d LEFT JOIN (SELECT * FROM vals WHERE v IS NOT NULL) v ON v.day = d.day GROUP BY d.day
+""")
+
+BREAKDOWN_WITH_TOTAL_SQL = with_events("""
+, pv AS (SELECT CAST(event_time AS DATE) AS day, distinct_id,
+                CASE WHEN json_type(props, '$."$browser"') IS NULL OR json_type(props, '$."$browser"') = 'NULL' THEN NULL
+                     WHEN json_type(props, '$."$browser"') = 'VARCHAR' THEN props ->> '$."$browser"'
+                     ELSE json_extract(props, '$."$browser"')::VARCHAR END AS segment
+         FROM events WHERE event_name = 'Page View'
+           AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31')
+SELECT day, false AS overall, segment, count(*) AS events, count(DISTINCT distinct_id) AS users FROM pv GROUP BY ALL
+UNION ALL
+SELECT day, true, NULL, count(*), count(DISTINCT distinct_id) FROM pv GROUP BY day
+""")
+
+CYCLIC_BREAKDOWN_SQL = with_events("""
+, ev AS (SELECT * FROM events WHERE CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31')
+, pos AS (SELECT 'hour' AS kind, CAST(h AS BIGINT) AS position FROM range(0, 24) t(h)
+          UNION ALL SELECT 'weekday', CAST(w AS BIGINT) FROM range(1, 8) t(w))
+, hits AS (SELECT 'hour' AS kind, CAST(hour(event_time) AS BIGINT) AS position, distinct_id FROM ev
+           UNION ALL SELECT 'weekday', CAST(isodow(event_time) AS BIGINT), distinct_id FROM ev)
+SELECT p.kind, p.position, count(h.distinct_id) AS events, count(DISTINCT h.distinct_id) AS users
+FROM pos p LEFT JOIN hits h ON h.kind = p.kind AND h.position = p.position GROUP BY ALL
+""")
+
+_DAILY_PURCHASES = _DAYS + """
+, daily AS (SELECT d.day, count(e.insert_id) AS events FROM days d
+            LEFT JOIN events e ON CAST(e.event_time AS DATE) = d.day AND e.event_name = 'Purchase' GROUP BY d.day)
+"""
+
+ROLLING_AVERAGE_SQL = with_events(_DAILY_PURCHASES + """
+SELECT a.day, a.events, avg(b.events) AS rolling
+FROM daily a JOIN daily b ON b.day BETWEEN a.day - 6 AND a.day
+WHERE a.day >= DATE '2025-03-07' GROUP BY a.day, a.events
+""")
+
+CUMULATIVE_SUM_SQL = with_events(_DAYS + """
+, daily AS (SELECT d.day, count(e.insert_id) AS events FROM days d
+            LEFT JOIN events e ON CAST(e.event_time AS DATE) = d.day AND e.event_name = 'Sign Up' GROUP BY d.day)
+SELECT a.day, a.events, (SELECT sum(b.events) FROM daily b WHERE b.day <= a.day)::BIGINT AS cumulative FROM daily a
+""")
+
+PER_USER_HISTOGRAM_SQL = with_events("""
+, per_user AS (SELECT distinct_id, count(*) AS v FROM events
+               WHERE event_name = 'Purchase'
+                 AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+               GROUP BY distinct_id)
+, labelled AS (
+  SELECT CASE WHEN v < 0 THEN '<0' WHEN v >= 10 THEN '>=10'
+              ELSE printf('%d - %d', CAST(v AS BIGINT), CAST(v AS BIGINT) + 1) END AS label,
+         CASE WHEN v < 0 OR v >= 10 THEN NULL ELSE CAST(v AS DOUBLE) END AS lower
+  FROM per_user)
+SELECT label, lower, count(*) AS users FROM labelled GROUP BY ALL
+""")
+
+FIRST_EVENT_ONLY_SQL = with_events(_DAYS + """
+, firsts AS (SELECT distinct_id, CAST(min(event_time) AS DATE) AS day FROM events
+             WHERE event_name = 'Sign Up'
+               AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+             GROUP BY distinct_id)
+SELECT d.day, count(f.distinct_id) AS users FROM days d LEFT JOIN firsts f ON f.day = d.day GROUP BY d.day
+""")
+
+MOST_FREQUENT_VALUE_SQL = with_events("""
+, vals AS (SELECT CAST(event_time AS DATE) AS day,
+                  CASE WHEN json_type(props, '$.utm_source') = 'VARCHAR' THEN props ->> '$.utm_source'
+                       WHEN json_type(props, '$.utm_source') IN ('NULL') THEN NULL
+                       ELSE json_extract(props, '$.utm_source')::VARCHAR END AS value
+           FROM events WHERE CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31')
+, counted AS (SELECT day, value, count(*) AS events FROM vals WHERE value IS NOT NULL GROUP BY ALL)
+SELECT day, value, events FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY events DESC, value COLLATE "C") AS rn FROM counted)
+WHERE rn = 1
+""")
+
+SHARE_OF_TOTAL_SQL = with_events("""
+, weekly AS (SELECT CAST(date_trunc('week', event_time) AS DATE) AS week, event_name, count(*) AS events FROM events
+             WHERE CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31' GROUP BY ALL)
+SELECT week, event_name, events, events / sum(events) OVER (PARTITION BY week) AS share FROM weekly
+""")
