@@ -34,7 +34,7 @@ def events(spark: SparkSession, root: str) -> DataFrame:
 # A line counts when it is a JSON object without repeated keys at the top or
 # inside properties, with a text event, a non-empty text distinct_id and a
 # numeric time; rows sharing a $insert_id keep the earliest (time, file,
-# line_no); lines without one each keep their own line as the key.
+# line_no); lines without one each get an id hashed from file, line_no and line.
 EVENTS_SQL = """
 events AS (
   SELECT insert_id, event_name, distinct_id, event_time, props

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import flows as fl
-from eventlens.plans.common import date_range, events
+from eventlens.plans.common import date_range, events, with_events
 
 
 def _journeys(spark, root, anchor="Add To Cart", forward=3, reverse=0, window=7,
@@ -82,3 +82,42 @@ def flow_graph_metrics(spark: SparkSession, root: str, anchor: str = "Add To Car
                        window: int = 7, from_date=None, to_date=None) -> DataFrame:
     """Degrees, dead ends and branch shares of the flow graph."""
     return fl.graph_metrics(_journeys(spark, root, anchor, forward, 0, window, from_date, to_date))
+
+
+# Reference SQL (DuckDB) for the default forward flow from Add To Cart, used
+# by the tests: the journey is read with a row number over the events after
+# each user's anchor.
+_JOURNEYS = """
+, anchors AS (SELECT distinct_id, event_time AS at, insert_id AS ai FROM events
+              WHERE event_name = 'Add To Cart' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+              QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id) = 1)
+, after AS (SELECT a.distinct_id, e.event_name AS event,
+                   row_number() OVER (PARTITION BY a.distinct_id ORDER BY e.event_time, e.insert_id) AS step
+            FROM anchors a JOIN events e ON e.distinct_id = a.distinct_id
+             AND (e.event_time > a.at OR (e.event_time = a.at AND e.insert_id > a.ai))
+             AND e.event_time <= a.at + INTERVAL 7 DAY)
+, journey AS (SELECT distinct_id, 0 AS step, 'Add To Cart' AS event FROM anchors
+              UNION ALL SELECT distinct_id, step, event FROM after WHERE step <= 3)
+"""
+
+FLOW_NODES_SQL = with_events(_JOURNEYS + """
+, c AS (SELECT step, event, count(*) AS users FROM journey GROUP BY ALL)
+, tot AS (SELECT step, sum(users) AS total FROM c GROUP BY step)
+SELECT CAST(c.step AS BIGINT) AS step, c.event, CASE WHEN c.step = 0 THEN 'ANCHOR' ELSE 'FORWARD' END AS type,
+       c.users, CASE WHEN c.step > 0 THEN c.users / p.total - 1 END AS conversion_rate_change
+FROM c LEFT JOIN tot p ON p.step = c.step - 1
+""")
+
+FLOW_EDGES_SQL = with_events(_JOURNEYS + """
+SELECT CAST(a.step AS BIGINT) AS source_step, a.event AS source_event, b.event AS target_event, count(*) AS users
+FROM journey a JOIN journey b ON b.distinct_id = a.distinct_id AND b.step = a.step + 1 GROUP BY ALL
+""")
+
+FLOW_TOP_PATHS_SQL = with_events(_JOURNEYS + """
+, paths AS (SELECT distinct_id, list(event ORDER BY step) AS path FROM journey GROUP BY distinct_id)
+, ranked AS (SELECT path, count(*) AS users FROM paths GROUP BY path
+             ORDER BY users DESC, path LIMIT 10)
+, numbered AS (SELECT row_number() OVER (ORDER BY users DESC, path) AS path_index, path, users FROM ranked)
+SELECT CAST(path_index AS BIGINT) AS path_index, CAST(s.k - 1 AS BIGINT) AS step, path[s.k] AS event, users
+FROM numbered, range(1, 5) s(k) WHERE s.k <= len(path)
+""")

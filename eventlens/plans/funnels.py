@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.functions.props import text_prop
 from eventlens.operators import funnels as fn
 from eventlens.operators.sessions import number_sessions
-from eventlens.plans.common import date_range, events
+from eventlens.plans.common import date_range, events, with_events
 
 # The store's purchase path, the default funnel.
 PURCHASE_STEPS = ["View Item", "Add To Cart", "Checkout Started", "Purchase"]
@@ -97,3 +97,79 @@ def funnel_attempts(spark: SparkSession, root: str, steps=None, mode: str = "bas
     """Attempts reaching each step, with re-entry after the window expires."""
     return fn.funnel_attempt_counts(events(spark, root), date_range(from_date, to_date),
                                     steps or PURCHASE_STEPS, mode, window)
+
+
+# Reference SQL (DuckDB) for the default funnels, used by the tests. Each step
+# is found by a correlated lookup of the earliest later event of that step,
+# a different method from the Spark join rounds.
+def _chain_sql(steps: list[str], where_entry: str = "TRUE", extra_entry_cols: str = "") -> str:
+    q = [f"""
+, s1 AS (
+  SELECT distinct_id, event_time AS t1, insert_id AS i1{extra_entry_cols}
+  FROM events
+  WHERE event_name = '{steps[0]}' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+    AND {where_entry}
+  QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id) = 1)"""]
+    for k in range(2, len(steps) + 1):
+        q.append(f"""
+, s{k} AS (
+  SELECT p.*, e.event_time AS t{k}, e.insert_id AS i{k}
+  FROM s{k - 1} p JOIN events e
+    ON e.distinct_id = p.distinct_id AND e.event_name = '{steps[k - 1]}'
+   AND (e.event_time > p.t{k - 1} OR (e.event_time = p.t{k - 1} AND e.insert_id > p.i{k - 1}))
+   AND e.event_time <= p.t1 + INTERVAL 14 DAY
+  QUALIFY row_number() OVER (PARTITION BY p.distinct_id ORDER BY e.event_time, e.insert_id) = 1)""")
+    return "".join(q)
+
+
+def _secs(a: str, b: str) -> str:
+    return f"(epoch_us({a}) - epoch_us({b})) / 1e6"
+
+
+_S = PURCHASE_STEPS
+FUNNEL_ORDERED_SQL = with_events(_chain_sql(_S) + "\n, per_step AS (\n" + "\nUNION ALL\n".join(
+    f"  SELECT {k} AS step, '{_S[k - 1]}' AS event, count(*) AS users, "
+    + (f"avg({_secs(f't{k}', f't{k - 1}')}) AS avg_time, avg({_secs(f't{k}', 't1')}) AS avg_time_from_start"
+       if k > 1 else "CAST(NULL AS DOUBLE) AS avg_time, 0.0 AS avg_time_from_start")
+    + f" FROM s{k}" for k in range(1, len(_S) + 1)) + """)
+SELECT CAST(step AS BIGINT) AS step, event, users,
+       CASE WHEN step = 1 THEN 1.0
+            WHEN lag(users) OVER (ORDER BY step) = 0 THEN 0.0
+            ELSE users / lag(users) OVER (ORDER BY step) END AS step_conv_ratio,
+       CASE WHEN first_value(users) OVER (ORDER BY step) = 0 THEN 0.0
+            ELSE users / first_value(users) OVER (ORDER BY step) END AS overall_conv_ratio,
+       avg_time, avg_time_from_start
+FROM per_step
+""")
+
+FUNNEL_TRENDS_SQL = with_events(_chain_sql(_S) + f"""
+, entered AS (SELECT CAST(date_trunc('week', t1) AS DATE) AS week, count(*) AS entered FROM s1 GROUP BY 1)
+, conv AS (SELECT CAST(date_trunc('week', t1) AS DATE) AS week, count(*) AS converted FROM s{len(_S)} GROUP BY 1)
+SELECT e.week, e.entered, coalesce(c.converted, 0) AS converted,
+       coalesce(c.converted, 0) / e.entered AS rate
+FROM entered e LEFT JOIN conv c ON c.week = e.week
+""")
+
+FUNNEL_TIME_TO_CONVERT_SQL = with_events(_chain_sql(_S) + f"""
+SELECT count(*) AS converted,
+       quantile_cont({_secs(f't{len(_S)}', 't1')}, 0.5) AS median,
+       quantile_cont({_secs(f't{len(_S)}', 't1')}, 0.25) AS p25,
+       quantile_cont({_secs(f't{len(_S)}', 't1')}, 0.75) AS p75,
+       avg({_secs(f't{len(_S)}', 't1')}) AS mean
+FROM s{len(_S)}
+""")
+
+FUNNEL_BREAKDOWN_SQL = with_events(_chain_sql(
+    _S, extra_entry_cols=""",
+         CASE WHEN json_type(props, '$."$os"') IS NULL OR json_type(props, '$."$os"') = 'NULL' THEN NULL
+              WHEN json_type(props, '$."$os"') = 'VARCHAR' THEN props ->> '$."$os"'
+              ELSE json_extract(props, '$."$os"')::VARCHAR END AS segment""") + "\n, per_step AS (\n"
+    + "\nUNION ALL\n".join(f"  SELECT segment, {k} AS step, count(*) AS users FROM s{k} GROUP BY segment"
+                           for k in range(1, len(_S) + 1)) + """)
+, segs AS (SELECT DISTINCT segment FROM s1)
+, grid AS (SELECT segment, CAST(k AS BIGINT) AS step FROM segs, range(1, """ + str(len(_S) + 1) + """) t(k))
+SELECT g.segment, g.step, coalesce(p.users, 0) AS users,
+       coalesce(p.users, 0) / first_value(coalesce(p.users, 0)) OVER (PARTITION BY g.segment ORDER BY g.step)
+         AS overall_conv_ratio
+FROM grid g LEFT JOIN per_step p ON p.segment IS NOT DISTINCT FROM g.segment AND p.step = g.step
+""")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.functions.props import text_prop
 from eventlens.operators import retention as rt
-from eventlens.plans.common import date_range, events, now_of
+from eventlens.plans.common import date_range, events, now_of, with_events
 
 
 def retention_birth(spark: SparkSession, root: str, born: str = "Sign Up", ret: str | None = None,
@@ -63,3 +63,50 @@ def retention_recurring(spark: SparkSession, root: str, born: str = "App Open",
     """Recurring retention: users join every weekly cohort with a born event."""
     return rt.recurring_retention(events(spark, root), date_range(from_date, to_date), born, ret,
                                   now_of(now), "week")
+
+
+# Reference SQL (DuckDB) for the default retention jobs, used by the tests.
+_BIRTHS = """
+, births AS (SELECT distinct_id, min(event_time) AS bt FROM events
+             WHERE event_name = 'Sign Up' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+             GROUP BY distinct_id)
+"""
+
+RETENTION_BIRTH_SQL = with_events(_BIRTHS + """
+, cohorts AS (SELECT CAST(date_trunc('week', bt) AS DATE) AS cohort, count(*) AS cohort_size FROM births GROUP BY 1)
+, grid AS (SELECT cohort, cohort_size, CAST(k AS BIGINT) AS bucket FROM cohorts,
+           range(0, CAST(floor((epoch(TIMESTAMP '2025-05-31 23:59:59') - epoch(CAST(cohort AS TIMESTAMP)))
+                              / 604800) AS BIGINT) + 1) t(k))
+, back AS (SELECT DISTINCT b.distinct_id, CAST(date_trunc('week', b.bt) AS DATE) AS cohort,
+                  CAST(floor((epoch_us(e.event_time) - epoch_us(b.bt)) / 604800e6) AS BIGINT) AS bucket
+           FROM births b JOIN events e ON e.distinct_id = b.distinct_id AND e.event_time > b.bt)
+SELECT g.cohort, g.bucket, g.cohort_size, count(r.distinct_id) AS users, count(r.distinct_id) / g.cohort_size AS rate
+FROM grid g LEFT JOIN back r ON r.cohort = g.cohort AND r.bucket = g.bucket
+GROUP BY g.cohort, g.bucket, g.cohort_size
+""")
+
+RETENTION_CONSECUTIVE_SQL = with_events(_BIRTHS + """
+, back AS (SELECT DISTINCT b.distinct_id,
+                  CAST(floor((epoch_us(e.event_time) - epoch_us(b.bt)) / 86400e6) AS BIGINT) AS bucket
+           FROM births b JOIN events e ON e.distinct_id = b.distinct_id AND e.event_time > b.bt)
+, ns AS (SELECT CAST(n AS BIGINT) AS bucket FROM range(1, 15) t(n))
+SELECT ns.bucket,
+       (SELECT count(*) FROM births b
+        WHERE (SELECT count(*) FROM back r WHERE r.distinct_id = b.distinct_id AND r.bucket BETWEEN 1 AND ns.bucket)
+              = ns.bucket) AS users,
+       (SELECT count(*) FROM births b
+        WHERE (SELECT count(*) FROM back r WHERE r.distinct_id = b.distinct_id AND r.bucket BETWEEN 1 AND ns.bucket)
+              = ns.bucket) / (SELECT count(*) FROM births) AS rate
+FROM ns
+""")
+
+RETENTION_CUSTOM_BUCKETS_SQL = with_events(_BIRTHS + """
+, ages AS (SELECT DISTINCT b.distinct_id,
+                  CASE WHEN a < 1 THEN 0 WHEN a < 3 THEN 1 WHEN a < 7 THEN 2 WHEN a < 14 THEN 3 END AS bucket
+           FROM births b JOIN events e ON e.distinct_id = b.distinct_id AND e.event_time > b.bt
+                                       AND e.event_name = 'Purchase',
+           LATERAL (SELECT (epoch_us(e.event_time) - epoch_us(b.bt)) / 86400e6 AS a) x)
+, idx AS (SELECT CAST(k AS BIGINT) AS bucket FROM range(0, 4) t(k))
+SELECT i.bucket, count(a.distinct_id) AS users, count(a.distinct_id) / (SELECT count(*) FROM births) AS rate
+FROM idx i LEFT JOIN ages a ON a.bucket = i.bucket GROUP BY i.bucket
+""")
