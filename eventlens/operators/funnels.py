@@ -383,15 +383,19 @@ def paths_between_steps(events: DataFrame, rng: DateRange, steps, top: int = 10,
 
 
 def match_every_entry(events: DataFrame, rng: DateRange, steps, window: int = 14,
-                      unit: str = "day") -> DataFrame:
+                      unit: str = "day", materialize: bool = False) -> DataFrame:
     """Match an attempt from every entry event in the range.
 
     One row per entry: ``distinct_id, nid`` (the entry's insert id), ``t1``,
     ``deadline`` and ``t_k`` / ``i_k`` per step. Step k is the first step-k
     event after step k-1, found by an as-of lookup, and counts when it is no
-    later than the deadline.
+    later than the deadline. With ``materialize`` each round is written to
+    the shared checkpoint folder, so the next round reads it instead of
+    planning every earlier round twice (once for the probes, once for the
+    table the hits join back to).
     """
     from eventlens.operators.sequences import next_after
+    from eventlens.session import write_table
 
     steps = as_steps(steps)
     check_window(window, unit)
@@ -413,6 +417,8 @@ def match_every_entry(events: DataFrame, rng: DateRange, steps, window: int = 14
         ok = F.col("ht").isNotNull() & (F.col("ht") <= F.col("deadline"))
         wide = wide.select("*", F.when(ok, F.col("ht")).alias(f"t_{k}"),
                            F.when(ok, F.col("hi")).alias(f"i_{k}")).drop("ht", "hi")
+        if materialize:
+            wide = write_table(wide, "funnel-every-entry")
     return wide.withColumnRenamed("t_1", "t1").withColumn("t_1", F.col("t1"))
 
 
@@ -426,10 +432,11 @@ def attempt_chain(spark, entries: DataFrame, mode: str = "basic", n_steps: int =
     attempts are the path from each user's first entry. The path is found
     by pointer doubling: after round j the known set holds the first 2^j
     attempts, so the number of rounds is logarithmic in the longest path.
-    Rounds are checkpointed to keep the lineage short.
+    The entries and every round are written as tables in the shared
+    checkpoint folder, so each is computed once and lineage stays short.
     """
     from eventlens.operators.sequences import MAX_ID, next_after
-    from eventlens.session import checkpoint_dir
+    from eventlens.session import write_table
 
     if mode not in ("basic", "aggressive"):
         raise ValueError(f"unknown re-entry mode {mode!r}")
@@ -440,27 +447,26 @@ def attempt_chain(spark, entries: DataFrame, mode: str = "basic", n_steps: int =
         conv = F.col(last).isNotNull()
         pos_t = F.when(conv, F.col(last)).otherwise(F.col("deadline"))
         pos_i = F.when(conv, F.col(f"i_{n_steps}")).otherwise(F.lit(MAX_ID))
+    entries = write_table(entries, "funnel-entries")
     probes = entries.select("distinct_id", F.col("nid").alias("pid"), pos_t.alias("pt"), pos_i.alias("pi"))
     targets = entries.select("distinct_id", F.col("t1").alias("tt"), F.col("nid").alias("ti"))
     jump = next_after(probes, targets, ["distinct_id"]).select(
-        F.col("pid").alias("nid"), F.col("hit.ti").alias("j"))
+        F.col("pid").alias("nid"), F.col("hit.ti").alias("j")).where(F.col("j").isNotNull())
     roots = entries.groupBy("distinct_id").agg(F.min(F.struct("t1", "nid")).alias("r")) \
         .select(F.col("r.nid").alias("nid"))
-    checkpoint_dir(spark)
-    known = roots.checkpoint()
-    jump = jump.checkpoint()
-    size = known.count()
+    known = write_table(roots, "funnel-attempts")
+    jump = write_table(jump, "funnel-jumps")
+    # After round r, known holds the first 2^r attempts of every user and
+    # jump leads 2^r attempts ahead; once no entry has such a successor,
+    # known is complete.
     for _ in range(max_rounds):
-        reached = known.join(jump, "nid").where(F.col("j").isNotNull()).select(F.col("j").alias("nid"))
-        grown = known.unionByName(reached).distinct().checkpoint()
-        new_size = grown.count()
-        known = grown
-        if new_size == size:
+        if jump.isEmpty():
             break
-        size = new_size
+        reached = known.join(jump, "nid").select(F.col("j").alias("nid"))
+        known = write_table(known.unionByName(reached).distinct(), "funnel-attempts")
         a, b = jump.alias("a"), jump.alias("b")
-        jump = a.join(b, F.col("a.j") == F.col("b.nid"), "left") \
-            .select(F.col("a.nid").alias("nid"), F.col("b.j").alias("j")).checkpoint()
+        jump = write_table(a.join(b, F.col("a.j") == F.col("b.nid"))
+                           .select(F.col("a.nid").alias("nid"), F.col("b.j").alias("j")), "funnel-jumps")
     return entries.join(known, "nid", "left_semi")
 
 
@@ -468,7 +474,7 @@ def funnel_attempt_counts(events: DataFrame, rng: DateRange, steps, mode: str =
                           window: int = 14, unit: str = "day") -> DataFrame:
     """Attempts reaching each step when users may enter the funnel again."""
     steps = as_steps(steps)
-    every = match_every_entry(events, rng, steps, window, unit)
+    every = match_every_entry(events, rng, steps, window, unit, materialize=True)
     chosen = attempt_chain(events.sparkSession, every, mode, len(steps))
     t = chosen.agg(*[F.count(f"t_{k}").alias(f"s{k}") for k in range(1, len(steps) + 1)])
     rows = F.explode(F.array(*[F.struct(F.lit(k).cast("bigint").alias("step"),

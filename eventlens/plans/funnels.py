@@ -173,3 +173,41 @@ SELECT g.segment, g.step, coalesce(p.users, 0) AS users,
          AS overall_conv_ratio
 FROM grid g LEFT JOIN per_step p ON p.segment IS NOT DISTINCT FROM g.segment AND p.step = g.step
 """)
+
+
+def _every_entry_sql(steps: list[str]) -> str:
+    """Per entry event in range, the chain of later steps matched from it."""
+    q = [f"""
+, a1 AS (
+  SELECT distinct_id, insert_id AS nid, event_time AS t1, insert_id AS i1 FROM events
+  WHERE event_name = '{steps[0]}' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31')"""]
+    for k in range(2, len(steps) + 1):
+        q.append(f"""
+, a{k} AS (
+  SELECT p.*, m.t{k}, m.i{k} FROM a{k - 1} p LEFT JOIN (
+    SELECT p.nid, e.event_time AS t{k}, e.insert_id AS i{k}
+    FROM a{k - 1} p JOIN events e
+      ON e.distinct_id = p.distinct_id AND e.event_name = '{steps[k - 1]}'
+     AND (e.event_time > p.t{k - 1} OR (e.event_time = p.t{k - 1} AND e.insert_id > p.i{k - 1}))
+     AND e.event_time <= p.t1 + INTERVAL 14 DAY
+    QUALIFY row_number() OVER (PARTITION BY p.nid ORDER BY e.event_time, e.insert_id) = 1) m ON m.nid = p.nid)""")
+    return "".join(q)
+
+
+# Basic re-entry: a recursive walk from each user's first entry to the first
+# entry strictly after the current attempt's deadline.
+FUNNEL_ATTEMPTS_SQL = with_events(_every_entry_sql(_S) + """
+, nexts AS (
+  SELECT c.nid, n.nid AS next_nid FROM a1 c JOIN a1 n
+    ON n.distinct_id = c.distinct_id AND n.t1 > c.t1 + INTERVAL 14 DAY
+  QUALIFY row_number() OVER (PARTITION BY c.nid ORDER BY n.t1, n.nid) = 1)
+, chosen AS (
+  WITH RECURSIVE walk(nid) AS (
+    SELECT nid FROM a1 QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY t1, nid) = 1
+    UNION ALL
+    SELECT x.next_nid FROM walk w JOIN nexts x ON x.nid = w.nid)
+  SELECT nid FROM walk)
+SELECT CAST(k AS BIGINT) AS step, CASE k """ + " ".join(
+    f"WHEN {k} THEN count(a.t{k})" for k in range(1, len(_S) + 1)) + f""" END AS attempts
+FROM a{len(_S)} a JOIN chosen USING (nid), range(1, {len(_S) + 1}) t(k) GROUP BY k
+""")

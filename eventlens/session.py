@@ -57,3 +57,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for an intermediate table inside the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return base.rstrip("/") + "/" + name + "-" + os.urandom(6).hex()
+
+
+def write_table(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used to cut the lineage of iterative jobs: the result is computed once,
+    survives the loss of executors, and later rounds read it instead of
+    recomputing everything before it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
