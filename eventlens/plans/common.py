@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.functions.calendar import DateRange, as_date, as_datetime
 from eventlens.sources.export_lines import analysis_events
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_lines
 
 # The activity span of the export and the instant queries treat as "now".
 SPAN = DateRange(dt.date(2025, 3, 1), dt.date(2025, 5, 31))
@@ -26,7 +26,7 @@ def now_of(now=None) -> dt.datetime:
 
 def events(spark: SparkSession, root: str) -> DataFrame:
     """Events that queries count, parsed from the raw export lines."""
-    return analysis_events(read_table(spark, root, "event_lines"))
+    return analysis_events(read_lines(spark, root))
 
 
 # Reference SQL (DuckDB) for the events that queries count, written as a

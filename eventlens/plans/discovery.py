@@ -135,7 +135,7 @@ def evaluate_alerts(spark: SparkSession, root: str, from_date=None, to_date=None
 def assign_variants(spark: SparkSession, root: str) -> DataFrame:
     """A variant per flag for every id in events or profiles."""
     ev = events(spark, root).select("distinct_id")
-    prof = current_profiles(read_table(spark, root, "profile_records")).select("distinct_id")
+    prof = current_profiles(read_lines(spark, root, "profile_records")).select("distinct_id")
     return ex.assign_variants(ev.unionByName(prof), read_table(spark, root, "flag_variants"))
 
 

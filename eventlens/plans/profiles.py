@@ -16,11 +16,11 @@ from eventlens.plans.common import date_range, events, now_of
 from eventlens.sources import export_lines as el
 from eventlens.sources import lookups as lk
 from eventlens.sources import profiles as ps
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_lines, read_table
 
 
 def _profiles(spark, root):
-    return ps.current_profiles(read_table(spark, root, "profile_records"))
+    return ps.current_profiles(read_lines(spark, root, "profile_records"))
 
 
 def ingest_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -92,13 +92,13 @@ def profiles_as_of(spark: SparkSession, root: str, instant="2025-04-15") -> Data
 
 def ingest_group_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One row per company group with typed properties."""
-    return ps.group_profiles(read_table(spark, root, "group_profiles"))
+    return ps.group_profiles(read_lines(spark, root, "group_profiles"))
 
 
 def group_analytics(spark: SparkSession, root: str, event: str = "Purchase", from_date=None,
                     to_date=None) -> DataFrame:
     """Purchases and buyers per company, with the company's industry."""
-    groups = ps.group_profiles(read_table(spark, root, "group_profiles")) \
+    groups = ps.group_profiles(read_lines(spark, root, "group_profiles")) \
         .where(F.col("group_key") == "company_id")
     return ins.group_actor_counts(events(spark, root), date_range(from_date, to_date), event, groups)
 
@@ -137,12 +137,12 @@ def cohort_materialize(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_event_export(spark: SparkSession, root: str) -> DataFrame:
     """Raw export lines as the normalized, deduplicated events table."""
-    return el.ingest_events(read_table(spark, root, "event_lines"))
+    return el.ingest_events(read_lines(spark, root))
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Export lines that ingestion rejects, with the reason."""
-    return el.rejected_lines(read_table(spark, root, "event_lines"))
+    return el.rejected_lines(read_lines(spark, root))
 
 
 def load_lookup_table(spark: SparkSession, root: str, name: str = "product_catalog") -> DataFrame:
