@@ -11,6 +11,8 @@ from eventlens.operators import governance as gv
 from eventlens.operators import monitoring as mon
 from eventlens.plans.common import SPAN, date_range, events
 from eventlens.sources.profiles import current_profiles
+from eventlens.session import scratch_path
+from eventlens.sources.sinks import write_report
 from eventlens.sources.tables import read_table
 
 
@@ -115,10 +117,19 @@ def deletion_preview(spark: SparkSession, root: str, event: str = "Search", prop
 
 
 def delete_events(spark: SparkSession, root: str, event: str = "Search", prop: str | None = "search_term",
-                  value: str | None = "probe", from_date=None, to_date=None) -> DataFrame:
-    """Events that remain after a deletion request."""
-    return gv.delete_events(events(spark, root), event, date_range(from_date, to_date), prop, value) \
-        .select("insert_id", "event_name", "event_time", "distinct_id")
+                  value: str | None = "probe", from_date=None, to_date=None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Remove the events a deletion request matches and publish the rest as a new table.
+
+    The source is only read. The remaining events go to ``out_dir/events``
+    and the removed count to ``out_dir/report``; the published table is
+    returned.
+    """
+    out = (out_dir or scratch_path(spark, "deletion")).rstrip("/")
+    removed = gv.publish_deletion(events(spark, root), event, date_range(from_date, to_date), out + "/events",
+                                  prop, value)
+    write_report(spark, out + "/report", [{"removed": int(removed)}])
+    return spark.read.parquet(out + "/events").select("insert_id", "event_name", "event_time", "distinct_id")
 
 
 def volume_anomalies(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:

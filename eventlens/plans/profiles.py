@@ -16,7 +16,9 @@ from eventlens.plans.common import date_range, events, now_of
 from eventlens.sources import export_lines as el
 from eventlens.sources import lookups as lk
 from eventlens.sources import profiles as ps
+from eventlens.sources import sinks as sk
 from eventlens.sources.tables import read_lines, read_table
+from eventlens.session import scratch_path
 
 
 def _profiles(spark, root):
@@ -74,10 +76,11 @@ def activity_feed(spark: SparkSession, root: str, ids=None, from_date=None, to_d
     return pr.activity_feed(ev, chosen, date_range(from_date, to_date))
 
 
-def export_profiles_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles flattened to one text column per property key, ready for CSV."""
-    from eventlens.sources.sinks import flatten_all
-    return flatten_all(_profiles(spark, root))
+def export_profiles_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write profiles as CSV with a header, one text column per property key; return them read back."""
+    out = (out_dir or scratch_path(spark, "export-csv")).rstrip("/")
+    sk.write_csv(sk.flatten_all(_profiles(spark, root)), out)
+    return sk.read_csv(spark, out)
 
 
 def profile_history(spark: SparkSession, root: str) -> DataFrame:
@@ -130,14 +133,39 @@ def cohort_size_trend(spark: SparkSession, root: str, event: str = "Purchase", w
     return co.size_trend(events(spark, root), date_range(from_date, to_date), event, window_days)
 
 
-def cohort_materialize(spark: SparkSession, root: str) -> DataFrame:
-    """Saved cohort memberships (cohort, distinct_id)."""
-    return co.saved_cohorts(events(spark, root), _profiles(spark, root))
-
-
-def ingest_event_export(spark: SparkSession, root: str) -> DataFrame:
-    """Raw export lines as the normalized, deduplicated events table."""
-    return el.ingest_events(read_lines(spark, root))
+def cohort_materialize(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write saved cohort memberships and their member counts; return the written memberships.
+
+    ``out_dir/members`` holds (cohort, distinct_id) partitioned by cohort and
+    ``out_dir/counts`` the member count per cohort. ``out_dir`` defaults to
+    a new folder under the shared checkpoint folder.
+    """
+    out = (out_dir or scratch_path(spark, "cohorts")).rstrip("/")
+    counts = co.materialize(co.saved_cohorts(events(spark, root), _profiles(spark, root)), out + "/members")
+    counts.coalesce(1).write.mode("errorifexists").parquet(out + "/counts")
+    return spark.read.parquet(out + "/members").select("cohort", "distinct_id")
+
+
+def ingest_event_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish raw export lines as the normalized, deduplicated events table.
+
+    Writes ``out_dir/events`` partitioned by ``event_date``, the rejected
+    lines with file and line_no to ``out_dir/quarantine`` and the row count
+    and event_time range to ``out_dir/report``, then returns the published
+    table. A table already published there is never overwritten; a run that
+    stopped midway left no success marker and is redone from the same input,
+    which gives the same rows, so resuming never duplicates them.
+    """
+    out = (out_dir or scratch_path(spark, "ingest")).rstrip("/")
+    lines = read_lines(spark, root)
+    stats = sk.write_event_table(el.ingest_events(lines), out + "/events")
+    if not sk.path_exists(spark, out + "/quarantine/_SUCCESS"):
+        sk.write_quarantine(el.rejected_lines(lines), out + "/quarantine")
+    if not sk.path_exists(spark, out + "/report/_SUCCESS"):
+        sk.write_report(spark, out + "/report", [{"rows": int(stats["rows"]),
+                                                   "min_time": str(stats["min_time"]),
+                                                   "max_time": str(stats["max_time"])}])
+    return spark.read.parquet(out + "/events").select(*el.INGEST_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -157,10 +185,14 @@ def enrich_events_lookup(spark: SparkSession, root: str) -> DataFrame:
     return lk.enrich_items(events(spark, root), catalog, ["View Item", "Add To Cart"])
 
 
-def export_events_jsonl(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
-    """Normalized events of a range as written to JSON lines."""
+def export_events_jsonl(spark: SparkSession, root: str, from_date=None, to_date=None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Write the normalized events of a range as JSON lines and return them read back."""
+    out = (out_dir or scratch_path(spark, "export-jsonl")).rstrip("/")
     ev = events(spark, root).where(date_range(from_date, to_date).contains("event_time"))
-    return ev.select("event_name", "event_time", "distinct_id", "insert_id", el.props_json().alias("properties"))
+    sk.write_jsonl(ev.select("event_name", "event_time", "distinct_id", "insert_id",
+                             el.props_json().alias("properties")), out)
+    return sk.read_jsonl(spark, out)
 
 
 def sample_rows(spark: SparkSession, root: str, n: int = 10, seed: int = 42) -> DataFrame:
