@@ -165,6 +165,6 @@ def saved_cohorts(events: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def materialize(memberships: DataFrame, path: str) -> DataFrame:
     """Write the membership table (partitioned by cohort) and return member counts."""
-    memberships.write.mode("overwrite").partitionBy("cohort").parquet(path)
+    memberships.hint("rebalance", "cohort").write.mode("errorifexists").partitionBy("cohort").parquet(path)
     written = memberships.sparkSession.read.parquet(path)
     return written.groupBy("cohort").agg(F.count("*").alias("members"))
