@@ -13,7 +13,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from eventlens.session import build_session  # noqa: E402
+
+def build_session(*args, **kwargs):
+    from eventlens.session import build_session as build
+
+    return build(*args, **kwargs)
 
 
 @pytest.fixture(scope="session")
