@@ -12,7 +12,7 @@ first, so a very active user is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange, add_interval, seconds_between
@@ -184,3 +184,44 @@ def graph_metrics(j: DataFrame) -> DataFrame:
                     F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
                     F.col("out_degree").isNull().alias("dead_end"),
                     F.try_divide(F.col("top").cast("double"), F.col("users").cast("double")).alias("top_share"))
+
+
+def without_journeys_containing(j: DataFrame, excluded: list[str]) -> DataFrame:
+    """Drop every journey (user) whose steps include one of the excluded events."""
+    bad = j.where(F.col("event").isin(*excluded)).select("distinct_id").distinct()
+    return j.join(bad, "distinct_id", "left_anti")
+
+
+def anchor_segments(events: DataFrame, rng: DateRange, anchor: str, segment: Column) -> DataFrame:
+    """``distinct_id, segment``: the segment read on each user's first anchor event in the range."""
+    a = events.where((F.col("event_name") == anchor) & rng.contains("event_time"))
+    return a.groupBy("distinct_id").agg(
+        F.min_by(segment, F.struct("event_time", "insert_id")).alias("segment"))
+
+
+def segmented_nodes(j: DataFrame, segments: DataFrame) -> DataFrame:
+    """Users per (segment, step, event); segments hold one row per user."""
+    return j.join(segments, "distinct_id").groupBy("segment", "step", "event") \
+        .agg(F.count("*").cast("bigint").alias("users"))
+
+
+def session_edge_paths(events_with_sessions: DataFrame, depth: int = 3) -> DataFrame:
+    """Entry and exit paths of sessions: the first and the last ``depth`` events of each session.
+
+    Rows ``kind`` (entry or exit), ``step`` (1 = first or last event) and
+    ``event`` with the number of sessions. Events are ranked inside
+    (user, session, day) chunks first, so a session lasting days is spread
+    over several tasks.
+    """
+    from eventlens.operators.sequences import first_k
+
+    ev = events_with_sessions.select("distinct_id", "session_index", "event_name", "event_time", "insert_id")
+    keys = ["distinct_id", "session_index"]
+    day = F.date_trunc("day", "event_time")
+    entry = first_k(ev, keys, [F.col("event_time"), F.col("insert_id")], depth, day) \
+        .select(F.lit("entry").alias("kind"), F.col("_rank").alias("step"), F.col("event_name").alias("event"))
+    leave = first_k(ev, keys, [F.desc("event_time"), F.desc("insert_id")], depth, day) \
+        .select(F.lit("exit").alias("kind"), F.col("_rank").alias("step"), F.col("event_name").alias("event"))
+    return entry.unionByName(leave).groupBy("kind", "step", "event") \
+        .agg(F.count("*").cast("bigint").alias("sessions")) \
+        .select("kind", F.col("step").cast("bigint"), "event", "sessions")

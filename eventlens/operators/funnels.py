@@ -481,3 +481,26 @@ def funnel_attempt_counts(events: DataFrame, rng: DateRange, steps, mode: str =
                                          F.col(f"s{k}").cast("bigint").alias("attempts"))
                                for k in range(1, len(steps) + 1)]))
     return t.select(rows.alias("r")).select("r.*")
+
+
+def step_property_stats(events: DataFrame, rng: DateRange, steps, measure: Column, window: int = 14,
+                        unit: str = "day") -> DataFrame:
+    """Per step: users and statistics of ``measure`` read on the event that filled the step.
+
+    Each round holds one row per user with the matched event's insert id,
+    so joining back to the events is a key lookup, not a pairing of events.
+    """
+    steps = as_steps(steps)
+    rounds = match_steps(events, rng, steps, window, unit)
+    vals = events.select(F.col("insert_id").alias("iid"), measure.alias("v"))
+    parts = []
+    for k, (r, s) in enumerate(zip(rounds, steps), start=1):
+        parts.append(r.select("iid").join(vals, "iid").agg(
+            F.count("*").alias("users"), F.count("v").alias("values"), F.avg("v").alias("mean"),
+            F.min("v").alias("min"), F.max("v").alias("max"), F.sum("v").alias("sum"))
+            .select(F.lit(k).cast("bigint").alias("step"), F.lit(s.name).alias("event"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("step", "event", F.col("users").cast("bigint"), F.col("values").cast("bigint"),
+                      "mean", "min", "max", F.coalesce("sum", F.lit(0.0)).alias("sum"))

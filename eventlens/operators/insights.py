@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.calendar import DateRange, day_spine, period_date, period_spine
-from eventlens.functions.props import as_text, number_prop, prop, text_prop
+from eventlens.functions.calendar import DateRange, day_spine, hour_spine, period_date, period_spine
+from eventlens.functions.props import as_text, json_type, number_prop, prop, text_prop
 from eventlens.functions.stats import exact_percentile, short_number, nice_width, safe_ratio
 
 
@@ -389,3 +389,105 @@ def frequency_filter(events: DataFrame, rng: DateRange, test_event: str, op: str
     ok = per.where(tests[op]).select("distinct_id")
     keep = ev.where(F.col("event_name") == keep_event)
     return keep.join(ok, "distinct_id", "left_semi").select("insert_id", "distinct_id", "event_time")
+
+
+def property_series(events: DataFrame, rng: DateRange, event: str, prop_name: str,
+                    unit: str = "day") -> DataFrame:
+    """Per hour or day of the range: statistics of a numeric property of one event.
+
+    ``events`` counts all matching events; ``values`` those with a number
+    (JSON numbers and numeric text). ``sum`` adds non-numbers as zero and is
+    0 for empty periods; ``mean``, ``min``, ``max`` and ``variance``
+    (population) skip non-numbers and are NULL without values. Periods are
+    zero-filled from a range-sized spine.
+    """
+    if unit not in ("hour", "day"):
+        raise ValueError("unit must be hour or day")
+    ev = in_range(events, rng, [event]).select(F.date_trunc(unit, "event_time").alias("period"),
+                                               number_prop(prop_name).alias("v"))
+    agg = ev.groupBy("period").agg(F.count("*").alias("events"), F.count("v").alias("values"),
+                                   F.sum("v").alias("sum"), F.avg("v").alias("mean"), F.min("v").alias("min"),
+                                   F.max("v").alias("max"), F.var_pop("v").alias("variance"))
+    spark = events.sparkSession
+    spine = hour_spine(spark, rng) if unit == "hour" else \
+        day_spine(spark, rng, "period").select(F.col("period").cast("timestamp").alias("period"))
+    out = spine.join(agg, "period", "left")
+    return out.select("period", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+                      F.coalesce("values", F.lit(0)).cast("bigint").alias("values"),
+                      F.coalesce("sum", F.lit(0.0)).alias("sum"), "mean", "min", "max", "variance")
+
+
+def event_series(events: DataFrame, rng: DateRange, names: list[str]) -> DataFrame:
+    """Per (day, event): general (events), unique (users) and average (events per user), zero-filled."""
+    ev = with_day(in_range(events, rng, names))
+    agg = ev.groupBy("day", "event_name").agg(F.count("*").alias("events"),
+                                              F.countDistinct("distinct_id").alias("users"))
+    spark = events.sparkSession
+    grid = day_spine(spark, rng).crossJoin(spark.createDataFrame([(n,) for n in names], "event_name string"))
+    out = grid.join(agg, ["day", "event_name"], "left")
+    return out.select("day", "event_name", F.coalesce("events", F.lit(0)).cast("bigint").alias("total"),
+                      F.coalesce("users", F.lit(0)).cast("bigint").alias("unique"),
+                      F.coalesce(F.try_divide(F.col("events"), F.col("users")), F.lit(0.0)).alias("average"))
+
+
+def value_series(events: DataFrame, rng: DateRange, event: str, prop_name: str,
+                 values: list[str] | None = None, limit: int = 255) -> DataFrame:
+    """Daily event counts for listed values of a property, or for its ``limit`` commonest values."""
+    if values is None:
+        return top_values_series(events, rng, event, prop_name, limit)
+    ev = with_day(in_range(events, rng, [event])).select("day", text_prop(prop_name).alias("value")) \
+        .where(F.col("value").isin(*values))
+    daily = ev.groupBy("day", "value").agg(F.count("*").alias("events"))
+    spark = events.sparkSession
+    grid = day_spine(spark, rng).crossJoin(spark.createDataFrame([(v,) for v in values], "value string"))
+    return grid.join(daily, ["day", "value"], "left").select(
+        "day", "value", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
+
+
+def top_segments(events: DataFrame, rng: DateRange, event: str, prop_name: str, limit: int = 10,
+                 ascending: bool = False) -> DataFrame:
+    """Segments of a property ordered by events and capped at ``limit``, with their share of all events.
+
+    A missing value is its own NULL segment. Ties break by segment text.
+    """
+    ev = in_range(events, rng, [event]).select(text_prop(prop_name).alias("segment"), "distinct_id")
+    seg = ev.groupBy("segment").agg(F.count("*").alias("events"), F.countDistinct("distinct_id").alias("users"))
+    total = seg.agg(F.sum("events").alias("all"))
+    order = [F.asc("events") if ascending else F.desc("events"), F.asc_nulls_first("segment")]
+    # A distributed top-k first; only the kept rows are numbered.
+    top = seg.orderBy(*order).limit(limit)
+    ranked = top.select("*", F.row_number().over(Window.orderBy(*order)).alias("rank"))
+    return ranked.crossJoin(total).select(F.col("rank").cast("bigint"), "segment",
+                                          F.col("events").cast("bigint"), F.col("users").cast("bigint"),
+                                          (F.col("events") / F.col("all")).alias("share"))
+
+
+def segment_scan(events: DataFrame, rng: DateRange, event: str, measure: str, threshold: float = 0.15,
+                 min_events: int = 1) -> DataFrame:
+    """Property values whose mean ``measure`` differs from the overall mean by more than ``threshold``.
+
+    Every scalar top-level property of the event is scanned as key = value
+    segments in one pass: the property map is exploded once, so the work is
+    one aggregation over (key, value) pairs.
+    """
+    ev = in_range(events, rng, [event]).select(number_prop(measure).alias("m"), "props") \
+        .where(F.col("m").isNotNull())
+    overall = ev.agg(F.avg("m").alias("overall"))
+    kv = ev.select("m", F.explode("props").alias("key", "v")) \
+        .where((F.col("key") != measure) & json_type(F.col("v")).isin("string", "number", "boolean")) \
+        .select("key", as_text(F.col("v")).alias("value"), "m")
+    seg = kv.groupBy("key", "value").agg(F.count("*").alias("events"), F.avg("m").alias("mean")) \
+        .where(F.col("events") >= min_events)
+    out = seg.crossJoin(F.broadcast(overall)).select(
+        "key", "value", F.col("events").cast("bigint"), "mean", "overall",
+        (F.col("mean") / F.col("overall") - 1.0).alias("difference"))
+    return out.where(F.abs(F.col("difference")) > threshold)
+
+
+def custom_event_counts(events: DataFrame, rng: DateRange, name: str, alternatives: list[str]) -> DataFrame:
+    """Daily events and users of a custom event: any of ``alternatives`` counts as ``name``."""
+    ev = with_day(in_range(events, rng, alternatives))
+    agg = ev.groupBy("day").agg(F.count("*").alias("events"), F.countDistinct("distinct_id").alias("users"))
+    return day_spine(events.sparkSession, rng).join(agg, "day", "left").select(
+        "day", F.lit(name).alias("event_name"), F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))

@@ -219,3 +219,67 @@ def recurring_retention(events: DataFrame, rng: DateRange, born: str, ret: str |
     out = grid.join(users, ["cohort", "bucket"], "left").fillna({"users": 0})
     return out.select("cohort", "bucket", F.col("size").cast("bigint"), F.col("users").cast("bigint"),
                       safe_ratio(F.col("users"), F.col("size")).alias("rate"))
+
+
+def retention_table(born_events: DataFrame, return_events: DataFrame, rng: DateRange, now: dt.datetime,
+                    unit: str = "week", cohort_unit: str = "week", segment: Column | None = None,
+                    measure: Column | None = None, overall: str = "$overall") -> DataFrame:
+    """Birth-cohort retention with separate birth and return filters, segments and measures.
+
+    ``born_events`` are the (already filtered) events that can be a birth,
+    ``return_events`` the ones that count as a return. Per (segment, cohort,
+    bucket): cohort_size, users (returned in the bucket), events (returns in
+    the bucket), mean (``measure`` over those returns) and rate. With a
+    segment, taken from the birth event, an ``overall`` segment is added.
+    Buckets are listed up to the last one starting by ``now``.
+    """
+    seg = segment if segment is not None else F.lit(overall)
+    b = born_events.where(rng.contains("event_time")).select(
+        "distinct_id", F.struct("event_time", seg.alias("segment")).alias("p"), "insert_id") \
+        .groupBy("distinct_id").agg(F.min_by("p", F.struct("p.event_time", "insert_id")).alias("p")) \
+        .select("distinct_id", F.col("p.event_time").alias("bt"), F.col("p.segment").alias("segment"))
+    b = b.withColumn("cohort", F.date_trunc(cohort_unit, "bt").cast("date"))
+    if segment is not None:
+        b = b.unionByName(b.withColumn("segment", F.lit(overall)))
+    m = measure if measure is not None else F.lit(None).cast("double")
+    r = return_events.select("distinct_id", F.col("event_time").alias("rt"), m.alias("m")) \
+        .join(b, "distinct_id").where(F.col("rt") > F.col("bt")) \
+        .select("segment", "cohort", "distinct_id", age_bucket(F.col("bt"), F.col("rt"), unit).alias("bucket"), "m")
+    per = r.groupBy("segment", "cohort", "bucket").agg(
+        F.countDistinct("distinct_id").alias("users"), F.count("*").alias("events"), F.avg("m").alias("mean"))
+    sizes = b.groupBy("segment", "cohort").agg(F.count("*").alias("cohort_size"))
+    grid = _bucket_grid(sizes.withColumn("_s", F.col("cohort").cast("timestamp")), unit, now, "_s")
+    out = grid.join(per, ["segment", "cohort", "bucket"], "left").fillna({"users": 0, "events": 0})
+    return out.select("segment", "cohort", "bucket", F.col("cohort_size").cast("bigint"),
+                      F.col("users").cast("bigint"), F.col("events").cast("bigint"), "mean",
+                      safe_ratio(F.col("users"), F.col("cohort_size")).alias("rate"))
+
+
+def cumulative_retention(events: DataFrame, rng: DateRange, born: str, ret: str | None, now: dt.datetime,
+                         unit: str = "week", n_buckets: int = 13) -> DataFrame:
+    """Users who returned at least once in buckets 0..n, for each n, over all born users.
+
+    A user counts from their first return bucket through the last bucket
+    open for them by ``now``. Each user adds +1 at the first bucket and -1
+    after the last open one; a running sum over the buckets gives the
+    curve, with no per-user expansion.
+    """
+    b = births(events, rng, born)
+    if unit == "month":
+        open_last = F.timestamp_diff("MONTH", F.col("bt"), F.lit(now))
+    else:
+        open_last = F.floor((F.unix_micros(F.lit(now)) - F.unix_micros("bt")) / F.lit(1e6 * UNIT_SECONDS[unit]))
+    first = returns(events, b, ret, unit).groupBy("distinct_id").agg(F.min("bucket").alias("first")) \
+        .join(b.select("distinct_id", open_last.cast("bigint").alias("last")), "distinct_id") \
+        .where(F.col("first") <= F.col("last"))
+    steps = first.select(F.explode(F.array(F.struct(F.col("first").alias("bucket"), F.lit(1).alias("d")),
+                                           F.struct((F.col("last") + 1).alias("bucket"), F.lit(-1).alias("d"))))
+                         .alias("s")).select("s.*").groupBy("bucket").agg(F.sum("d").alias("d"))
+    spark = events.sparkSession
+    buckets = spark.range(0, n_buckets).select(F.col("id").alias("bucket"))
+    c = buckets.join(steps, "bucket", "left").select("bucket", F.coalesce("d", F.lit(0)).alias("d"))
+    w = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    total = b.agg(F.count("*").alias("born"))
+    run = c.select("bucket", F.sum("d").over(w).alias("users")).crossJoin(total)
+    return run.select(F.col("bucket").cast("bigint"), F.col("users").cast("bigint"),
+                      safe_ratio(F.col("users"), F.col("born")).alias("rate"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.props import text_prop
 from eventlens.operators import flows as fl
+from eventlens.operators.sessions import sessionize
 from eventlens.plans.common import date_range, events, with_events
 
 
@@ -121,3 +123,27 @@ FLOW_TOP_PATHS_SQL = with_events(_JOURNEYS + """
 SELECT CAST(path_index AS BIGINT) AS path_index, CAST(s.k - 1 AS BIGINT) AS step, path[s.k] AS event, users
 FROM numbered, range(1, 5) s(k) WHERE s.k <= len(path)
 """)
+
+
+def flow_exclusions(spark: SparkSession, root: str, anchor: str = "Add To Cart", excluded=("Error",),
+                    forward: int = 3, window: int = 7, from_date=None, to_date=None) -> DataFrame:
+    """Forward flow nodes after dropping every journey that contains an excluded event."""
+    j = _journeys(spark, root, anchor, forward, 0, window, from_date, to_date)
+    return fl.nodes(fl.without_journeys_containing(j, list(excluded)))
+
+
+def flow_segments(spark: SparkSession, root: str, anchor: str = "Add To Cart", prop: str = "mp_lib",
+                  forward: int = 3, window: int = 7, from_date=None, to_date=None) -> DataFrame:
+    """Forward flow nodes split by a property of each user's anchor event (NULL when missing)."""
+    rng = date_range(from_date, to_date)
+    ev = events(spark, root)
+    j = fl.journeys(ev, rng, anchor, forward, 0, window)
+    return fl.segmented_nodes(j, fl.anchor_segments(ev, rng, anchor, text_prop(prop)))
+
+
+def flow_session_anchor(spark: SparkSession, root: str, depth: int = 3, gap_minutes: int = 30,
+                        from_date=None, to_date=None) -> DataFrame:
+    """Entry paths (first events) and exit paths (last events) of sessions starting in the range."""
+    rng = date_range(from_date, to_date)
+    s = sessionize(events(spark, root), gap_minutes * 60)
+    return fl.session_edge_paths(s.where(rng.contains("session_start")), depth)

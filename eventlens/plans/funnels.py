@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.functions.props import text_prop
+from eventlens.functions.props import number_prop, text_prop
 from eventlens.operators import funnels as fn
 from eventlens.operators.sessions import number_sessions
 from eventlens.plans.common import date_range, events, with_events
@@ -211,3 +212,57 @@ SELECT CAST(k AS BIGINT) AS step, CASE k """ + " ".join(
     f"WHEN {k} THEN count(a.t{k})" for k in range(1, len(_S) + 1)) + f""" END AS attempts
 FROM a{len(_S)} a JOIN chosen USING (nid), range(1, {len(_S) + 1}) t(k) GROUP BY k
 """)
+
+
+def funnel_property_math(spark: SparkSession, root: str, steps=None, prop: str = "price", window: int = 14,
+                         from_date=None, to_date=None) -> DataFrame:
+    """Per funnel step: statistics of a numeric property on the event that filled it."""
+    return fn.step_property_stats(events(spark, root), date_range(from_date, to_date), steps or PURCHASE_STEPS,
+                                  number_prop(prop), window)
+
+
+def funnel_compare(spark: SparkSession, root: str, steps=None, window: int = 14, from_date="2025-05-01",
+                   to_date="2025-05-31") -> DataFrame:
+    """The ordered funnel of a range beside the same funnel over the preceding equal range."""
+    rng = date_range(from_date, to_date)
+    ev = events(spark, root)
+    cur = fn.ordered_funnel(ev, rng, steps or PURCHASE_STEPS, window)
+    prev = fn.ordered_funnel(ev, rng.shifted(-rng.days), steps or PURCHASE_STEPS, window)
+    return cur.select("step", "event", "users", "overall_conv_ratio").join(
+        prev.select("step", F.col("users").alias("previous_users"),
+                    F.col("overall_conv_ratio").alias("previous_conv_ratio")), "step")
+
+
+def funnel_step_filters(spark: SparkSession, root: str, min_price: float = 50.0, window: int = 14,
+                        from_date=None, to_date=None) -> DataFrame:
+    """Ordered funnel with a filter on one step: the purchase must cost at least ``min_price``."""
+    steps = [fn.Step("View Item"), fn.Step("Add To Cart"), fn.Step("Checkout Started"),
+             fn.Step("Purchase", where=F.coalesce(number_prop("price") >= min_price, F.lit(False)),
+                     label="Purchase (price >= %g)" % min_price)]
+    return fn.ordered_funnel(events(spark, root), date_range(from_date, to_date), steps, window)
+
+
+def funnel_window(spark: SparkSession, root: str, steps=None, window: int = 2, unit: str = "hour",
+                  from_date=None, to_date=None) -> DataFrame:
+    """Ordered funnel with a short conversion window measured from the first step."""
+    return fn.ordered_funnel(events(spark, root), date_range(from_date, to_date), steps or PURCHASE_STEPS,
+                             window, unit)
+
+
+def funnel_totals(spark: SparkSession, root: str, steps=None, window: int = 14, from_date=None,
+                  to_date=None) -> DataFrame:
+    """Per step: attempts (re-entry after the window), unique users and unique conversion rate."""
+    rng = date_range(from_date, to_date)
+    ev = events(spark, root)
+    att = fn.funnel_attempt_counts(ev, rng, steps or PURCHASE_STEPS, "basic", window)
+    uni = fn.ordered_funnel(ev, rng, steps or PURCHASE_STEPS, window)
+    return uni.select("step", "event", F.col("users").alias("unique"),
+                      F.col("overall_conv_ratio").alias("conversion_rate_unique")).join(att, "step") \
+        .select("step", "event", "attempts", "unique", "conversion_rate_unique")
+
+
+def funnel_reentry(spark: SparkSession, root: str, steps=None, mode: str = "aggressive", window: int = 14,
+                   from_date=None, to_date=None) -> DataFrame:
+    """Attempts per step when a user may start again right after converting as well as after the window."""
+    return fn.funnel_attempt_counts(events(spark, root), date_range(from_date, to_date),
+                                    steps or PURCHASE_STEPS, mode, window)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from eventlens.operators import insights as ins
 from eventlens.operators import series as ser
 from eventlens.operators.sessions import sessionize as assign_sessions
 from eventlens.operators.sessions import sessions
+from eventlens.functions.calendar import as_date
 from eventlens.plans.common import date_range, events, now_of, with_events
 
 
@@ -215,6 +218,96 @@ def series_summary(spark: SparkSession, root: str, from_date=None, to_date=None)
     return ser.series_summary(events(spark, root), date_range(from_date, to_date))
 
 
+def _property_series(spark, root, event, prop, unit, from_date, to_date, cols):
+    out = ins.property_series(events(spark, root), date_range(from_date, to_date), event, prop, unit)
+    return out.select(*cols)
+
+
+def metric_sum(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",
+               from_date=None, to_date=None) -> DataFrame:
+    """Daily sum of a numeric property; non-numbers add zero, empty days are 0."""
+    return _property_series(spark, root, event, prop, "day", from_date, to_date, ["period", "events", "sum"])
+
+
+def metric_average(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",
+                   from_date=None, to_date=None) -> DataFrame:
+    """Daily mean of a numeric property; non-numbers are skipped, NULL without values."""
+    return _property_series(spark, root, event, prop, "day", from_date, to_date, ["period", "values", "mean"])
+
+
+def metric_min_max(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",
+                   from_date=None, to_date=None) -> DataFrame:
+    """Daily extremes of a numeric property."""
+    return _property_series(spark, root, event, prop, "day", from_date, to_date, ["period", "min", "max"])
+
+
+def metric_numeric_summary(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",
+                           from_date=None, to_date=None) -> DataFrame:
+    """Daily count, mean and population variance of a numeric property."""
+    return _property_series(spark, root, event, prop, "day", from_date, to_date,
+                            ["period", "values", "mean", "variance"])
+
+
+def segmentation_sum(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",
+                     from_date="2025-05-25", to_date="2025-05-31") -> DataFrame:
+    """Hourly sum of a numeric property over a week; non-numbers add zero."""
+    return _property_series(spark, root, event, prop, "hour", from_date, to_date, ["period", "events", "sum"])
+
+
+def segmentation_average(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",
+                         from_date="2025-05-25", to_date="2025-05-31") -> DataFrame:
+    """Hourly mean of a numeric property over a week; non-numbers are skipped."""
+    return _property_series(spark, root, event, prop, "hour", from_date, to_date, ["period", "values", "mean"])
+
+
+def event_counts(spark: SparkSession, root: str, names=("Page View", "Search", "Purchase"),
+                 from_date=None, to_date=None) -> DataFrame:
+    """Per day and event: total events, unique users and events per user."""
+    return ins.event_series(events(spark, root), date_range(from_date, to_date), list(names))
+
+
+def property_counts(spark: SparkSession, root: str, event: str = "Sign Up", prop: str = "utm_source",
+                    values=("direct", "search", "social", "partner", "newsletter"), limit: int = 255,
+                    from_date=None, to_date=None) -> DataFrame:
+    """Daily events for listed values of a property (or its ``limit`` commonest when ``values`` is None)."""
+    return ins.value_series(events(spark, root), date_range(from_date, to_date), event, prop,
+                            list(values) if values is not None else None, limit)
+
+
+def top_segments(spark: SparkSession, root: str, event: str = "Page View", prop: str = "$browser",
+                 limit: int = 5, from_date=None, to_date=None) -> DataFrame:
+    """The busiest segments of a property, ranked and capped, with their share of all events."""
+    return ins.top_segments(events(spark, root), date_range(from_date, to_date), event, prop, limit)
+
+
+def segment_scan(spark: SparkSession, root: str, event: str = "Purchase", measure: str = "price",
+                 threshold: float = 0.15, from_date=None, to_date=None) -> DataFrame:
+    """Property values whose mean measure differs from the overall mean by more than 15%."""
+    return ins.segment_scan(events(spark, root), date_range(from_date, to_date), event, measure, threshold)
+
+
+def custom_event(spark: SparkSession, root: str, name: str = "Checkout",
+                 alternatives=("Checkout Started", "Purchase"), from_date=None, to_date=None) -> DataFrame:
+    """Daily events and users of a custom event made of several events."""
+    return ins.custom_event_counts(events(spark, root), date_range(from_date, to_date), name, list(alternatives))
+
+
+def compare_absolute(spark: SparkSession, root: str, event: str = "Purchase", from_date="2025-05-01",
+                     to_date="2025-05-31", base_from="2025-04-01") -> DataFrame:
+    """Daily counts beside the same offset day of an equally long fixed range starting at ``base_from``."""
+    rng = date_range(from_date, to_date)
+    base = date_range(base_from, as_date(base_from) + dt.timedelta(days=rng.days - 1))
+    ev = events(spark, root)
+    cur = ser.daily_counts(ev, rng, event).select(
+        "day", F.datediff("day", F.lit(rng.from_date)).alias("offset"), "events")
+    prev = ser.daily_counts(ev, base, event).select(
+        F.datediff("day", F.lit(base.from_date)).alias("offset"), F.col("day").alias("base_day"),
+        F.col("events").alias("base_events"))
+    out = cur.join(prev, "offset")
+    return out.select("day", "base_day", "events", "base_events",
+                      F.try_divide(F.col("events").cast("double"), F.col("base_events")).alias("ratio"))
+
+
 # Reference SQL (DuckDB) for the jobs above with their default parameters,
 # used by the tests to check the Spark plans by a second, independent method.
 _DAYS = ", days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-03-01', DATE '2025-06-01', " \

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import as_datetime
-from eventlens.functions.props import prop, text_prop
+from eventlens.functions.joins import small_side
+from eventlens.functions.props import number_prop, prop, text_prop
 from eventlens.operators import cohorts as co
 from eventlens.operators import insights as ins
 from eventlens.operators import profiles as pr
@@ -199,3 +200,131 @@ def sample_rows(spark: SparkSession, root: str, n: int = 10, seed: int = 42) ->
     """A repeatable uniform sample of n events."""
     ev = events(spark, root)
     return ev.orderBy(F.xxhash64(F.lit(seed), "insert_id"), "insert_id").limit(n).select("insert_id", "event_name")
+
+
+# Cohort definitions used by the jobs below; ``now`` anchors "within days".
+SEARCHERS = co.Did("Search", "at_least", 3, within_days=30)
+PRO_PLAN = co.Has("plan", "equals", "pro")
+SIGNED_UP = co.Did("Sign Up")
+BUYERS = co.Did("Purchase")
+
+
+def big_spenders() -> co.Did:
+    """Users with a purchase priced 100 or more (built when a session is active)."""
+    return co.Did("Purchase", "at_least", 1, where=F.coalesce(number_prop("price") >= 100, F.lit(False)))
+
+
+EVENT_COLUMNS = ["insert_id", "event_name", "distinct_id", "event_time"]
+
+
+def _cohort(spark, root, definition, now=None) -> DataFrame:
+    return co.members(definition, events(spark, root), _profiles(spark, root), now_of(now))
+
+
+def cohort_did_event(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Users with at least 3 searches in the 30 days before now."""
+    return _cohort(spark, root, SEARCHERS, now)
+
+
+def cohort_aggregate(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Users with a purchase of price 100 or more."""
+    return _cohort(spark, root, big_spenders(), now)
+
+
+def cohort_did_not(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Known users (profiles or events) without a purchase in the 30 days before now."""
+    return _cohort(spark, root, co.Did("Purchase", "exactly", 0, within_days=30), now)
+
+
+def cohort_property(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Users whose current profile has plan 'pro'."""
+    return _cohort(spark, root, PRO_PLAN, now)
+
+
+def cohort_intersect(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Users in both cohorts: frequent searchers AND pro plan."""
+    return _cohort(spark, root, co.All((SEARCHERS, PRO_PLAN)), now)
+
+
+def cohort_union(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Users in either cohort: frequent searchers OR big spenders."""
+    return _cohort(spark, root, co.Any((SEARCHERS, big_spenders())), now)
+
+
+def cohort_except(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Users who signed up but never bought: one cohort minus another."""
+    return _cohort(spark, root, co.All((SIGNED_UP, co.Not(BUYERS))), now)
+
+
+def cohort_semi_join(spark: SparkSession, root: str, from_date=None, to_date=None, now=None) -> DataFrame:
+    """Events in range of members of the buyers cohort (a left semi join on the member ids)."""
+    ev = events(spark, root).where(date_range(from_date, to_date).contains("event_time"))
+    return ev.join(_cohort(spark, root, BUYERS, now), "distinct_id", "left_semi").select(*EVENT_COLUMNS)
+
+
+def cohort_anti_join(spark: SparkSession, root: str, from_date=None, to_date=None, now=None) -> DataFrame:
+    """Events in range of users outside the buyers cohort (a left anti join)."""
+    ev = events(spark, root).where(date_range(from_date, to_date).contains("event_time"))
+    return ev.join(_cohort(spark, root, BUYERS, now), "distinct_id", "left_anti").select(*EVENT_COLUMNS)
+
+
+def users_in_cohort(spark: SparkSession, root: str, members_only: bool = False, now=None) -> DataFrame:
+    """Profiles with a membership mark for the buyers cohort, or only the members."""
+    prof = _profiles(spark, root)
+    flag = _cohort(spark, root, BUYERS, now).select("distinct_id", F.lit(True).alias("_m"))
+    out = prof.join(flag, "distinct_id", "left").select(
+        "distinct_id", "last_seen", text_prop("plan").alias("plan"),
+        F.coalesce("_m", F.lit(False)).alias("in_cohort"))
+    return out.where("in_cohort") if members_only else out
+
+
+def users_count(spark: SparkSession, root: str, plan: str = "pro") -> DataFrame:
+    """Number of current profiles matching a property filter, beside all profiles."""
+    prof = _profiles(spark, root)
+    return prof.agg(F.count_if(F.coalesce(text_prop("plan") == F.lit(plan), F.lit(False))).alias("matching"),
+                    F.count("*").alias("profiles"))
+
+
+def users_lookup(spark: SparkSession, root: str, ids: list[str] | None = None, day: str = "2025-05-31") -> DataFrame:
+    """Current profiles of the given ids, each once; by default the users who purchased on ``day``."""
+    prof = ps.profiles_table(_profiles(spark, root))
+    if ids is not None:
+        wanted = spark.createDataFrame([(i,) for i in dict.fromkeys(ids)], "distinct_id string")
+    else:
+        d = date_range(day, day)
+        wanted = events(spark, root).where((F.col("event_name") == "Purchase") & d.contains("event_time")) \
+            .select("distinct_id").distinct()
+    return prof.join(wanted, "distinct_id", "left_semi")
+
+
+def behavior_property(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
+    """Daily page views split by a property derived from behavior: the viewer's purchases in range.
+
+    The per-user count is one row per user, so attaching it to events never
+    pairs events with events.
+    """
+    rng = date_range(from_date, to_date)
+    ev = events(spark, root).where(rng.contains("event_time"))
+    per_user = ev.groupBy("distinct_id").agg(F.count_if(F.col("event_name") == "Purchase").alias("purchases"))
+    tier = F.when(F.col("purchases") == 0, "none").when(F.col("purchases") == 1, "one").otherwise("repeat")
+    views = ev.where(F.col("event_name") == "Page View").join(per_user, "distinct_id")
+    return views.groupBy(F.to_date("event_time").alias("day"), tier.alias("buyer_tier")) \
+        .agg(F.count("*").cast("bigint").alias("events"), F.countDistinct("distinct_id").cast("bigint").alias("users"))
+
+
+def join_lookup(spark: SparkSession, root: str, name: str = "campaigns", key: str = "utm_campaign") -> DataFrame:
+    """Events carrying a campaign, with the campaign lookup's columns (left join on a unique key)."""
+    rows, _ = lk.keyed_rows(lk.csv_rows(read_table(spark, root, "lookup_lines"), name), key)
+    dim = small_side(rows.drop("line_no"))
+    ev = events(spark, root).select(*EVENT_COLUMNS, text_prop(key).alias(key)).where(F.col(key).isNotNull())
+    return ev.join(dim, key, "left")
+
+
+def join_profiles(spark: SparkSession, root: str, event: str = "Purchase", from_date=None,
+                  to_date=None) -> DataFrame:
+    """Events of a range with the user's current plan and city from their profile (NULL without one)."""
+    ev = events(spark, root).where((F.col("event_name") == event)
+                                   & date_range(from_date, to_date).contains("event_time"))
+    prof = _profiles(spark, root).select("distinct_id", text_prop("plan").alias("plan"),
+                                         text_prop("$city").alias("city"))
+    return ev.select(*EVENT_COLUMNS).join(prof, "distinct_id", "left")

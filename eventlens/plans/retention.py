@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.functions.props import text_prop
+from eventlens.functions.props import number_prop, text_prop
+from eventlens.functions.stats import safe_ratio
 from eventlens.operators import retention as rt
 from eventlens.plans.common import date_range, events, now_of, with_events
 
@@ -110,3 +114,79 @@ RETENTION_CUSTOM_BUCKETS_SQL = with_events(_BIRTHS + """
 SELECT i.bucket, count(a.distinct_id) AS users, count(a.distinct_id) / (SELECT count(*) FROM births) AS rate
 FROM idx i LEFT JOIN ages a ON a.bucket = i.bucket GROUP BY i.bucket
 """)
+
+
+def _table(spark, root, born_where, return_where, segment=None, measure=None, from_date=None, to_date=None,
+           now=None, unit="week"):
+    ev = events(spark, root)
+    return rt.retention_table(ev.where(born_where), ev.where(return_where), date_range(from_date, to_date),
+                              now_of(now), unit, "week", segment, measure)
+
+
+def retention_event_filters(spark: SparkSession, root: str, from_date=None, to_date=None, now=None) -> DataFrame:
+    """Weekly retention where births are web sign-ups and returns are purchases with a positive price."""
+    born = (F.col("event_name") == "Sign Up") & F.coalesce(text_prop("mp_lib") == "web", F.lit(False))
+    ret = (F.col("event_name") == "Purchase") & F.coalesce(number_prop("price") > 0, F.lit(False))
+    return _table(spark, root, born, ret, from_date=from_date, to_date=to_date, now=now) \
+        .select("cohort", "bucket", "cohort_size", "users", "rate")
+
+
+def retention_math(spark: SparkSession, root: str, from_date=None, to_date=None, now=None) -> DataFrame:
+    """Per cohort and bucket after sign-up: returning users, purchase events, mean price and rate."""
+    return _table(spark, root, F.col("event_name") == "Sign Up", F.col("event_name") == "Purchase",
+                  measure=number_prop("price"), from_date=from_date, to_date=to_date, now=now) \
+        .select("cohort", "bucket", "cohort_size", "users", "events", F.col("mean").alias("mean_price"), "rate")
+
+
+def retention_breakdown(spark: SparkSession, root: str, prop: str = "mp_lib", from_date=None, to_date=None,
+                        now=None) -> DataFrame:
+    """Weekly retention matrix per value of a birth-event property, plus an overall segment."""
+    return _table(spark, root, F.col("event_name") == "Sign Up", F.lit(True), segment=text_prop(prop),
+                  from_date=from_date, to_date=to_date, now=now) \
+        .select("segment", "cohort", "bucket", "cohort_size", "users", "rate")
+
+
+def retention_trends(spark: SparkSession, root: str, bucket: int = 1, from_date=None, to_date=None,
+                     now=None) -> DataFrame:
+    """One retention bucket tracked across weekly birth cohorts."""
+    t = rt.birth_retention(events(spark, root), date_range(from_date, to_date), "Sign Up", None, now_of(now))
+    return t.where(F.col("bucket") == bucket).select("cohort", "bucket", "cohort_size", "users", "rate")
+
+
+def retention_compare(spark: SparkSession, root: str, from_date="2025-04-16", to_date="2025-05-31",
+                      now=None) -> DataFrame:
+    """Size-weighted weekly retention curve of a range beside the same curve for the preceding equal range."""
+    rng = date_range(from_date, to_date)
+    prev = rng.shifted(-rng.days)
+    ev = events(spark, root)
+
+    def curve(r, end):
+        t = rt.birth_retention(ev, r, "Sign Up", None, end)
+        return t.groupBy("bucket").agg(safe_ratio(F.sum("users"), F.sum("cohort_size")).alias("rate"))
+
+    cur = curve(rng, now_of(now))
+    before = curve(prev, now_of(now) - dt.timedelta(days=rng.days)).withColumnRenamed("rate", "previous_rate")
+    return cur.join(before, "bucket", "full").select("bucket", "rate", "previous_rate")
+
+
+def retention_carry_back(spark: SparkSession, root: str, n_buckets: int = 13, from_date=None, to_date=None,
+                         now=None) -> DataFrame:
+    """A return also counts in every earlier bucket."""
+    t = rt.unbounded_retention(events(spark, root), date_range(from_date, to_date), "Sign Up", None,
+                               now_of(now), "week", n_buckets)
+    return t.where(F.col("mode") == "carry_back").select("bucket", "users", "rate")
+
+
+def retention_carry_forward(spark: SparkSession, root: str, n_buckets: int = 13, from_date=None, to_date=None,
+                            now=None) -> DataFrame:
+    """A return also counts in every later bucket that is open by now."""
+    t = rt.unbounded_retention(events(spark, root), date_range(from_date, to_date), "Sign Up", None,
+                               now_of(now), "week", n_buckets)
+    return t.where(F.col("mode") == "carry_forward").select("bucket", "users", "rate")
+
+
+def retention_cumulative(spark: SparkSession, root: str, n_buckets: int = 13, from_date=None, to_date=None,
+                         now=None) -> DataFrame:
+    """Users who returned at least once in buckets 0..n, per n."""
+    return rt.cumulative_retention(events(spark, root), date_range(from_date, to_date), "Sign Up", None,
+                                   now_of(now), "week", n_buckets)
