@@ -9,7 +9,7 @@ from eventlens.operators import discovery as dc
 from eventlens.operators import experiments as ex
 from eventlens.operators import governance as gv
 from eventlens.operators import monitoring as mon
-from eventlens.plans.common import SPAN, date_range, events
+from eventlens.plans.common import SPAN, date_range, events, with_events
 from eventlens.sources.profiles import current_profiles
 from eventlens.session import scratch_path
 from eventlens.sources.sinks import write_report
@@ -179,3 +179,39 @@ def goal_progress(spark: SparkSession, root: str, event: str = "Purchase", goals
                   from_date=None, to_date=None) -> DataFrame:
     """Cumulative purchases against dated targets."""
     return ex.goal_progress(events(spark, root), date_range(from_date, to_date), event, goals or DEFAULT_GOALS)
+
+
+# Reference SQL (DuckDB) for discovery and governance jobs with their defaults.
+EVENT_BREAKDOWN_SQL = with_events("""
+SELECT event_name, count(*) AS events, count(DISTINCT distinct_id) AS users, min(event_time) AS first_seen,
+       max(event_time) AS last_seen, count(*) / sum(count(*)) OVER () AS share
+FROM events GROUP BY event_name
+""")
+
+LIST_EVENTS_SQL = with_events("""
+SELECT DISTINCT event_name FROM events
+WHERE CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+ORDER BY event_name COLLATE "C" LIMIT 5000
+""")
+
+LIST_PROPERTIES_SQL = with_events("""
+SELECT DISTINCT unnest(json_keys(props)) AS property FROM events WHERE event_name = 'Purchase'
+EXCEPT SELECT unnest(['distinct_id', 'time', '$insert_id'])
+""")
+
+PROPERTY_VALUES_SQL = with_events("""
+, vals AS (SELECT CASE WHEN json_type(props, '$.utm_source') = 'VARCHAR' THEN props ->> '$.utm_source'
+                       WHEN json_type(props, '$.utm_source') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN')
+                       THEN json_extract(props, '$.utm_source')::VARCHAR END AS value
+           FROM events)
+SELECT value, count(*) AS events FROM vals WHERE value IS NOT NULL GROUP BY value
+ORDER BY events DESC, value COLLATE "C" LIMIT 100
+""")
+
+DELETION_PREVIEW_SQL = with_events("""
+SELECT CAST(event_time AS DATE) AS day, count(*) AS events FROM events
+WHERE event_name = 'Search' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+  AND (CASE WHEN json_type(props, '$.search_term') = 'VARCHAR' THEN props ->> '$.search_term'
+            ELSE json_extract(props, '$.search_term')::VARCHAR END) = 'probe'
+GROUP BY 1
+""")

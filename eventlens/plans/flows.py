@@ -147,3 +147,15 @@ def flow_session_anchor(spark: SparkSession, root: str, depth: int = 3, gap_minu
     rng = date_range(from_date, to_date)
     s = sessionize(events(spark, root), gap_minutes * 60)
     return fl.session_edge_paths(s.where(rng.contains("session_start")), depth)
+
+FLOW_REVERSE_SQL = with_events("""
+, anchors AS (SELECT distinct_id, event_time AS at, insert_id AS ai FROM events
+              WHERE event_name = 'Purchase' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+              QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id) = 1)
+, before AS (SELECT a.distinct_id, e.event_name AS event,
+                    row_number() OVER (PARTITION BY a.distinct_id ORDER BY e.event_time DESC, e.insert_id DESC) AS k
+             FROM anchors a JOIN events e ON e.distinct_id = a.distinct_id
+              AND (e.event_time < a.at OR (e.event_time = a.at AND e.insert_id < a.ai))
+              AND e.event_time >= a.at - INTERVAL 7 DAY)
+SELECT CAST(-k AS BIGINT) AS offset, event, count(*) AS users FROM before WHERE k <= 3 GROUP BY ALL
+""")

@@ -266,3 +266,21 @@ def funnel_reentry(spark: SparkSession, root: str, steps=None, mode: str = "aggr
     """Attempts per step when a user may start again right after converting as well as after the window."""
     return fn.funnel_attempt_counts(events(spark, root), date_range(from_date, to_date),
                                     steps or PURCHASE_STEPS, mode, window)
+
+
+# Any-order funnel: the clock starts at the first event of any step in range;
+# step k counts users with k distinct steps done by the deadline.
+FUNNEL_ANY_ORDER_SQL = with_events("""
+, starts AS (SELECT distinct_id, min(event_time) AS t0 FROM events
+             WHERE event_name IN ('Search', 'View Item', 'Add To Cart')
+               AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+             GROUP BY distinct_id)
+, done AS (SELECT s.distinct_id, count(DISTINCT e.event_name) AS k FROM starts s JOIN events e
+             ON e.distinct_id = s.distinct_id AND e.event_name IN ('Search', 'View Item', 'Add To Cart')
+            AND e.event_time >= s.t0 AND e.event_time <= s.t0 + INTERVAL 14 DAY
+           GROUP BY s.distinct_id)
+, steps AS (SELECT CAST(n AS BIGINT) AS step FROM range(1, 4) t(n))
+SELECT st.step, count(d.distinct_id) AS users,
+       count(d.distinct_id) / (SELECT count(*) FROM done) AS overall_conv_ratio
+FROM steps st LEFT JOIN done d ON d.k >= st.step GROUP BY st.step
+""")

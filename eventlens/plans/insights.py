@@ -456,3 +456,61 @@ SHARE_OF_TOTAL_SQL = with_events("""
              WHERE CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31' GROUP BY ALL)
 SELECT week, event_name, events, events / sum(events) OVER (PARTITION BY week) AS share FROM weekly
 """)
+
+_IN_RANGE = "CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'"
+
+
+def _text_sql(key: str) -> str:
+    """DuckDB text form of a property: strings as they are, other JSON as text, null as NULL."""
+    path = f"'$.\"{key}\"'"
+    return (f"CASE WHEN json_type(props, {path}) IS NULL OR json_type(props, {path}) = 'NULL' THEN NULL "
+            f"WHEN json_type(props, {path}) = 'VARCHAR' THEN props ->> {path} "
+            f"ELSE json_extract(props, {path})::VARCHAR END")
+
+
+def _number_sql(key: str) -> str:
+    path = f"'$.\"{key}\"'"
+    return (f"CASE WHEN json_type(props, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(props, {path}) AS DOUBLE) "
+            f"WHEN json_type(props, {path}) = 'VARCHAR' THEN TRY_CAST(trim(props ->> {path}) AS DOUBLE) END")
+
+
+FIRST_VALUE_PER_USER_SQL = with_events(f"""
+, vals AS (SELECT distinct_id, event_time, insert_id, {_text_sql('utm_campaign')} AS value FROM events
+           WHERE {_IN_RANGE})
+, firsts AS (SELECT distinct_id, value FROM vals WHERE value IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id) = 1)
+SELECT value, count(*) AS users FROM firsts GROUP BY value
+""")
+
+PER_USER_METRIC_SQL = with_events(f"""
+, sums AS (SELECT CAST(event_time AS DATE) AS day, distinct_id, sum({_number_sql('price')}) AS s FROM events
+           WHERE event_name = 'Purchase' AND {_IN_RANGE} GROUP BY ALL)
+SELECT day, count(*) AS users, avg(s) AS average, min(s) AS min, max(s) AS max FROM sums GROUP BY day
+""")
+
+COMPARE_PERIODS_SQL = with_events("""
+, days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-05-01', DATE '2025-06-01', INTERVAL 1 DAY) t(d))
+, counts AS (SELECT CAST(event_time AS DATE) AS day, count(*) AS n FROM events WHERE event_name = 'Purchase' GROUP BY 1)
+SELECT d.day, coalesce(c.n, 0) AS events, coalesce(p.n, 0) AS previous,
+       CASE WHEN coalesce(p.n, 0) = 0 THEN NULL ELSE coalesce(c.n, 0) / p.n - 1 END AS change
+FROM days d LEFT JOIN counts c ON c.day = d.day LEFT JOIN counts p ON p.day = d.day - 7
+""")
+
+TOP_EVENTS_TODAY_SQL = with_events("""
+, t AS (SELECT event_name, count(*) FILTER (WHERE CAST(event_time AS DATE) = DATE '2025-05-31') AS today,
+               count(*) FILTER (WHERE CAST(event_time AS DATE) = DATE '2025-05-30') AS yesterday
+        FROM events GROUP BY event_name)
+SELECT CAST(row_number() OVER (ORDER BY today DESC, event_name) AS BIGINT) AS rank, event_name, today, yesterday,
+       CASE WHEN yesterday = 0 THEN NULL ELSE today / yesterday - 1 END AS change
+FROM t WHERE today > 0 ORDER BY today DESC, event_name LIMIT 10
+""")
+
+ACTIVITY_FREQUENCY_SQL = with_events(f"""
+, weeks AS (SELECT CAST(w AS DATE) AS week FROM range(DATE '2025-02-24', DATE '2025-06-01', INTERVAL 7 DAY) t(w))
+, active AS (SELECT CAST(date_trunc('week', event_time) AS DATE) AS week, distinct_id,
+                    count(DISTINCT CAST(event_time AS DATE)) AS days
+             FROM events WHERE {_IN_RANGE} GROUP BY ALL)
+SELECT w.week, [""" + ", ".join(f"count(a.distinct_id) FILTER (WHERE a.days >= {n})" for n in range(1, 8)) + """] AS counts
+FROM weeks w LEFT JOIN active a ON a.week = w.week GROUP BY w.week
+""")
