@@ -159,3 +159,50 @@ FLOW_REVERSE_SQL = with_events("""
               AND e.event_time >= a.at - INTERVAL 7 DAY)
 SELECT CAST(-k AS BIGINT) AS offset, event, count(*) AS users FROM before WHERE k <= 3 GROUP BY ALL
 """)
+
+FLOW_DROP_OFF_SQL = with_events(_JOURNEYS + """
+, last AS (SELECT distinct_id, max(step) AS last FROM journey GROUP BY distinct_id)
+, steps AS (SELECT CAST(k AS BIGINT) AS step FROM range(0, 4) t(k))
+SELECT s.step, count(j.distinct_id) AS total, count(j.distinct_id) FILTER (WHERE l.last = j.step) AS drop_off,
+       CASE WHEN count(j.distinct_id) = 0 THEN 0.0
+            ELSE count(j.distinct_id) FILTER (WHERE l.last = j.step) / count(j.distinct_id) END AS rate
+FROM steps s LEFT JOIN journey j ON j.step = s.step LEFT JOIN last l ON l.distinct_id = j.distinct_id
+GROUP BY s.step
+""")
+
+FLOW_TREE_SQL = with_events(_JOURNEYS + """
+, paths AS (SELECT distinct_id, list(event ORDER BY step) AS path FROM journey GROUP BY distinct_id)
+, prefixes AS (SELECT p.path[1:k] AS prefix, k = len(p.path) AS ends FROM paths p, range(1, 5) t(k)
+               WHERE k <= len(p.path))
+SELECT prefix AS path, CAST(len(prefix) - 1 AS BIGINT) AS step, count(*) AS total,
+       count(*) FILTER (WHERE ends) AS drop_off, count(*) FILTER (WHERE NOT ends) AS converted
+FROM prefixes GROUP BY prefix
+""")
+
+FLOW_TIMING_SQL = with_events("""
+, anchors AS (SELECT distinct_id, event_time AS anchor_t, insert_id AS ai FROM events
+              WHERE event_name = 'Add To Cart' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+              QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id) = 1)
+, after AS (SELECT a.distinct_id, a.anchor_t, e.event_name AS event, e.event_time AS t,
+                   row_number() OVER (PARTITION BY a.distinct_id ORDER BY e.event_time, e.insert_id) AS step
+            FROM anchors a JOIN events e ON e.distinct_id = a.distinct_id
+             AND (e.event_time > a.anchor_t OR (e.event_time = a.anchor_t AND e.insert_id > a.ai))
+             AND e.event_time <= a.anchor_t + INTERVAL 7 DAY)
+, timed AS (SELECT step, event, (epoch_us(t) - epoch_us(anchor_t)) / 1e6 AS from_start,
+                   (epoch_us(t) - epoch_us(coalesce(lag(t) OVER (PARTITION BY distinct_id ORDER BY step), anchor_t))) / 1e6
+                     AS from_prev
+            FROM after WHERE step <= 3)
+SELECT CAST(step AS BIGINT) AS step, event, quantile_cont(from_start, 0.5) AS median_from_start,
+       quantile_cont(from_start, 0.9) AS p90_from_start, quantile_cont(from_prev, 0.5) AS median_from_prev,
+       quantile_cont(from_prev, 0.9) AS p90_from_prev
+FROM timed GROUP BY ALL
+""")
+
+FLOW_TOP_TRANSITIONS_SQL = with_events(_JOURNEYS + """
+, e AS (SELECT CAST(a.step AS BIGINT) AS source_step, a.event AS source_event, b.event AS target_event,
+               count(*) AS users
+        FROM journey a JOIN journey b ON b.distinct_id = a.distinct_id AND b.step = a.step + 1 GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY users DESC, source_step, source_event, target_event) AS BIGINT) AS rank,
+       source_step, source_event, target_event, users
+FROM e ORDER BY users DESC, source_step, source_event, target_event LIMIT 10
+""")

@@ -514,3 +514,44 @@ ACTIVITY_FREQUENCY_SQL = with_events(f"""
 SELECT w.week, [""" + ", ".join(f"count(a.distinct_id) FILTER (WHERE a.days >= {n})" for n in range(1, 8)) + """] AS counts
 FROM weeks w LEFT JOIN active a ON a.week = w.week GROUP BY w.week
 """)
+
+LIST_ITEM_BREAKDOWN_SQL = with_events(f"""
+, items AS (SELECT e.insert_id, e.distinct_id,
+                   CASE WHEN json_type(it, '$.Category') IS NULL OR json_type(it, '$.Category') = 'NULL' THEN NULL
+                        WHEN json_type(it, '$.Category') = 'VARCHAR' THEN it ->> '$.Category'
+                        ELSE json_extract(it, '$.Category')::VARCHAR END AS value
+            FROM events e, unnest(CASE WHEN json_type(e.props, '$.cart') = 'ARRAY'
+                                       THEN json_extract(e.props, '$.cart[*]') ELSE [] END) u(it)
+            WHERE e.event_name = 'Purchase' AND {_IN_RANGE.replace('event_time', 'e.event_time')}
+              AND json_type(it) = 'OBJECT')
+SELECT value, count(*) AS items, count(DISTINCT insert_id) AS events, count(DISTINCT distinct_id) AS users
+FROM items GROUP BY value
+""")
+
+COHORT_BREAKDOWN_SQL = with_events(_DAYS + f"""
+, members AS (SELECT DISTINCT distinct_id FROM events WHERE event_name = 'Purchase' AND {_IN_RANGE})
+, views AS (SELECT CAST(e.event_time AS DATE) AS day, e.distinct_id,
+                   CASE WHEN m.distinct_id IS NULL THEN 'Not In purchasers' ELSE 'purchasers' END AS segment
+            FROM events e LEFT JOIN members m ON m.distinct_id = e.distinct_id
+            WHERE e.event_name = 'Page View' AND {_IN_RANGE.replace('event_time', 'e.event_time')})
+, segs AS (SELECT unnest(['purchasers', 'Not In purchasers']) AS segment)
+SELECT d.day, s.segment, count(v.distinct_id) AS events, count(DISTINCT v.distinct_id) AS users
+FROM days d CROSS JOIN segs s LEFT JOIN views v ON v.day = d.day AND v.segment = s.segment
+GROUP BY d.day, s.segment
+""")
+
+FREQUENCY_BREAKDOWN_SQL = with_events(f"""
+, ev AS (SELECT * FROM events WHERE {_IN_RANGE} AND event_name IN ('Search', 'Purchase'))
+, per AS (SELECT distinct_id, count(*) FILTER (WHERE event_name = 'Search') AS c,
+                 count(*) FILTER (WHERE event_name = 'Purchase') AS m FROM ev GROUP BY distinct_id)
+SELECT CASE WHEN c >= 10 THEN '10+' ELSE CAST(c AS VARCHAR) END AS segment, sum(m)::BIGINT AS events,
+       count(*) FILTER (WHERE m > 0) AS users
+FROM per WHERE m > 0 GROUP BY 1
+""")
+
+FREQUENCY_FILTER_SQL = with_events(f"""
+, heavy AS (SELECT distinct_id FROM events WHERE event_name = 'Search' AND {_IN_RANGE}
+            GROUP BY distinct_id HAVING count(*) >= 3)
+SELECT e.insert_id, e.distinct_id, e.event_time FROM events e JOIN heavy h ON h.distinct_id = e.distinct_id
+WHERE e.event_name = 'Purchase' AND {_IN_RANGE.replace('event_time', 'e.event_time')}
+""")

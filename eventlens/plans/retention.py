@@ -190,3 +190,89 @@ def retention_cumulative(spark: SparkSession, root: str, n_buckets: int = 13, fr
     """Users who returned at least once in buckets 0..n, per n."""
     return rt.cumulative_retention(events(spark, root), date_range(from_date, to_date), "Sign Up", None,
                                    now_of(now), "week", n_buckets)
+
+_NOW_WEEKS = "CAST(floor((epoch(TIMESTAMP '2025-05-31 23:59:59') - epoch(CAST({c} AS TIMESTAMP))) / 604800) AS BIGINT)"
+
+RETENTION_CALENDAR_SQL = with_events(_BIRTHS + f"""
+, cohorts AS (SELECT CAST(date_trunc('week', bt) AS DATE) AS cohort, count(*) AS cohort_size FROM births GROUP BY 1)
+, grid AS (SELECT cohort, cohort_size, CAST(k AS BIGINT) AS bucket FROM cohorts,
+           range(0, {_NOW_WEEKS.format(c='cohort')} + 1) t(k))
+, back AS (SELECT DISTINCT b.distinct_id, CAST(date_trunc('week', b.bt) AS DATE) AS cohort,
+                  CAST(datediff('day', date_trunc('week', b.bt), date_trunc('week', e.event_time)) / 7 AS BIGINT) AS bucket
+           FROM births b JOIN events e ON e.distinct_id = b.distinct_id AND e.event_time > b.bt)
+SELECT g.cohort, g.bucket, g.cohort_size, count(r.distinct_id) AS users, count(r.distinct_id) / g.cohort_size AS rate
+FROM grid g LEFT JOIN back r ON r.cohort = g.cohort AND r.bucket = g.bucket
+GROUP BY g.cohort, g.bucket, g.cohort_size
+""")
+
+RETENTION_AVERAGE_SQL = with_events(f"""
+, births AS (SELECT distinct_id, event_time AS bt,
+                    CASE WHEN json_type(props, '$.plan') IS NULL OR json_type(props, '$.plan') = 'NULL' THEN NULL
+                         WHEN json_type(props, '$.plan') = 'VARCHAR' THEN props ->> '$.plan'
+                         ELSE json_extract(props, '$.plan')::VARCHAR END AS segment
+             FROM events
+             WHERE event_name = 'Sign Up' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+             QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id) = 1)
+, tagged AS (SELECT distinct_id, bt, segment FROM births UNION ALL SELECT distinct_id, bt, '$overall' FROM births)
+, sizes AS (SELECT segment, CAST(date_trunc('week', bt) AS DATE) AS cohort, count(*) AS n FROM tagged GROUP BY ALL)
+, grid AS (SELECT segment, cohort, n, CAST(k AS BIGINT) AS bucket FROM sizes,
+           range(0, {_NOW_WEEKS.format(c='cohort')} + 1) t(k))
+, back AS (SELECT DISTINCT t.segment, CAST(date_trunc('week', t.bt) AS DATE) AS cohort, t.distinct_id,
+                  CAST(floor((epoch_us(e.event_time) - epoch_us(t.bt)) / 604800e6) AS BIGINT) AS bucket
+           FROM tagged t JOIN events e ON e.distinct_id = t.distinct_id AND e.event_time > t.bt)
+, cells AS (SELECT g.segment, g.bucket, g.n, count(r.distinct_id) AS users FROM grid g
+            LEFT JOIN back r ON r.segment IS NOT DISTINCT FROM g.segment AND r.cohort = g.cohort AND r.bucket = g.bucket
+            GROUP BY g.segment, g.cohort, g.bucket, g.n)
+SELECT segment, bucket, sum(users)::BIGINT AS users, sum(n)::BIGINT AS size, sum(users) / sum(n) AS rate
+FROM cells GROUP BY segment, bucket
+""")
+
+RETENTION_INTERVALS_SQL = with_events(_BIRTHS + """
+, days AS (SELECT CAST(d AS DATE) AS cohort FROM range(DATE '2025-03-01', DATE '2025-06-01', INTERVAL 1 DAY) t(d))
+, back AS (SELECT DISTINCT b.distinct_id, CAST(b.bt AS DATE) AS cohort,
+                  CAST(floor((epoch_us(e.event_time) - epoch_us(b.bt)) / 86400e6) AS BIGINT) AS i
+           FROM births b JOIN events e ON e.distinct_id = b.distinct_id AND e.event_name = 'Log In'
+                                       AND e.event_time > b.bt)
+, firsts AS (SELECT CAST(bt AS DATE) AS cohort, count(*) AS first FROM births GROUP BY 1)
+, per AS (SELECT d.cohort, coalesce(f.first, 0) AS first,
+                 [""" + ", ".join(f"(SELECT count(*) FROM back r WHERE r.cohort = d.cohort AND r.i = {i})"
+                                  for i in range(10)) + """] AS counts
+          FROM days d LEFT JOIN firsts f ON f.cohort = d.cohort)
+SELECT cohort, first, counts,
+       list_transform(counts, lambda x: CASE WHEN first = 0 THEN 0.0 ELSE x / first END) AS rates
+FROM per
+""")
+
+RETENTION_RECURRING_SQL = with_events(f"""
+, entries AS (SELECT DISTINCT distinct_id, CAST(date_trunc('week', event_time) AS DATE) AS cohort FROM events
+              WHERE event_name = 'App Open' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31')
+, active AS (SELECT DISTINCT distinct_id, CAST(date_trunc('week', event_time) AS DATE) AS week FROM events)
+, sizes AS (SELECT cohort, count(*) AS size FROM entries GROUP BY cohort)
+, grid AS (SELECT cohort, size, CAST(k AS BIGINT) AS bucket FROM sizes, range(0, {_NOW_WEEKS.format(c='cohort')} + 1) t(k))
+SELECT g.cohort, g.bucket, g.size,
+       (SELECT count(*) FROM entries n JOIN active a ON a.distinct_id = n.distinct_id
+        WHERE n.cohort = g.cohort AND a.week = g.cohort + CAST(7 * g.bucket AS INTEGER)) AS users,
+       (SELECT count(*) FROM entries n JOIN active a ON a.distinct_id = n.distinct_id
+        WHERE n.cohort = g.cohort AND a.week = g.cohort + CAST(7 * g.bucket AS INTEGER)) / g.size AS rate
+FROM grid g
+""")
+
+RETENTION_UNBOUNDED_SQL = with_events(_BIRTHS + f"""
+, back AS (SELECT b.distinct_id, b.bt,
+                  min(CAST(floor((epoch_us(e.event_time) - epoch_us(b.bt)) / 604800e6) AS BIGINT)) AS lo,
+                  max(CAST(floor((epoch_us(e.event_time) - epoch_us(b.bt)) / 604800e6) AS BIGINT)) AS hi
+           FROM births b JOIN events e ON e.distinct_id = b.distinct_id AND e.event_time > b.bt
+            AND e.event_time < b.bt + INTERVAL 91 DAY
+           GROUP BY b.distinct_id, b.bt)
+, grid AS (SELECT m.mode, CAST(k AS BIGINT) AS bucket FROM (VALUES ('carry_back'), ('carry_forward')) m(mode),
+           range(0, 13) t(k))
+SELECT g.mode, g.bucket,
+       count(r.distinct_id) FILTER (WHERE (g.mode = 'carry_back' AND g.bucket <= r.hi)
+          OR (g.mode = 'carry_forward' AND g.bucket >= r.lo AND g.bucket <= least(12,
+              CAST(floor((epoch(TIMESTAMP '2025-05-31 23:59:59') - epoch(r.bt)) / 604800) AS BIGINT)))) AS users,
+       count(r.distinct_id) FILTER (WHERE (g.mode = 'carry_back' AND g.bucket <= r.hi)
+          OR (g.mode = 'carry_forward' AND g.bucket >= r.lo AND g.bucket <= least(12,
+              CAST(floor((epoch(TIMESTAMP '2025-05-31 23:59:59') - epoch(r.bt)) / 604800) AS BIGINT))))
+         / (SELECT count(*) FROM births) AS rate
+FROM grid g LEFT JOIN back r ON TRUE GROUP BY g.mode, g.bucket
+""")
