@@ -128,8 +128,9 @@ def paths(j: DataFrame) -> DataFrame:
 
 def top_paths(j: DataFrame, top: int = 10) -> DataFrame:
     c = paths(j).groupBy("path").agg(F.count("*").alias("users"))
-    w = Window.orderBy(F.desc("users"), "path")
-    ranked = c.select("*", F.row_number().over(w).alias("path_index")).where(F.col("path_index") <= top)
+    order = [F.desc("users"), "path"]
+    # A distributed top-k first; only the kept paths are numbered.
+    ranked = c.orderBy(*order).limit(top).select("*", F.row_number().over(Window.orderBy(*order)).alias("path_index"))
     return ranked.select(F.col("path_index").cast("bigint"), F.posexplode("path").alias("step", "event"),
                          F.col("users").cast("bigint")) \
         .select("path_index", F.col("step").cast("bigint"), "event", "users")

@@ -373,8 +373,9 @@ def paths_between_steps(events: DataFrame, rng: DateRange, steps, top: int = 10,
             F.coalesce(F.transform("s", lambda x: x["event_name"]),
                        F.array().cast("array<string>")).alias("path"))
         c = per.groupBy("path").agg(F.count("*").alias("users"))
-        w = Window.orderBy(F.desc("users"), F.array_join("path", "\u0001"))
-        parts.append(c.select("*", F.row_number().over(w).alias("r")).where(F.col("r") <= top)
+        order = [F.desc("users"), F.array_join("path", "\u0001")]
+        # A distributed top-k first; the kept rows are few.
+        parts.append(c.orderBy(*order).limit(top)
                      .select(F.lit(k).cast("bigint").alias("step"), "path", F.col("users").cast("bigint")))
     t = parts[0]
     for p in parts[1:]:

@@ -206,3 +206,41 @@ SELECT CAST(row_number() OVER (ORDER BY users DESC, source_step, source_event, t
        source_step, source_event, target_event, users
 FROM e ORDER BY users DESC, source_step, source_event, target_event LIMIT 10
 """)
+
+FLOW_PRUNED_SQL = with_events(_JOURNEYS + """
+, c AS (SELECT step, event, count(*) AS users FROM journey GROUP BY ALL)
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY step ORDER BY users DESC, event) AS r FROM c)
+SELECT CAST(step AS BIGINT) AS step, CASE WHEN r <= 3 THEN event ELSE 'PRUNED' END AS event,
+       sum(users)::BIGINT AS users
+FROM ranked GROUP BY ALL
+""")
+
+FLOW_COLLAPSE_HIDDEN_SQL = with_events("""
+, shown AS (SELECT * FROM events WHERE event_name NOT IN ('Page View', 'Log Out'))
+, collapsed AS (SELECT * FROM shown
+                QUALIFY lag(event_name) OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id)
+                        IS DISTINCT FROM event_name)
+, anchors AS (SELECT distinct_id, event_time AS at, insert_id AS ai FROM collapsed
+              WHERE event_name = 'Search' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+              QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id) = 1)
+, after AS (SELECT a.distinct_id, e.event_name AS event,
+                   row_number() OVER (PARTITION BY a.distinct_id ORDER BY e.event_time, e.insert_id) AS step
+            FROM anchors a JOIN collapsed e ON e.distinct_id = a.distinct_id
+             AND (e.event_time > a.at OR (e.event_time = a.at AND e.insert_id > a.ai))
+             AND e.event_time <= a.at + INTERVAL 7 DAY)
+, journey AS (SELECT distinct_id, 0 AS step, 'Search' AS event FROM anchors
+              UNION ALL SELECT distinct_id, step, event FROM after WHERE step <= 3)
+SELECT CAST(step AS BIGINT) AS step, event, count(*) AS users FROM journey GROUP BY ALL
+""")
+
+FLOW_GRAPH_METRICS_SQL = with_events(_JOURNEYS + """
+, nodes AS (SELECT step, event, count(*) AS users FROM journey GROUP BY ALL)
+, edges AS (SELECT a.step AS s, a.event AS src, b.event AS dst, count(*) AS users
+            FROM journey a JOIN journey b ON b.distinct_id = a.distinct_id AND b.step = a.step + 1 GROUP BY ALL)
+SELECT CAST(n.step AS BIGINT) AS step, n.event,
+       (SELECT count(*) FROM edges e WHERE e.s = n.step - 1 AND e.dst = n.event) AS in_degree,
+       (SELECT count(*) FROM edges e WHERE e.s = n.step AND e.src = n.event) AS out_degree,
+       (SELECT count(*) FROM edges e WHERE e.s = n.step AND e.src = n.event) = 0 AS dead_end,
+       (SELECT max(e.users) FROM edges e WHERE e.s = n.step AND e.src = n.event) / n.users AS top_share
+FROM nodes n
+""")

@@ -284,3 +284,68 @@ SELECT st.step, count(d.distinct_id) AS users,
        count(d.distinct_id) / (SELECT count(*) FROM done) AS overall_conv_ratio
 FROM steps st LEFT JOIN done d ON d.k >= st.step GROUP BY st.step
 """)
+
+
+def _keyed_chain_sql(steps: list[str], key: str, source: str = "events", deadline: str = "p.t1 + INTERVAL 14 DAY",
+                     entry_where: str = "TRUE") -> str:
+    """Step chains keyed by ``distinct_id`` plus ``key`` (an entry day or a session)."""
+    q = [f"""
+, k1 AS (
+  SELECT distinct_id, {key} AS k, event_time AS t1, insert_id AS i1 FROM {source}
+  WHERE event_name = '{steps[0]}' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+    AND {entry_where}
+  QUALIFY row_number() OVER (PARTITION BY distinct_id, {key} ORDER BY event_time, insert_id) = 1)"""]
+    for n in range(2, len(steps) + 1):
+        same = "AND e.session_index = p.k" if source != "events" else ""
+        q.append(f"""
+, k{n} AS (
+  SELECT p.*, e.event_time AS t{n}, e.insert_id AS i{n}
+  FROM k{n - 1} p JOIN {source} e
+    ON e.distinct_id = p.distinct_id AND e.event_name = '{steps[n - 1]}' {same}
+   AND (e.event_time > p.t{n - 1} OR (e.event_time = p.t{n - 1} AND e.insert_id > p.i{n - 1}))
+   AND e.event_time <= {deadline}
+  QUALIFY row_number() OVER (PARTITION BY p.distinct_id, p.k ORDER BY e.event_time, e.insert_id) = 1)""")
+    return "".join(q)
+
+
+FUNNEL_DAILY_ROLLUP_SQL = with_events(_keyed_chain_sql(_S, "CAST(event_time AS DATE)") + """
+, counts AS (""" + " UNION ALL ".join(f"SELECT {n} AS step, count(*) AS c FROM k{n}" for n in range(1, 5)) + """)
+SELECT CAST(step AS BIGINT) AS step, c AS count,
+       CASE WHEN step = 1 THEN 1.0 WHEN lag(c) OVER (ORDER BY step) = 0 THEN 0.0
+            ELSE c / lag(c) OVER (ORDER BY step) END AS step_conv_ratio,
+       CASE WHEN first_value(c) OVER (ORDER BY step) = 0 THEN 0.0 ELSE c / first_value(c) OVER (ORDER BY step) END
+         AS overall_conv_ratio
+FROM counts
+""")
+
+_SESSION_STEPS = ["View Item", "Add To Cart", "Purchase"]
+FUNNEL_SESSIONS_SQL = with_events("""
+, gaps AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS starts
+  FROM events WINDOW w AS (PARTITION BY distinct_id ORDER BY event_time, insert_id))
+, sessioned AS (
+  SELECT *, sum(starts) OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_index
+  FROM gaps)""" + _keyed_chain_sql(_SESSION_STEPS, "session_index", "sessioned", "TIMESTAMP '2200-01-01'") + """
+""" + "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT CAST({n} AS BIGINT) AS step, count(*) AS sessions FROM k{n}" for n in range(1, 4)) + ")\n")
+
+FUNNEL_STEP_FREQUENCY_SQL = with_events(_chain_sql(_S) + "\n" + "SELECT * FROM (" + " UNION ALL ".join(f"""
+  SELECT CAST({k} AS BIGINT) AS step, repeats, count(*) AS users FROM (
+    SELECT s.distinct_id, (SELECT count(*) FROM events e
+                           WHERE e.distinct_id = s.distinct_id AND e.event_name = '{_S[k - 1]}'
+                             AND (e.event_time > s.t{k} OR (e.event_time = s.t{k} AND e.insert_id > s.i{k}))
+                             AND (e.event_time < s.t{k + 1} OR (e.event_time = s.t{k + 1} AND e.insert_id < s.i{k + 1})))
+                          AS repeats
+    FROM s{k + 1} s) GROUP BY repeats""" for k in range(1, len(_S))) + ")\n")
+
+FUNNEL_TOP_PATHS_SQL = with_events(_chain_sql(_S) + "\n" + "SELECT * FROM (" + " UNION ALL ".join(f"""
+  (SELECT CAST({k} AS BIGINT) AS step, path, count(*) AS users FROM (
+    SELECT s.distinct_id, coalesce((SELECT list(e.event_name ORDER BY e.event_time, e.insert_id) FROM events e
+                           WHERE e.distinct_id = s.distinct_id
+                             AND (e.event_time > s.t{k} OR (e.event_time = s.t{k} AND e.insert_id > s.i{k}))
+                             AND (e.event_time < s.t{k + 1} OR (e.event_time = s.t{k + 1} AND e.insert_id < s.i{k + 1}))),
+                          []::VARCHAR[]) AS path
+    FROM s{k + 1} s) GROUP BY path ORDER BY users DESC, array_to_string(path, chr(1)) LIMIT 10)"""
+    for k in range(1, len(_S))) + ")\n")

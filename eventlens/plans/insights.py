@@ -555,3 +555,35 @@ FREQUENCY_FILTER_SQL = with_events(f"""
 SELECT e.insert_id, e.distinct_id, e.event_time FROM events e JOIN heavy h ON h.distinct_id = e.distinct_id
 WHERE e.event_name = 'Purchase' AND {_IN_RANGE.replace('event_time', 'e.event_time')}
 """)
+
+TOP_PROPERTY_VALUES_SERIES_SQL = with_events(_DAYS + f"""
+, vals AS (SELECT CAST(event_time AS DATE) AS day, {_text_sql('plan')} AS value FROM events
+           WHERE event_name = 'Sign Up' AND {_IN_RANGE})
+, chosen AS (SELECT value FROM vals WHERE value IS NOT NULL GROUP BY value
+             ORDER BY count(*) DESC, value COLLATE "C" LIMIT 255)
+SELECT d.day, c.value, count(v.value) AS events
+FROM days d CROSS JOIN chosen c LEFT JOIN vals v ON v.day = d.day AND v.value = c.value
+GROUP BY d.day, c.value
+""")
+
+SERIES_SUMMARY_SQL = with_events(_DAYS + f"""
+, names AS (SELECT DISTINCT event_name FROM events WHERE {_IN_RANGE})
+, daily AS (SELECT d.day, n.event_name,
+                   (SELECT count(*) FROM events e WHERE e.event_name = n.event_name
+                      AND CAST(e.event_time AS DATE) = d.day) AS c
+            FROM days d CROSS JOIN names n)
+SELECT event_name, avg(c) AS average, sum(c)::BIGINT AS sum, min(c) AS min, max(c) AS max,
+       quantile_cont(c, 0.5) AS median
+FROM daily GROUP BY event_name
+""")
+
+METRIC_FORMULA_SQL = with_events(_DAYS + """
+, per AS (SELECT CAST(event_time AS DATE) AS day,
+                 count(*) FILTER (WHERE event_name = 'Purchase') AS a,
+                 count(*) FILTER (WHERE event_name = 'Checkout Started') AS b,
+                 count(DISTINCT distinct_id) FILTER (WHERE event_name = 'Purchase') AS c
+          FROM events GROUP BY 1)
+SELECT d.day, coalesce(p.a, 0) AS a, coalesce(p.b, 0) AS b, coalesce(p.c, 0) AS c,
+       CASE WHEN coalesce(p.b, 0) = 0 THEN NULL ELSE p.a / p.b END AS formula
+FROM days d LEFT JOIN per p ON p.day = d.day
+""")
