@@ -328,3 +328,99 @@ def join_profiles(spark: SparkSession, root: str, event: str = "Purchase", from_
     prof = _profiles(spark, root).select("distinct_id", text_prop("plan").alias("plan"),
                                          text_prop("$city").alias("city"))
     return ev.select(*EVENT_COLUMNS).join(prof, "distinct_id", "left")
+
+
+# Reference SQL (DuckDB) for profile jobs with their defaults, used by the
+# tests. Current profiles: the greatest batch per id, then the greatest
+# record text, as the Spark job breaks ties.
+PROFILES_SQL = """
+profiles AS (
+  SELECT distinct_id, props FROM (
+    SELECT batch, record, record ->> '$."$distinct_id"' AS distinct_id,
+           json_extract(record, '$."$properties"') AS props
+    FROM profile_records
+    WHERE json_valid(record) AND json_type(record) = 'OBJECT'
+      AND len(json_keys(record)) = len(list_distinct(json_keys(record)))
+      AND json_type(record, '$."$distinct_id"') = 'VARCHAR' AND record ->> '$."$distinct_id"' <> ''
+      AND json_type(record, '$."$properties"') = 'OBJECT'
+      AND len(json_keys(record, '$."$properties"')) = len(list_distinct(json_keys(record, '$."$properties"'))))
+  QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY batch DESC, record DESC) = 1
+)"""
+
+
+def _profile_text(key: str) -> str:
+    path = f"'$.\"{key}\"'"
+    return (f"CASE WHEN json_type(props, {path}) IS NULL OR json_type(props, {path}) = 'NULL' THEN NULL "
+            f"WHEN json_type(props, {path}) = 'VARCHAR' THEN props ->> {path} "
+            f"ELSE json_extract(props, {path})::VARCHAR END")
+
+
+def _profile_number(key: str) -> str:
+    path = f"'$.\"{key}\"'"
+    return (f"CASE WHEN json_type(props, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(props, {path}) AS DOUBLE) "
+            f"WHEN json_type(props, {path}) = 'VARCHAR' THEN TRY_CAST(trim(props ->> {path}) AS DOUBLE) END")
+
+
+def _with_profiles(body: str) -> str:
+    return "WITH " + PROFILES_SQL.strip() + "\n" + body.strip() + "\n"
+
+
+USERS_TOP_K_SQL = _with_profiles(f"""
+SELECT CAST(row_number() OVER (ORDER BY ltv DESC NULLS LAST, distinct_id) AS BIGINT) AS rank, distinct_id, ltv
+FROM (SELECT distinct_id, {_profile_number('ltv')} AS ltv FROM profiles WHERE {_profile_text('plan')} = 'pro')
+ORDER BY ltv DESC NULLS LAST, distinct_id LIMIT 100
+""")
+
+USERS_STATS_SQL = _with_profiles(f"""
+, x AS (SELECT {_profile_number('ltv')} AS v FROM profiles)
+SELECT count(*) AS profiles, count(v) AS n, min(v) AS min, max(v) AS max, quantile_cont(v, 0.9) AS p90,
+       avg(v) AS mean, var_pop(v) AS variance, var_pop(v) * count(v) AS sum_of_squares
+FROM x
+""")
+
+USERS_SEARCH_SQL = _with_profiles("""
+SELECT DISTINCT p.distinct_id FROM profiles p, unnest(json_keys(p.props)) k(key)
+WHERE json_type(p.props, '$."' || key || '"') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN')
+  AND contains(lower(CASE WHEN json_type(p.props, '$."' || key || '"') = 'VARCHAR'
+                          THEN p.props ->> ('$."' || key || '"')
+                          ELSE json_extract(p.props, '$."' || key || '"')::VARCHAR END), 'port')
+""")
+
+FLATTEN_PROFILES_SQL = _with_profiles(f"""
+SELECT distinct_id,
+       coalesce(try_strptime(props ->> '$."$last_seen"', '%Y-%m-%dT%H:%M:%S'),
+                try_strptime(props ->> '$."$last_seen"', '%Y-%m-%d %H:%M:%S'),
+                try_strptime(props ->> '$."$last_seen"', '%Y-%m-%dT%H:%M:%SZ')) AS last_seen,
+       {_profile_text('$city')} AS city, {_profile_text('company_id')} AS company_id,
+       {_profile_text('$email')} AS email, {_profile_text('$name')} AS name, {_profile_text('plan')} AS plan
+FROM profiles
+""")
+
+# Profile history: within each run after an $unset, the value is the last
+# $set so far, else the first $set_once of the run.
+PROFILE_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT distinct_id, property, changed_at, op, value FROM profile_changes)
+, o AS (SELECT *, row_number() OVER (PARTITION BY distinct_id, property ORDER BY changed_at, op, value) AS rn FROM c)
+, runs AS (SELECT *, sum(CASE WHEN op = '$unset' THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY distinct_id, property ORDER BY rn ROWS UNBOUNDED PRECEDING) AS g FROM o)
+, state AS (
+  SELECT *, op <> '$unset' AS is_set,
+         CASE WHEN op <> '$unset' THEN coalesce(
+           last_value(CASE WHEN op = '$set' THEN value END IGNORE NULLS)
+             OVER (PARTITION BY distinct_id, property, g ORDER BY rn ROWS UNBOUNDED PRECEDING),
+           first_value(CASE WHEN op = '$set_once' THEN value END IGNORE NULLS)
+             OVER (PARTITION BY distinct_id, property, g ORDER BY rn ROWS UNBOUNDED PRECEDING)) END AS val
+  FROM runs)
+, changes AS (
+  SELECT * FROM state
+  QUALIFY is_set IS DISTINCT FROM coalesce(lag(is_set) OVER (PARTITION BY distinct_id, property ORDER BY rn), false)
+       OR val IS DISTINCT FROM lag(val) OVER (PARTITION BY distinct_id, property ORDER BY rn))
+, timed AS (SELECT *, lead(changed_at) OVER (PARTITION BY distinct_id, property ORDER BY rn) AS valid_to FROM changes)
+SELECT distinct_id, property, val AS value, changed_at AS valid_from, valid_to FROM timed WHERE is_set
+"""
+
+PROFILES_AS_OF_SQL = PROFILE_HISTORY_SQL.replace(
+    "FROM profile_changes)", "FROM profile_changes WHERE changed_at <= TIMESTAMP '2025-04-15 00:00:00')", 1
+).replace("SELECT distinct_id, property, val AS value, changed_at AS valid_from, valid_to FROM timed WHERE is_set",
+          "SELECT distinct_id, property, val AS value FROM timed WHERE is_set AND valid_to IS NULL")
