@@ -226,3 +226,23 @@ def session_edge_paths(events_with_sessions: DataFrame, depth: int = 3) -> DataF
     return entry.unionByName(leave).groupBy("kind", "step", "event") \
         .agg(F.count("*").cast("bigint").alias("sessions")) \
         .select("kind", F.col("step").cast("bigint"), "event", "sessions")
+
+
+def tree_stats(tree_rows: DataFrame, contains: str | None = None) -> DataFrame:
+    """Per tree node: its subtree size (nodes below it, itself included), depth and conversion rate.
+
+    ``rate`` is converted over total, 0.0 when total is 0. With ``contains``
+    only nodes whose path holds that event are kept (a search of the tree).
+    Subtree sizes come from counting, for every node, the nodes whose path
+    starts with it: each node is expanded into its own prefixes, so the work
+    is the tree size times its depth, never a pairing of all nodes.
+    """
+    prefixes = tree_rows.select(F.explode(F.sequence(F.lit(1), F.size("path"))).alias("k"), "path") \
+        .select(F.slice("path", 1, F.col("k")).alias("path"))
+    sizes = prefixes.groupBy("path").agg(F.count("*").alias("subtree_nodes"))
+    out = tree_rows.join(sizes, "path").select(
+        "path", "step", "total", "drop_off", "converted", F.col("subtree_nodes").cast("bigint"),
+        F.coalesce(F.try_divide(F.col("converted").cast("double"), F.col("total")), F.lit(0.0)).alias("rate"))
+    if contains is not None:
+        out = out.where(F.array_contains("path", contains))
+    return out

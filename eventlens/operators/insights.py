@@ -491,3 +491,25 @@ def custom_event_counts(events: DataFrame, rng: DateRange, name: str, alternativ
     return day_spine(events.sparkSession, rng).join(agg, "day", "left").select(
         "day", F.lit(name).alias("event_name"), F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
         F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))
+
+
+def unique_values_series(events: DataFrame, rng: DateRange, event: str | None, prop_name: str) -> DataFrame:
+    """Per day: how many distinct non-null text values a property takes, zero-filled."""
+    ev = with_day(in_range(events, rng, [event] if event else None)).select("day", text_prop(prop_name).alias("v"))
+    agg = ev.where(F.col("v").isNotNull()).groupBy("day").agg(F.countDistinct("v").alias("values"))
+    return day_spine(events.sparkSession, rng).join(agg, "day", "left").select(
+        "day", F.coalesce("values", F.lit(0)).cast("bigint").alias("values"))
+
+
+def period_counts(events: DataFrame, rng: DateRange, unit: str, event: str | None = None) -> DataFrame:
+    """Events and users per time bucket (minute, hour, day, week, month, quarter or year) of the range."""
+    ev = in_range(events, rng, [event] if event else None)
+    return ev.groupBy(F.date_trunc(unit, "event_time").alias("period")).agg(
+        F.count("*").cast("bigint").alias("events"), F.countDistinct("distinct_id").cast("bigint").alias("users"))
+
+
+def multi_key_breakdown(events: DataFrame, rng: DateRange, event: str, keys: dict) -> DataFrame:
+    """Daily events and users by several keys at once (missing values are their own NULL segment)."""
+    ev = with_day(in_range(events, rng, [event])).select("day", "distinct_id", *[c.alias(k) for k, c in keys.items()])
+    return ev.groupBy("day", *keys).agg(F.count("*").cast("bigint").alias("events"),
+                                        F.countDistinct("distinct_id").cast("bigint").alias("users"))

@@ -21,6 +21,7 @@ from eventlens.functions.calendar import as_datetime
 from eventlens.functions.props import text_prop
 from eventlens.plans.common import NOW, date_range, events
 from eventlens.sources import profiles as ps
+from eventlens.sources.export_lines import props_json
 from eventlens.sources.tables import read_lines
 
 KEY_COLUMNS = ["insert_id", "event_name", "distinct_id", "event_time"]
@@ -218,3 +219,40 @@ def derive_json(spark: SparkSession, root: str) -> DataFrame:
     return _per_event(spark, root, "Purchase", first_brand=dv.json_path("cart", "$[0].Brand"),
                       first_price=dv.json_path("cart", "$[0].Price", "double"),
                       first_item=dv.json_path("cart", "$[0]['Item ID']", "bigint"))
+
+
+def scan_events(spark: SparkSession, root: str, names=("Purchase",), where: str | Column | None = None,
+                from_date=None, to_date=None, limit: int | None = None) -> DataFrame:
+    """Events of a date range, by event name and an optional predicate, with their properties as JSON.
+
+    ``limit`` (1 to 100,000) returns only the first rows by time and insert id,
+    for browsing; without it the whole range is returned.
+    """
+    if limit is not None and not 1 <= limit <= 100_000:
+        raise ValueError("limit must be between 1 and 100000")
+    ev = events(spark, root).where(date_range(from_date, to_date).contains("event_time"))
+    if names:
+        ev = ev.where(F.col("event_name").isin(*names))
+    if where is not None:
+        ev = ev.where(fl.expression(where))
+    out = ev.select(*KEY_COLUMNS, props_json().alias("properties"))
+    return out.orderBy("event_time", "insert_id").limit(limit) if limit else out
+
+
+def scan_profiles(spark: SparkSession, root: str, plan: str = "pro",
+                  properties=("$email", "$city", "ltv")) -> DataFrame:
+    """Current profiles filtered by plan, projected to a few properties as text."""
+    prof = ps.current_profiles(read_lines(spark, root, "profile_records"))
+    return prof.where(fl.equals("plan", plan)).select(
+        "distinct_id", "last_seen", *[text_prop(p).alias(p.lstrip("$")) for p in properties])
+
+
+def computed_property(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
+    """A computed price tier used three ways: as a filter (paid only), a breakdown and a measure (tax)."""
+    price = dv.to_number("price")
+    tier = dv.tiers(price, [20.0, 100.0], ["low", "mid", "high"])
+    ev = events(spark, root).where((F.col("event_name") == "Purchase")
+                                   & date_range(from_date, to_date).contains("event_time")
+                                   & F.coalesce(price > 0, F.lit(False)))
+    return ev.groupBy(F.to_date("event_time").alias("day"), tier.alias("price_tier")).agg(
+        F.count("*").cast("bigint").alias("events"), F.round(F.sum(price * 0.2), 2).alias("tax"))

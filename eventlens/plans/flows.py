@@ -244,3 +244,9 @@ SELECT CAST(n.step AS BIGINT) AS step, n.event,
        (SELECT max(e.users) FROM edges e WHERE e.s = n.step AND e.src = n.event) / n.users AS top_share
 FROM nodes n
 """)
+
+
+def flow_tree_stats(spark: SparkSession, root: str, anchor: str = "Add To Cart", contains: str | None = None,
+                    forward: int = 3, window: int = 7, from_date=None, to_date=None) -> DataFrame:
+    """Flow tree nodes with subtree size and conversion rate, optionally only paths holding an event."""
+    return fl.tree_stats(fl.tree(_journeys(spark, root, anchor, forward, 0, window, from_date, to_date)), contains)

@@ -12,6 +12,7 @@ from eventlens.operators import series as ser
 from eventlens.operators.sessions import sessionize as assign_sessions
 from eventlens.operators.sessions import sessions
 from eventlens.functions.calendar import as_date
+from eventlens.functions.props import text_prop
 from eventlens.plans.common import date_range, events, now_of, with_events
 
 
@@ -587,3 +588,30 @@ SELECT d.day, coalesce(p.a, 0) AS a, coalesce(p.b, 0) AS b, coalesce(p.c, 0) AS
        CASE WHEN coalesce(p.b, 0) = 0 THEN NULL ELSE p.a / p.b END AS formula
 FROM days d LEFT JOIN per p ON p.day = d.day
 """)
+
+
+def metric_unique_values(spark: SparkSession, root: str, prop: str = "utm_source", event: str | None = None,
+                         from_date=None, to_date=None) -> DataFrame:
+    """Distinct values of a property per day."""
+    return ins.unique_values_series(events(spark, root), date_range(from_date, to_date), event, prop)
+
+
+def time_buckets(spark: SparkSession, root: str, unit: str = "week", event: str | None = None,
+                 from_date=None, to_date=None) -> DataFrame:
+    """Events and users per time bucket of the chosen unit."""
+    return ins.period_counts(events(spark, root), date_range(from_date, to_date), unit, event)
+
+
+def result_modes(spark: SparkSession, root: str, event: str = "Purchase", from_date=None, to_date=None) -> DataFrame:
+    """Unique users over the whole range (total mode) beside the sum of daily unique users."""
+    ev = ins.in_range(events(spark, root), date_range(from_date, to_date), [event])
+    pairs = ev.select("distinct_id", F.to_date("event_time").alias("day")).distinct()
+    return pairs.agg(F.countDistinct("distinct_id").cast("bigint").alias("total_users"),
+                     F.count("*").cast("bigint").alias("sum_of_daily_users"))
+
+
+def breakdown_property(spark: SparkSession, root: str, event: str = "Page View", keys=("$browser", "$os"),
+                       from_date=None, to_date=None) -> DataFrame:
+    """Daily page views and users by browser and operating system together."""
+    return ins.multi_key_breakdown(events(spark, root), date_range(from_date, to_date), event,
+                                   {k.lstrip("$"): text_prop(k) for k in keys})
