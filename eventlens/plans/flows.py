@@ -250,3 +250,22 @@ def flow_tree_stats(spark: SparkSession, root: str, anchor: str = "Add To Cart",
                     forward: int = 3, window: int = 7, from_date=None, to_date=None) -> DataFrame:
     """Flow tree nodes with subtree size and conversion rate, optionally only paths holding an event."""
     return fl.tree_stats(fl.tree(_journeys(spark, root, anchor, forward, 0, window, from_date, to_date)), contains)
+
+
+def flow_counting(spark: SparkSession, root: str, anchor: str = "Add To Cart", forward: int = 3,
+                  window: int = 1, unit: str = "day", from_date=None, to_date=None) -> DataFrame:
+    """Forward flow counting every anchor occurrence (total counting) with a one-day time limit."""
+    j = fl.every_anchor_journeys(events(spark, root), date_range(from_date, to_date), anchor, forward, window, unit)
+    return fl.journey_nodes(j)
+
+
+def flow_multi_anchor(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
+    """Several anchors, each with its own direction and depth: forward from Search, backward from Purchase."""
+    rng = date_range(from_date, to_date)
+    ev = events(spark, root)
+    specs = [("Search", 3, 0), ("Purchase", 0, 2)]
+    parts = [fl.nodes(fl.journeys(ev, rng, a, f, r, 7)).select(F.lit(a).alias("anchor"), "*") for a, f, r in specs]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -145,3 +145,20 @@ def test_flow_nodes_match_loop_and_conserve_traffic(spark, seed):
     for (s, _), n in got.items():
         per_step[s] += n
     assert all(per_step[s] >= per_step[s + 1] for s in range(0, 3))
+
+
+@pytest.mark.parametrize("seed", [10, 11])
+def test_total_counting_flow_matches_loop(spark, seed):
+    evs = random_log(seed)
+    j = fl.every_anchor_journeys(events_of(spark, evs), RNG, "B", forward=3, window=1)
+    got = {(r.step, r.event): r.journeys for r in fl.journey_nodes(j).collect()}
+    want = Counter()
+    for u, rows in by_user(evs).items():
+        for t, i, e in rows:
+            if e != "B" or not (RNG.from_date <= t.date() <= RNG.to_date):
+                continue
+            want[(0, "B")] += 1
+            after = [r for r in rows if (r[0], r[1]) > (t, i) and r[0] <= t + dt.timedelta(days=1)][:3]
+            for s, (_, _, name) in enumerate(after, start=1):
+                want[(s, name)] += 1
+    assert got == dict(want)
