@@ -287,7 +287,7 @@ FROM steps st LEFT JOIN done d ON d.k >= st.step GROUP BY st.step
 
 
 def _keyed_chain_sql(steps: list[str], key: str, source: str = "events", deadline: str = "p.t1 + INTERVAL 14 DAY",
-                     entry_where: str = "TRUE") -> str:
+                     entry_where: str = "TRUE", match_key: str | None = None) -> str:
     """Step chains keyed by ``distinct_id`` plus ``key`` (an entry day or a session)."""
     q = [f"""
 , k1 AS (
@@ -296,7 +296,7 @@ def _keyed_chain_sql(steps: list[str], key: str, source: str = "events", deadlin
     AND {entry_where}
   QUALIFY row_number() OVER (PARTITION BY distinct_id, {key} ORDER BY event_time, insert_id) = 1)"""]
     for n in range(2, len(steps) + 1):
-        same = "AND e.session_index = p.k" if source != "events" else ""
+        same = f"AND e.{match_key} = p.k" if match_key else ""
         q.append(f"""
 , k{n} AS (
   SELECT p.*, e.event_time AS t{n}, e.insert_id AS i{n}
@@ -327,7 +327,8 @@ FUNNEL_SESSIONS_SQL = with_events("""
 , sessioned AS (
   SELECT *, sum(starts) OVER (PARTITION BY distinct_id ORDER BY event_time, insert_id
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_index
-  FROM gaps)""" + _keyed_chain_sql(_SESSION_STEPS, "session_index", "sessioned", "TIMESTAMP '2200-01-01'") + """
+  FROM gaps)""" + _keyed_chain_sql(_SESSION_STEPS, "session_index", "sessioned", "TIMESTAMP '2200-01-01'",
+                   match_key="session_index") + """
 """ + "SELECT * FROM (" + " UNION ALL ".join(
     f"SELECT CAST({n} AS BIGINT) AS step, count(*) AS sessions FROM k{n}" for n in range(1, 4)) + ")\n")
 
@@ -349,3 +350,30 @@ FUNNEL_TOP_PATHS_SQL = with_events(_chain_sql(_S) + "\n" + "SELECT * FROM (" + "
                           []::VARCHAR[]) AS path
     FROM s{k + 1} s) GROUP BY path ORDER BY users DESC, array_to_string(path, chr(1)) LIMIT 10)"""
     for k in range(1, len(_S))) + ")\n")
+
+
+FUNNEL_EXCLUSIONS_SQL = with_events(_chain_sql(_S) + """
+, wide AS (SELECT s1.distinct_id, s1.t1, s2.t2, s2.i2, s3.t3, s3.i3, s4.t4 FROM s1
+           LEFT JOIN (SELECT distinct_id, t2, i2 FROM s2) s2 USING (distinct_id)
+           LEFT JOIN (SELECT distinct_id, t3, i3 FROM s3) s3 USING (distinct_id)
+           LEFT JOIN (SELECT distinct_id, t4 FROM s4) s4 USING (distinct_id))
+, kept AS (SELECT * FROM wide w WHERE w.t2 IS NULL OR NOT EXISTS (
+             SELECT 1 FROM events e WHERE e.distinct_id = w.distinct_id AND e.event_name = 'Error'
+               AND (e.event_time > w.t2 OR (e.event_time = w.t2 AND e.insert_id > w.i2))
+               AND CASE WHEN w.t3 IS NOT NULL
+                        THEN e.event_time < w.t3 OR (e.event_time = w.t3 AND e.insert_id < w.i3)
+                        ELSE e.event_time <= w.t1 + INTERVAL 14 DAY END))
+SELECT * FROM (VALUES (1), (2), (3), (4)) v(step_no), LATERAL (
+  SELECT CAST(v.step_no AS BIGINT) AS step,
+         CASE v.step_no WHEN 1 THEN count(t1) WHEN 2 THEN count(t2) WHEN 3 THEN count(t3) ELSE count(t4) END AS users
+  FROM kept)
+""").replace("SELECT * FROM (VALUES (1), (2), (3), (4)) v(step_no), LATERAL (", "SELECT step, users FROM (VALUES (1), (2), (3), (4)) v(step_no), LATERAL (")
+
+FUNNEL_HOLD_CONSTANT_SQL = with_events("""
+, held AS (SELECT *, coalesce(CASE WHEN json_type(props, '$.mp_lib') IS NULL OR json_type(props, '$.mp_lib') = 'NULL'
+                                   THEN NULL
+                                   WHEN json_type(props, '$.mp_lib') = 'VARCHAR' THEN props ->> '$.mp_lib'
+                                   ELSE json_extract(props, '$.mp_lib')::VARCHAR END, chr(0) || 'missing') AS h
+           FROM events)""" + _keyed_chain_sql(_S, "h", "held", match_key="h") + """
+SELECT * FROM (""" + " UNION ALL ".join(
+    f"SELECT CAST({n} AS BIGINT) AS step, count(DISTINCT distinct_id) AS users FROM k{n}" for n in range(1, 5)) + ")\n")

@@ -615,3 +615,21 @@ def breakdown_property(spark: SparkSession, root: str, event: str = "Page View",
     """Daily page views and users by browser and operating system together."""
     return ins.multi_key_breakdown(events(spark, root), date_range(from_date, to_date), event,
                                    {k.lstrip("$"): text_prop(k) for k in keys})
+
+NUMERIC_BUCKETS_SQL = with_events(f"""
+, vals AS (SELECT CAST(event_time AS DATE) AS day, {_number_sql('price')} AS v FROM events
+           WHERE event_name = 'Purchase' AND {_IN_RANGE})
+, span AS (SELECT max(v) - min(v) AS s FROM vals WHERE v IS NOT NULL)
+, scale AS (SELECT s, s / 10.0 AS target, pow(10.0, floor(log10(s / 10.0))) AS p FROM span)
+, width AS (SELECT CASE WHEN s IS NULL OR s <= 0 THEN 1.0
+                        WHEN target / p <= 1.0 + 1e-12 THEN p WHEN target / p <= 2.0 + 1e-12 THEN 2 * p
+                        WHEN target / p <= 5.0 + 1e-12 THEN 5 * p ELSE 10 * p END AS w FROM scale)
+, b AS (SELECT day, floor(v / w) * w AS lower, floor(v / w) * w + w AS upper FROM vals, width WHERE v IS NOT NULL)
+SELECT day,
+       (CASE WHEN lower = floor(lower) THEN CAST(CAST(lower AS BIGINT) AS VARCHAR) ELSE CAST(lower AS VARCHAR) END)
+       || ' - ' ||
+       (CASE WHEN upper = floor(upper) THEN CAST(CAST(upper AS BIGINT) AS VARCHAR) ELSE CAST(upper AS VARCHAR) END)
+         AS bucket,
+       lower, count(*) AS events
+FROM b GROUP BY ALL
+""")
