@@ -215,3 +215,25 @@ WHERE event_name = 'Search' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-0
             ELSE json_extract(props, '$.search_term')::VARCHAR END) = 'probe'
 GROUP BY 1
 """)
+
+APPLY_DROP_FILTERS_SQL = with_events("""
+, rules AS (SELECT event_name AS rule_event, property, operator, value FROM property_rules
+            WHERE action = 'drop_filter' AND active)
+, texts AS (SELECT e.insert_id, r.*,
+                   CASE WHEN json_type(e.props, '$."' || r.property || '"') IS NULL
+                          OR json_type(e.props, '$."' || r.property || '"') = 'NULL' THEN NULL
+                        WHEN json_type(e.props, '$."' || r.property || '"') = 'VARCHAR'
+                          THEN e.props ->> ('$."' || r.property || '"')
+                        ELSE json_extract(e.props, '$."' || r.property || '"')::VARCHAR END AS t
+            FROM events e JOIN rules r ON r.rule_event IS NULL OR r.rule_event = e.event_name)
+, hit AS (SELECT DISTINCT insert_id FROM texts
+          WHERE (operator = 'equals' AND t = value) OR (operator = 'contains' AND contains(t, value)))
+SELECT insert_id, event_name, event_time, distinct_id FROM events WHERE insert_id NOT IN (SELECT insert_id FROM hit)
+""")
+
+APPLY_EVENT_RULES_SQL = with_events("""
+SELECT e.insert_id, e.event_name AS original_name,
+       coalesce(r.display_name, r.merged_into, e.event_name) AS event_name, coalesce(r.hidden, false) AS hidden
+FROM events e LEFT JOIN event_rules r ON r.event_name = e.event_name
+WHERE NOT coalesce(r.dropped, false)
+""")

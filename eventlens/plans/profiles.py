@@ -13,7 +13,7 @@ from eventlens.functions.props import number_prop, prop, text_prop
 from eventlens.operators import cohorts as co
 from eventlens.operators import insights as ins
 from eventlens.operators import profiles as pr
-from eventlens.plans.common import date_range, events, now_of
+from eventlens.plans.common import EVENTS_SQL, date_range, events, now_of, with_events
 from eventlens.sources import export_lines as el
 from eventlens.sources import lookups as lk
 from eventlens.sources import profiles as ps
@@ -424,3 +424,32 @@ PROFILES_AS_OF_SQL = PROFILE_HISTORY_SQL.replace(
     "FROM profile_changes)", "FROM profile_changes WHERE changed_at <= TIMESTAMP '2025-04-15 00:00:00')", 1
 ).replace("SELECT distinct_id, property, val AS value, changed_at AS valid_from, valid_to FROM timed WHERE is_set",
           "SELECT distinct_id, property, val AS value FROM timed WHERE is_set AND valid_to IS NULL")
+
+JOIN_PROFILE_PROPERTIES_SQL = "WITH " + PROFILES_SQL.strip() + """
+, """ + EVENTS_SQL.strip() + f"""
+SELECT CAST(e.event_time AS DATE) AS day, p.plan, count(*) AS events
+FROM events e LEFT JOIN (SELECT distinct_id, {_profile_text('plan')} AS plan FROM profiles) p
+  ON p.distinct_id = e.distinct_id
+WHERE e.event_name = 'Purchase' AND CAST(e.event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+GROUP BY ALL
+"""
+
+GROUP_ANALYTICS_SQL = with_events("""
+, buys AS (SELECT CASE WHEN json_type(props, '$.company_id') = 'VARCHAR' THEN props ->> '$.company_id'
+                       WHEN json_type(props, '$.company_id') IS NULL OR json_type(props, '$.company_id') = 'NULL'
+                       THEN NULL ELSE json_extract(props, '$.company_id')::VARCHAR END AS group_id, distinct_id
+           FROM events
+           WHERE event_name = 'Purchase' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31')
+, industries AS (
+  SELECT group_id, CASE WHEN count(DISTINCT ind) = 1 AND count(*) = count(ind) THEN min(ind) END AS industry
+  FROM (SELECT DISTINCT group_id,
+               CASE WHEN json_type(properties, '$.industry') = 'VARCHAR' THEN properties ->> '$.industry'
+                    WHEN json_type(properties, '$.industry') IS NULL OR json_type(properties, '$.industry') = 'NULL'
+                    THEN NULL ELSE json_extract(properties, '$.industry')::VARCHAR END AS ind
+        FROM group_profiles
+        WHERE group_key = 'company_id' AND json_valid(properties) AND json_type(properties) = 'OBJECT')
+  GROUP BY group_id)
+SELECT b.group_id, count(*) AS purchases, count(DISTINCT b.distinct_id) AS buyers, i.industry
+FROM buys b LEFT JOIN industries i ON i.group_id = b.group_id
+WHERE b.group_id IS NOT NULL GROUP BY b.group_id, i.industry
+""")
