@@ -22,7 +22,8 @@ def _cases():
         for attr in sorted(vars(m)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
-                if callable(getattr(m, name, None)):
+                job = getattr(m, name, None)
+                if callable(job) and job.__module__ == m.__name__:
                     out.append(pytest.param(mod, name, id=name))
     return out
 
