@@ -137,7 +137,7 @@ def analysis_events(lines: DataFrame) -> DataFrame:
     Kept lines with a text ``distinct_id`` that is not empty and a numeric
     ``time``; one row per ``$insert_id``. ``props`` holds the remaining keys.
     """
-    out = dedupe(_analysis_rows(lines), ["event_name", "distinct_id", "event_time", "props", "file", "line_no"])
+    out = dedupe(_analysis_rows(lines), ["event_name", "distinct_id", "event_time", "props"])
     return out.select(*EVENT_COLUMNS)
 
 
@@ -169,8 +169,7 @@ def ingest_events(lines: DataFrame) -> DataFrame:
     properties (JSON text), time_missing``. Rows sharing an ``$insert_id``
     keep the earliest ``(event_time, file, line_no)``.
     """
-    out = dedupe(ingest_rows(lines), ["event_name", "distinct_id", "event_time", "time_missing",
-                                      "properties", "file", "line_no"])
+    out = dedupe(ingest_rows(lines), ["event_name", "distinct_id", "event_time", "time_missing", "properties"])
     return out.withColumn("event_date", F.to_date("event_time")).select(*INGEST_COLUMNS)
 
 
