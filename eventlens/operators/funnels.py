@@ -505,3 +505,56 @@ def step_property_stats(events: DataFrame, rng: DateRange, steps, measure: Colum
         out = out.unionByName(p)
     return out.select("step", "event", F.col("users").cast("bigint"), F.col("values").cast("bigint"),
                       "mean", "min", "max", F.coalesce("sum", F.lit(0.0)).alias("sum"))
+
+
+def mixed_order_funnel(events: DataFrame, rng: DateRange, blocks: list[list[str]], window: int = 14,
+                       unit: str = "day") -> DataFrame:
+    """Funnel of blocks done in order, with the steps inside a block in any order.
+
+    The clock starts at a user's first event of the first block in the
+    range; everything must happen by the deadline (inclusive). Inside a
+    block each step takes its earliest event from the block's start on (the
+    first block starts at the clock's event itself, later blocks strictly
+    after the event that completed the previous one). A block is complete
+    when all its steps are found; a user reaches step k when k steps are
+    done counting blocks in order. Each round joins one block's events to a
+    one-row-per-user state, so no events are paired with events.
+    """
+    if not blocks or any(not b or len(set(b)) != len(b) for b in blocks):
+        raise ValueError("blocks must be non-empty lists of distinct event names")
+    check_window(window, unit)
+    names = sorted({n for b in blocks for n in b})
+    n_steps = sum(len(b) for b in blocks)
+    if not 2 <= n_steps <= MAX_STEPS:
+        raise ValueError(f"a funnel needs 2 to {MAX_STEPS} steps")
+    ev = events.where(F.col("event_name").isin(*names) & (F.col("event_time") >= F.lit(rng.start_ts))) \
+        .select("distinct_id", "event_name", "event_time", "insert_id")
+    first = ev.where(F.col("event_name").isin(*blocks[0]) & rng.contains("event_time")) \
+        .groupBy("distinct_id").agg(F.min(F.struct("event_time", "insert_id")).alias("s"))
+    state = first.select("distinct_id", add_interval(F.col("s.event_time"), window, unit).alias("deadline"),
+                         F.col("s.event_time").alias("pt"), F.col("s.insert_id").alias("pi"),
+                         F.lit(True).alias("inclusive"), F.lit(0).cast("bigint").alias("done"))
+    reached = None
+    for b in blocks:
+        cand = ev.where(F.col("event_name").isin(*b)).join(state, "distinct_id")
+        pos, prev = F.struct("event_time", "insert_id"), F.struct("pt", "pi")
+        cand = cand.where(F.when(F.col("inclusive"), pos >= prev).otherwise(pos > prev)
+                          & (F.col("event_time") <= F.col("deadline")))
+        per_step = cand.groupBy("distinct_id", "event_name").agg(F.min(pos).alias("m"))
+        blk = per_step.groupBy("distinct_id").agg(F.count("*").alias("found"), F.max("m").alias("end"))
+        step_state = state.join(blk, "distinct_id", "left").select(
+            "distinct_id", "deadline", "done", F.coalesce("found", F.lit(0)).alias("found"), "end")
+        total = step_state.select("distinct_id", (F.col("done") + F.col("found")).alias("steps"),
+                                  (F.col("found") == len(b)).alias("complete"))
+        part = total.select("distinct_id", "steps")
+        reached = part if reached is None else reached.unionByName(part)
+        state = step_state.where(F.col("found") == len(b)).select(
+            "distinct_id", "deadline", F.col("end.event_time").alias("pt"), F.col("end.insert_id").alias("pi"),
+            F.lit(False).alias("inclusive"), (F.col("done") + F.lit(len(b))).cast("bigint").alias("done"))
+    best = reached.groupBy("distinct_id").agg(F.max("steps").alias("steps"))
+    counts = best.agg(*[F.count_if(F.col("steps") >= k).alias(f"s{k}") for k in range(1, n_steps + 1)])
+    rows = F.explode(F.array(*[F.struct(F.lit(k).cast("bigint").alias("step"), F.col(f"s{k}").alias("users"))
+                               for k in range(1, n_steps + 1)]))
+    t = counts.select(rows.alias("r"), F.col("s1").alias("entered")).select("r.*", "entered")
+    return t.select("step", F.col("users").cast("bigint"), safe_ratio(F.col("users"), F.col("entered"))
+                    .alias("overall_conv_ratio"))

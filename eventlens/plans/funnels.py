@@ -377,3 +377,11 @@ FUNNEL_HOLD_CONSTANT_SQL = with_events("""
            FROM events)""" + _keyed_chain_sql(_S, "h", "held", match_key="h") + """
 SELECT * FROM (""" + " UNION ALL ".join(
     f"SELECT CAST({n} AS BIGINT) AS step, count(DISTINCT distinct_id) AS users FROM k{n}" for n in range(1, 5)) + ")\n")
+
+
+def funnel_mixed_order(spark: SparkSession, root: str,
+                       blocks=(("Search", "View Item"), ("Add To Cart",), ("Checkout Started", "Purchase")),
+                       window: int = 14, from_date=None, to_date=None) -> DataFrame:
+    """Blocks of steps in order, any order inside a block: browse (search and view), cart, then check out and pay."""
+    return fn.mixed_order_funnel(events(spark, root), date_range(from_date, to_date), [list(b) for b in blocks],
+                                 window)

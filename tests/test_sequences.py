@@ -162,3 +162,35 @@ def test_total_counting_flow_matches_loop(spark, seed):
             for s, (_, _, name) in enumerate(after, start=1):
                 want[(s, name)] += 1
     assert got == dict(want)
+
+
+def mixed_model(evs, blocks, window_days=14):
+    n = sum(len(b) for b in blocks)
+    counts = [0] * n
+    for u, rows in by_user(evs).items():
+        start = next(((t, i) for t, i, e in rows if e in blocks[0] and RNG.from_date <= t.date() <= RNG.to_date), None)
+        if start is None:
+            continue
+        deadline = start[0] + dt.timedelta(days=window_days)
+        pos, inclusive, done, steps = start, True, 0, 0
+        for b in blocks:
+            found = {}
+            for t, i, e in rows:
+                after = (t, i) >= pos if inclusive else (t, i) > pos
+                if e in b and e not in found and after and t <= deadline:
+                    found[e] = (t, i)
+            steps = done + len(found)
+            if len(found) < len(b):
+                break
+            pos, inclusive, done = max(found.values()), False, done + len(b)
+        for k in range(steps):
+            counts[k] += 1
+    return counts
+
+
+@pytest.mark.parametrize("seed,blocks", [(12, [["A", "B"], ["C"], ["D", "B"]]), (13, [["C"], ["A", "B", "D"]])])
+def test_mixed_order_funnel_matches_loop(spark, seed, blocks):
+    evs = random_log(seed)
+    rows = fn.mixed_order_funnel(events_of(spark, evs), RNG, blocks, 14).orderBy("step").collect()
+    assert [r.users for r in rows] == mixed_model(evs, blocks)
+    assert all(a.users >= b.users for a, b in zip(rows, rows[1:]))
