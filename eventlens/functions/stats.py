@@ -12,6 +12,12 @@ def exact_percentile(c: str | Column, q: float) -> Column:
     return F.percentile(col, F.lit(q))
 
 
+def exact_percentiles(c: str | Column, qs: list[float]) -> Column:
+    """Several exact percentiles of one value as an array, from a single value-count buffer."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.percentile(col, F.array(*[F.lit(float(q)) for q in qs]))
+
+
 def safe_ratio(num: Column, den: Column, zero: float | None = 0.0) -> Column:
     """num / den as DOUBLE; ``zero`` when the denominator is 0 or NULL."""
     r = F.try_divide(num.cast("double"), den.cast("double"))

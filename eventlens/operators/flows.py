@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange, add_interval, seconds_between
-from eventlens.functions.stats import exact_percentile, safe_ratio
+from eventlens.functions.stats import exact_percentiles, safe_ratio
 from eventlens.operators.sequences import first_k
 
 PRUNED = "PRUNED"
@@ -168,9 +168,10 @@ def timing(j: DataFrame) -> DataFrame:
     f = j.where(F.col("step") >= 1).select(
         "step", "event", seconds_between(F.col("anchor_t"), F.col("t")).alias("s0"),
         seconds_between(F.col("prev_t"), F.col("t")).alias("s1"))
-    return f.groupBy("step", "event").agg(
-        exact_percentile("s0", 0.5).alias("median_from_start"), exact_percentile("s0", 0.9).alias("p90_from_start"),
-        exact_percentile("s1", 0.5).alias("median_from_prev"), exact_percentile("s1", 0.9).alias("p90_from_prev"))
+    g = f.groupBy("step", "event").agg(exact_percentiles("s0", [0.5, 0.9]).alias("a"),
+                                       exact_percentiles("s1", [0.5, 0.9]).alias("b"))
+    return g.select("step", "event", F.col("a")[0].alias("median_from_start"), F.col("a")[1].alias("p90_from_start"),
+                    F.col("b")[0].alias("median_from_prev"), F.col("b")[1].alias("p90_from_prev"))
 
 
 def graph_metrics(j: DataFrame) -> DataFrame:

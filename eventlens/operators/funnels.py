@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange, add_interval, seconds_between
-from eventlens.functions.stats import exact_percentile, safe_ratio
+from eventlens.functions.stats import exact_percentiles, safe_ratio
 
 MAX_STEPS = 100
 WINDOW_UNITS = ("second", "minute", "hour", "day", "week", "month")
@@ -204,9 +204,10 @@ def time_to_convert(events: DataFrame, rng: DateRange, steps, window: int = 14,
     """Converted keys and the distribution of seconds from step 1 to the last step."""
     rounds = match_steps(events, rng, steps, window, unit)
     secs = rounds[-1].select(seconds_between(F.col("t1"), F.col("t")).alias("s"))
-    return secs.agg(F.count("*").cast("bigint").alias("converted"),
-                    exact_percentile("s", 0.5).alias("median"), exact_percentile("s", 0.25).alias("p25"),
-                    exact_percentile("s", 0.75).alias("p75"), F.avg("s").alias("mean"))
+    g = secs.agg(F.count("*").cast("bigint").alias("converted"),
+                 exact_percentiles("s", [0.5, 0.25, 0.75]).alias("q"), F.avg("s").alias("mean"))
+    return g.select("converted", F.col("q")[0].alias("median"), F.col("q")[1].alias("p25"),
+                    F.col("q")[2].alias("p75"), "mean")
 
 
 def daily_rollup(events: DataFrame, rng: DateRange, steps, window: int = 14,

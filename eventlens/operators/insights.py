@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange, day_spine, hour_spine, period_date, period_spine
 from eventlens.functions.props import as_text, json_type, number_prop, prop, text_prop
-from eventlens.functions.stats import exact_percentile, short_number, nice_width, safe_ratio
+from eventlens.functions.stats import exact_percentiles, short_number, nice_width, safe_ratio
 
 
 def in_range(events: DataFrame, rng: DateRange, names: list[str] | None = None) -> DataFrame:
@@ -109,11 +109,11 @@ def property_statistics(events: DataFrame, rng: DateRange, event: str, prop_name
     agg = ev.groupBy("day").agg(
         F.count("x").alias("n"), F.sum("x").alias("sum"), F.avg("x").alias("mean"),
         F.min("x").alias("min"), F.max("x").alias("max"),
-        exact_percentile("x", 0.5).alias("median"), exact_percentile("x", 0.9).alias("p90"))
+        exact_percentiles("x", [0.5, 0.9]).alias("q"))
     out = day_spine(events.sparkSession, rng).join(agg, "day", "left")
     return out.select("day", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                       F.coalesce("sum", F.lit(0.0)).alias("sum"),
-                      "mean", "min", "max", "median", "p90")
+                      "mean", "min", "max", F.col("q")[0].alias("median"), F.col("q")[1].alias("p90"))
 
 
 def approx_property_percentiles(events: DataFrame, rng: DateRange, event: str, prop_name: str,
