@@ -174,10 +174,18 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return el.rejected_lines(read_lines(spark, root))
 
 
-def load_lookup_table(spark: SparkSession, root: str, name: str = "product_catalog") -> DataFrame:
-    """The product catalog as a typed dimension keyed by item id."""
-    catalog, _ = lk.product_catalog(read_table(spark, root, "lookup_lines"), name)
-    return catalog
+def load_lookup_table(spark: SparkSession, root: str, name: str = "product_catalog",
+                      out_dir: str | None = None) -> DataFrame:
+    """Load the product catalog CSV, reject repeated keys, publish it as a new version; the current table.
+
+    Repeated keys are written with their line numbers beside the version
+    (``<version>-rejected``). The published table changes only when the
+    whole load has been written.
+    """
+    out = (out_dir or scratch_path(spark, "lookup-" + name)).rstrip("/")
+    catalog, rejected = lk.product_catalog(read_table(spark, root, "lookup_lines"), name)
+    lk.publish_lookup(catalog, rejected, out)
+    return lk.current_lookup(spark, out)
 
 
 def enrich_events_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -52,3 +52,32 @@ def enrich_items(events: DataFrame, catalog: DataFrame, names: list[str], key_pr
     cat = small_side(catalog.select("item_id", "title", "category", "unit_price"))
     return ev.join(cat, "item_id", "left").select("insert_id", "distinct_id", "event_time", "item_id",
                                                  "title", "category", "unit_price")
+
+
+def publish_lookup(table: DataFrame, rejected: DataFrame, out: str) -> str:
+    """Publish a loaded lookup as a new version under ``out`` and make it current.
+
+    The rows go to a fresh ``version-<id>`` folder, the rejected duplicate
+    keys with their lines to ``<version>-rejected``, and only after both
+    writes succeed is the version appended to ``out/versions``. Readers
+    take the latest listed version, so a failed load never replaces the
+    published table and nothing is deleted.
+    """
+    import os
+    import time
+
+    spark = table.sparkSession
+    version = f"version-{int(time.time() * 1000)}-{os.urandom(3).hex()}"
+    path = out.rstrip("/") + "/" + version
+    table.write.mode("errorifexists").parquet(path)
+    rejected.write.mode("errorifexists").parquet(path + "-rejected")
+    spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at")) \
+        .write.mode("append").parquet(out.rstrip("/") + "/versions")
+    return path
+
+
+def current_lookup(spark, out: str) -> DataFrame:
+    """The latest published version of a lookup table."""
+    latest = spark.read.parquet(out.rstrip("/") + "/versions").orderBy(F.desc("published_at"), F.desc("version")) \
+        .first()["version"]
+    return spark.read.parquet(out.rstrip("/") + "/" + latest)

@@ -59,3 +59,21 @@ def test_cohort_materialization_counts_match_members(spark, small):
     members = profiles.cohort_materialize(spark, small, out_dir=out)
     counts = {r.cohort: r.members for r in spark.read.parquet(os.path.join(out, "counts")).collect()}
     assert counts == {r.cohort: r["count"] for r in members.groupBy("cohort").count().collect()}
+
+
+def test_lookup_load_publishes_versions_and_reports_repeated_keys(spark, small):
+    from eventlens.sources import lookups
+
+    out = _fresh()
+    first = profiles.load_lookup_table(spark, small, out_dir=out)
+    second = profiles.load_lookup_table(spark, small, out_dir=out)
+    assert first.count() == second.count()
+    assert first.select("item_id").distinct().count() == first.count()
+    versions = spark.read.parquet(os.path.join(out, "versions")).count()
+    assert versions == 2
+    rejected = [d for d in os.listdir(out) if d.endswith("-rejected")]
+    assert len(rejected) == 2
+    repeated = {r[0].strip() for r in spark.read.parquet(os.path.join(out, rejected[0])).select("Item ID").collect()}
+    published = {str(r.item_id) for r in first.select("item_id").collect()}
+    assert not (repeated & published)
+    assert lookups.current_lookup(spark, out).count() == second.count()
