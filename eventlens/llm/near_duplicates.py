@@ -236,3 +236,13 @@ def confirm(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     found = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
              .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(percent), "a long, b long"))
     return write_table(found, "links")
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that with the smallest id.
+
+    Of rows that repeat both id and text one stays, also where the id is null.
+    """
+    copies = near_duplicates(docs, id_col, text_col, percent).where("not kept").select(F.col("doc_id").alias("__copy")).distinct()
+    kept = docs.join(write_table(copies, "copies"), F.col(id_col) == F.col("__copy"), "left_anti")
+    return kept.withColumn("__text", F.xxhash64(text_col)).dropDuplicates([id_col, "__text"]).drop("__text")

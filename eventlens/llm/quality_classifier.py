@@ -71,25 +71,42 @@ def train(sample: DataFrame) -> np.ndarray:
     return np.frombuffer(found.weights, np.float32)
 
 
+def text_scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """The score of each text, between 0 and 1."""
+    scores = [np.zeros(0)]
+    for index, first in ngrams(texts):
+        sums = np.append(0, np.cumsum(weights[index], dtype=np.float64))[first]
+        value = np.diff(sums) * SCALE / np.maximum(1, np.diff(first)) + weights[-1]
+        scores.append(1 / (1 + np.exp(-value)))
+    return np.concatenate(scores)
+
+
 def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, score) of each row's whole text, between 0 and 1. Null and empty texts get the intercept's score."""
+    """(doc_id, score) of each row's whole text. Null and empty texts get the intercept's score."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches):
-        w = shared.value.astype(np.float64)
         for batch in batches:
-            scores = []
-            for index, first in ngrams([t or "" for t in batch.column(1).to_pylist()]):
-                sums = np.append(0, np.cumsum(w[index]))[first]
-                value = np.diff(sums) * SCALE / np.maximum(1, np.diff(first)) + w[-1]
-                scores.append(1 / (1 + np.exp(-value)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["doc_id", "score"])
+            scores = text_scores([t or "" for t in batch.column(1).to_pylist()], shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, f"doc_id {kind}, score double")
 
 
+def keep_good(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, label: str = "quality",
+              sample_rows: int = SAMPLE_ROWS, text_col: str = "text") -> DataFrame:
+    """Those rows of ``docs``, as they are, whose score reaches 0.3, learned from ``labels`` on ``labelled_docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(train(labelled_sample(labelled_docs, labels, label, sample_rows)))
+
+    def run(batches):
+        for batch in batches:
+            scores = text_scores([t or "" for t in batch[text_col].to_pylist()], shared.value)
+            yield batch.filter(pa.array(scores >= LEAST_SCORE))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """(doc_id, held_out, score, predicted) for each row of ``docs``.
 

@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventlens.llm import near_duplicates, packing, pair_index_bpe, quality_classifier, quality_rules, repeated_lines
+from eventlens.llm import (fingerprints, near_duplicates, packing, pair_index_bpe, personal_data, quality_classifier,
+                           quality_rules, repeated_lines, secret_scan)
 from eventlens.sources.tables import read_table
 
 
@@ -42,6 +43,25 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     return cut.select("doc_id", "n_removed_lines", F.length("text").alias("n_chars_left"), "text")
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, and how often each kind."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"), ["doc_id"])
+    counts = [F.size(F.filter(F.transform("base", lambda s: s["rank"]), lambda x: x == rank)).cast("long").alias(f"n_{kind}")
+              for rank, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.as_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.as_text(F.col("spans")).alias("spans"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and tokens left in documents, with their places and the forest's vote."""
+    return secret_scan.find_secrets(read_table(spark, root, "documents"), ["doc_id"], path_col="source")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy that ends like the next one, and how alike they are."""
+    return fingerprints.edited_comparison(read_table(spark, root, "documents"))
+
+
 def byte_pair_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of the byte-level ids of every document and of the text decoded from them."""
     encoded = pair_index_bpe.encode(read_table(spark, root, "documents"), tokenizer_text("byte_bpe_50k.json", tokenizer_dir))

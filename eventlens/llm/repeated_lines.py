@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from eventlens.llm.keys import row_key
+
 LEAST_CHARS = 20  # of a run; shorter ones recur by chance
 LEVELS = 5  # a run of that size has fewer than 2^5 lines, as each has a character
 
@@ -47,16 +49,12 @@ def _with_runs(rows: DataFrame, lines: Column) -> DataFrame:
         "step", *(f"{c}{k}" for k in range(LEVELS) for c in ("id", "size")))
 
 
-def _row_key(id_col: str, text_col: str) -> list[Column]:
-    return [F.xxhash64(text_col).alias("text_key"), F.xxhash64(F.col(id_col).cast("string")).alias("id_key")]
-
-
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(text_key, id_key, lines): which lines of each document are later copies, by index from 0."""
     at_line = F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(
         i.alias("at"), F.xxhash64(x).alias("id"), F.length(F.regexp_replace(x, r"^\s+|\s+$", "")).alias("size")))
     rows = docs.where(F.col(text_col).isNotNull()).select(
-        *_row_key(id_col, text_col), F.col(id_col).alias("order"), F.filter(at_line, lambda x: x["size"] > 0).alias("lines"))
+        *row_key(id_col, text_col), F.col(id_col).alias("order"), F.filter(at_line, lambda x: x["size"] > 0).alias("lines"))
     rows = _with_runs(rows, F.col("lines")).withColumnRenamed("runs", "ahead")
     rows = _with_runs(rows, F.reverse("lines")).withColumnRenamed("runs", "back")
 
@@ -87,7 +85,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     alike. ``removed`` names a column for the number of deleted lines.
     """
     found = repeated_lines(docs, id_col, text_col).withColumnsRenamed({"text_key": "__text", "id_key": "__id", "lines": "__lines"})
-    text_key, id_key = _row_key(id_col, text_col)
+    text_key, id_key = row_key(id_col, text_col)
     joined = docs.join(found, (text_key == F.col("__text")) & (id_key == F.col("__id")), "left")
     kept = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("__lines", i))
     out = joined.withColumn(text_col, F.when(F.col("__lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
