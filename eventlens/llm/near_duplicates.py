@@ -195,6 +195,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "bucket", "members", "id", "size", F.col("f.id").alias("first_id"), F.col("f.size").alias("first_size")),
         "buckets")
 
+    texts = write_table(rows.join(members.select("id").distinct(), "id", "left_semi"), "texts")
+
     near_size = F.least("size", "first_size") * 100 >= F.greatest("size", "first_size") * percent
     tested = members.where((F.col("id") != F.col("first_id")) & near_size).select(
         F.col("id").alias("a"), F.col("first_id").alias("b")).distinct()
@@ -202,7 +204,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     likely = (tested.join(sets.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("size").alias("size_a")), "a")
               .join(sets.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"), F.col("size").alias("size_b")), "b")
               .mapInArrow(_likely(cut), "a long, b long"))
-    links = confirm(write_table(likely, "candidates"), rows, percent)
+    links = confirm(write_table(likely, "candidates"), texts, percent)
 
     groups = components(links)
     placed = members.select("bucket", "members", "id", "size").join(
@@ -215,7 +217,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
               .select("id", "component", "bucket", "low", "high"))
     pieces = write_table(pieces, "pieces")
-    texts = write_table(rows.join(pieces.select("id").distinct(), "id", "left_semi"), "texts")
     more = write_table(pieces.join(texts, "id").groupBy("bucket", "low", "high").applyInArrow(
         _block_links(percent), "a long, b long"), "links")
     if not more.isEmpty():
@@ -229,10 +230,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def confirm(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) of ids whose whole texts share enough shingles."""
-    needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-    texts = write_table(rows.join(needed, "id", "left_semi"), "texts")
+def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) of ids whose whole texts, in rows of (id, text), share enough shingles."""
     found = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
              .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(percent), "a long, b long"))
     return write_table(found, "links")

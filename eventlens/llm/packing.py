@@ -11,6 +11,7 @@ over queues and the credit carries across windows and partitions.
 
 from __future__ import annotations
 
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -43,7 +44,7 @@ def _word_cache(tokenizer_json: str) -> tokens.TokenCache:
 
 
 def tokenized(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """(row, doc_id, source, n_tokens, ids) with ids as 16-bit integers; the closing id is included."""
+    """(row, doc_id, source, n_tokens, ids) with ids as deflated 16-bit integers; the closing id is included."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches):
@@ -54,7 +55,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str,
                 ids = [np.append(i, END_ID) for i in cache.ids(texts[lo:hi])]
                 yield pa.RecordBatch.from_arrays([
                     *batch.slice(lo, hi - lo).columns[:3], pa.array([len(i) for i in ids], pa.int64()),
-                    pa.array([i.astype("<u2").tobytes() for i in ids], pa.binary())],
+                    pa.array([zlib.compress(i.astype("<u2").tobytes(), 1) for i in ids], pa.binary())],
                     ["row", "doc_id", "source", "n_tokens", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -156,7 +157,7 @@ def _cut(batches):
             pieces = batch.column(3)
             counts, flat = pieces.value_lengths().to_numpy(), pieces.flatten()
             of = np.repeat(np.arange(batch.num_rows), counts)
-            ids = [np.frombuffer(b, "<u2").astype("<u4") for b in batch.column(2).to_pylist()]
+            ids = [np.frombuffer(zlib.decompress(b), "<u2").astype("<u4") for b in batch.column(2).to_pylist()]
             start, length, sequence, offset = flat.flatten()
             own = [ids[i][a : a + n].tobytes() for i, a, n in zip(of.tolist(), start.to_pylist(), length.to_pylist())]
             yield pa.RecordBatch.from_arrays(
