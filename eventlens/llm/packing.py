@@ -37,7 +37,8 @@ def _word_cache(tokenizer_json: str) -> tokens.TokenCache:
     tokenizer.no_padding()
 
     def encode(words: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        parts = (words[k : k + 10_000] for k in range(0, len(words), 10_000))  # an encoding takes a kilobyte
+        return [np.array(e.ids, np.uint32) for p in parts for e in tokenizer.encode_batch_fast(p, add_special_tokens=False)]
 
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
     return tokens.TokenCache(tokens.plain_words, encode, special, tokens.lower_case)

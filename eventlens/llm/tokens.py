@@ -17,7 +17,7 @@ from eventlens.llm import text_arrays as ta
 
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-KNOWN_WORDS = 2_000_000  # the words a worker remembers before it starts anew
+KNOWN_WORDS = 400_000  # the words a worker remembers before it starts anew
 
 
 @lru_cache(maxsize=1)
