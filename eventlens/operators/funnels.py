@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.joins import left_with_nulls
 from eventlens.functions.calendar import DateRange, add_interval, seconds_between
 from eventlens.functions.stats import exact_percentiles, safe_ratio
 
@@ -163,7 +164,7 @@ def zero_fill_steps(t: DataFrame, steps, by: list[str], value: str) -> DataFrame
                                   "step bigint, event string")
     if by:
         spine = t.select(*by).distinct().crossJoin(spine)
-    return spine.join(t.drop("event"), by + ["step"], "left").fillna({value: 0})
+    return left_with_nulls(spine, t.drop("event"), by + ["step"]).fillna({value: 0})
 
 
 def ordered_funnel(events: DataFrame, rng: DateRange, steps, window: int = 14,

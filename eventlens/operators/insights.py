@@ -239,8 +239,10 @@ def numeric_buckets(events: DataFrame, rng: DateRange, event: str, prop_name: st
     ev = with_day(in_range(events, rng, [event])).select("day", number_prop(prop_name).alias("x")) \
         .where(F.col("x").isNotNull())
     w = ev.agg((F.max("x") - F.min("x")).alias("span")).select(nice_width(F.col("span")).alias("w"))
+    # Divided as decimals: 0.3 / 0.1 is just below 3 as doubles.
+    exact = F.try_divide(F.expr("try_cast(x as decimal(30,12))"), F.expr("try_cast(w as decimal(30,12))"))
     b = ev.crossJoin(F.broadcast(w)).select(
-        "day", "w", F.floor(F.col("x") / F.col("w")).alias("k"))
+        "day", "w", F.coalesce(F.floor(exact), F.floor(F.col("x") / F.col("w"))).alias("k"))
     c = b.groupBy("day", "w", "k").agg(F.count("*").alias("events"))
     lower = F.round(F.col("k") * F.col("w"), 10)
     upper = F.round((F.col("k") + 1) * F.col("w"), 10)
@@ -255,7 +257,7 @@ def list_item_breakdown(events: DataFrame, rng: DateRange, event: str, list_prop
         "insert_id", "distinct_id",
         F.try_variant_get(prop(list_prop), "$", "array<variant>").alias("items"))
     items = ev.select("insert_id", "distinct_id", F.explode("items").alias("item")) \
-        .select("insert_id", "distinct_id",
+        .where(F.schema_of_variant("item").startswith("OBJECT")).select("insert_id", "distinct_id",
                 as_text(F.try_variant_get("item", f'$["{sub_key}"]', "variant")).alias("value"))
     return items.groupBy("value").agg(F.count("*").alias("items"),
                                       F.count_distinct("insert_id").alias("events"),
@@ -502,10 +504,14 @@ def unique_values_series(events: DataFrame, rng: DateRange, event: str | None, p
 
 
 def period_counts(events: DataFrame, rng: DateRange, unit: str, event: str | None = None) -> DataFrame:
-    """Events and users per time bucket (minute, hour, day, week, month, quarter or year) of the range."""
+    """Events and users per time bucket (minute, hour, day, week, month, quarter or year) of the range, empty ones too."""
     ev = in_range(events, rng, [event] if event else None)
-    return ev.groupBy(F.date_trunc(unit, "event_time").alias("period")).agg(
+    counts = ev.groupBy(F.date_trunc(unit, "event_time").alias("period")).agg(
         F.count("*").cast("bigint").alias("events"), F.countDistinct("distinct_id").cast("bigint").alias("users"))
+    first, last = F.date_trunc(unit, F.lit(rng.start_ts)), F.lit(rng.end_ts) - F.expr("INTERVAL 1 SECOND")
+    step = F.expr("INTERVAL 3 MONTH" if unit == "quarter" else f"INTERVAL 1 {unit}")
+    periods = events.sparkSession.range(1).select(F.explode(F.sequence(first, last, step)).alias("period"))
+    return periods.join(counts, "period", "left").fillna({"events": 0, "users": 0})
 
 
 def multi_key_breakdown(events: DataFrame, rng: DateRange, event: str, keys: dict) -> DataFrame:

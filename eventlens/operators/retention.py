@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange, day_spine
+from eventlens.functions.joins import left_with_nulls
 from eventlens.functions.stats import safe_ratio
 
 UNIT_SECONDS = {"day": 86400, "week": 7 * 86400}
-MAX_BUCKETS = 730
 
 
 def births(events: DataFrame, rng: DateRange, born: str, segment: Column | None = None) -> DataFrame:
@@ -63,8 +63,7 @@ def _bucket_grid(cohorts: DataFrame, unit: str, now: dt.datetime, start_col: str
     else:
         secs = (F.unix_micros(F.lit(now)) - F.unix_micros(F.col(start_col))) / F.lit(1e6)
         last = F.floor(secs / F.lit(UNIT_SECONDS[unit]))
-    last = F.least(last.cast("bigint"), F.lit(MAX_BUCKETS))
-    return cohorts.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("bucket"))
+    return cohorts.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last.cast("bigint"))).alias("bucket"))
 
 
 def birth_retention(events: DataFrame, rng: DateRange, born: str, ret: str | None, now: dt.datetime,
@@ -107,7 +106,7 @@ def calendar_retention(events: DataFrame, rng: DateRange, born: str, ret: str |
 def custom_bucket_retention(events: DataFrame, rng: DateRange, born: str, ret: str | None,
                             edges: list[float], unit: str = "day") -> DataFrame:
     """Uneven buckets ``[0, e1), [e1, e2), ...``; rate over all born users."""
-    if not edges or sorted(edges) != list(edges) or len(edges) > MAX_BUCKETS or edges[0] <= 0:
+    if not edges or sorted(edges) != list(edges) or edges[0] <= 0:
         raise ValueError("bucket edges must be ascending positive numbers")
     b = births(events, rng, born)
     ev = events if ret is None else events.where(F.col("event_name") == ret)
@@ -132,15 +131,14 @@ def unbounded_retention(events: DataFrame, rng: DateRange, born: str, ret: str |
     """carry_back: a user counts in every bucket up to their last return bucket;
     carry_forward: in every bucket from their first return bucket on."""
     b = births(events, rng, born)
-    r = returns(events, b, ret, unit).where(F.col("bucket") < n_buckets)
-    per = r.groupBy("distinct_id").agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")) \
+    per = returns(events, b, ret, unit).groupBy("distinct_id").agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")) \
         .join(b, "distinct_id")
     if unit == "month":
         open_last = F.timestamp_diff("MONTH", F.col("bt"), F.lit(now))
     else:
         open_last = F.floor((F.unix_micros(F.lit(now)) - F.unix_micros("bt")) / F.lit(1e6 * UNIT_SECONDS[unit]))
     cap = F.least(F.lit(n_buckets - 1).cast("bigint"), open_last.cast("bigint"))
-    back = per.select(F.lit("carry_back").alias("mode"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("hi"))).alias("bucket"))
+    back = per.select(F.lit("carry_back").alias("mode"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.least("hi", F.lit(n_buckets - 1).cast("bigint")))).alias("bucket"))
     fwd = per.where(F.col("lo") <= cap).select(F.lit("carry_forward").alias("mode"),
                                                F.explode(F.sequence(F.col("lo"), cap)).alias("bucket"))
     users = back.unionByName(fwd).groupBy("mode", "bucket").agg(F.count("*").alias("users"))
@@ -178,7 +176,7 @@ def average_retention(events: DataFrame, rng: DateRange, born: str, ret: str | N
     users = both(r).groupBy("segment", "cohort", "bucket").agg(F.count("*").alias("users"))
     sizes = both(b).groupBy("segment", "cohort").agg(F.count("*").alias("size"))
     grid = _bucket_grid(sizes.withColumn("_s", F.col("cohort").cast("timestamp")), unit, now, "_s")
-    cell = grid.join(users, ["segment", "cohort", "bucket"], "left").fillna({"users": 0})
+    cell = left_with_nulls(grid, users, ["segment", "cohort", "bucket"]).fillna({"users": 0})
     out = cell.groupBy("segment", "bucket").agg(F.sum("users").alias("users"), F.sum("size").alias("size"))
     return out.select("segment", F.col("bucket").cast("bigint"), F.col("users").cast("bigint"),
                       F.col("size").cast("bigint"), safe_ratio(F.col("users"), F.col("size")).alias("rate"))
@@ -249,7 +247,7 @@ def retention_table(born_events: DataFrame, return_events: DataFrame, rng: DateR
         F.countDistinct("distinct_id").alias("users"), F.count("*").alias("events"), F.avg("m").alias("mean"))
     sizes = b.groupBy("segment", "cohort").agg(F.count("*").alias("cohort_size"))
     grid = _bucket_grid(sizes.withColumn("_s", F.col("cohort").cast("timestamp")), unit, now, "_s")
-    out = grid.join(per, ["segment", "cohort", "bucket"], "left").fillna({"users": 0, "events": 0})
+    out = left_with_nulls(grid, per, ["segment", "cohort", "bucket"]).fillna({"users": 0, "events": 0})
     return out.select("segment", "cohort", "bucket", F.col("cohort_size").cast("bigint"),
                       F.col("users").cast("bigint"), F.col("events").cast("bigint"), "mean",
                       safe_ratio(F.col("users"), F.col("cohort_size")).alias("rate"))

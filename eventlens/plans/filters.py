@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import derive as dv
 from eventlens.functions import filters as fl
-from eventlens.functions.calendar import as_datetime
+from eventlens.functions.calendar import as_datetime, day_spine
 from eventlens.functions.props import text_prop
 from eventlens.plans.common import NOW, date_range, events
 from eventlens.sources import profiles as ps
@@ -135,7 +135,8 @@ def time_range(spark: SparkSession, root: str, last: int | None = 30, from_date=
     rng = fl.last_days(last, as_datetime(now) if now else NOW) if last and not from_date \
         else date_range(from_date, to_date)
     ev = events(spark, root).where(rng.contains("event_time"))
-    return ev.groupBy(F.to_date("event_time").alias("day")).agg(F.count("*").cast("bigint").alias("events"))
+    counts = ev.groupBy(F.to_date("event_time").alias("day")).agg(F.count("*").cast("bigint").alias("events"))
+    return day_spine(spark, rng).join(counts, "day", "left").fillna({"events": 0})
 
 
 def derive_conditional(spark: SparkSession, root: str) -> DataFrame:

@@ -102,7 +102,7 @@ def ingest_group_profiles(spark: SparkSession, root: str) -> DataFrame:
 def group_analytics(spark: SparkSession, root: str, event: str = "Purchase", from_date=None,
                     to_date=None) -> DataFrame:
     """Purchases and buyers per company, with the company's industry."""
-    groups = ps.group_profiles(read_lines(spark, root, "group_profiles")) \
+    groups = ps.group_profiles(read_lines(spark, root, "group_profiles"), every_record=True) \
         .where(F.col("group_key") == "company_id")
     return ins.group_actor_counts(events(spark, root), date_range(from_date, to_date), event, groups)
 

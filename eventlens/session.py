@@ -40,13 +40,16 @@ def build_session(master: str | None = None, app: str = "eventlens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    When it is unset (a local run or a test), a fresh folder under the
-    system temp area is taken and recorded on the context.
+    When it is unset in a local session, a fresh folder under the system
+    temp area is taken and recorded on the context. On a cluster that folder
+    would differ between machines, so there it must be set.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         d = tempfile.mkdtemp(prefix="eventlens-ckpt-")
         spark.sparkContext.setCheckpointDir(d)
         d = spark.sparkContext.getCheckpointDir() or d

@@ -42,22 +42,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Returns ``file, line_no, line, event_name, bag, reason``: ``bag`` is the
     properties object as ``MAP<STRING, VARIANT>`` and ``reason`` is NULL for
     kept lines, else ``not_json``, ``duplicate_key`` or ``bad_shape``.
-    Strict parsing rejects repeated keys at any depth; a lenient reader that
+    The line is parsed as the only element of an array, so text after the
+    object is an error. Strict parsing rejects repeated keys at any depth; a lenient reader that
     still finds a document tells those apart from text that is not JSON.
     """
-    parsed = lines.select("file", "line_no", "line", F.try_parse_json("line").alias("v"))
+    parsed = lines.select("file", "line_no", "line", F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).alias("v"))
     shaped = parsed.select(
         "file", "line_no", "line", "v",
-        (F.schema_of_variant(F.try_variant_get("v", "$.event", "variant")) == "STRING").alias("ok_event"),
-        F.try_variant_get("v", "$.properties", "map<string,variant>").alias("bag"))
-    ok = F.coalesce(F.col("ok_event"), F.lit(False)) & F.col("bag").isNotNull()
-    reason = (F.when(F.col("v").isNull(),
-                     F.when(F.get_json_object("line", "$").isNotNull(), F.lit(DUPLICATE_KEY))
+        (F.schema_of_variant(F.try_variant_get("v", "$[0].event", "variant")) == "STRING").alias("ok_event"),
+        F.try_variant_get("v", "$[0].properties", "map<string,variant>").alias("bag"),
+        (F.try_variant_get("v", "$[0]", "variant").isNotNull() & F.try_variant_get("v", "$[1]", "variant").isNull()).alias("single"))
+    ok = F.coalesce(F.col("ok_event"), F.lit(False)) & F.col("bag").isNotNull() & F.col("single")
+    written = F.get_json_object("line", "$").isNotNull() & ~F.col("line").rlike(r"[\x00-\x08\x0a-\x1f\t]|^\s*\{\s*'|\}\s*\{|[^}\s]\s*$")
+    reason = (F.when(F.col("v").isNull() | ~F.coalesce("single", F.lit(False)),
+                     F.when(written, F.lit(DUPLICATE_KEY))
                      .otherwise(F.lit(NOT_JSON)))
               .when(~ok, F.lit(BAD_SHAPE)))
     return shaped.select(
         "file", "line_no", "line",
-        F.when(ok, F.try_variant_get("v", "$.event", "string")).alias("event_name"),
+        F.when(ok, F.try_variant_get("v", "$[0].event", "string")).alias("event_name"),
         F.when(ok, F.col("bag")).alias("bag"),
         reason.alias("reason"))
 

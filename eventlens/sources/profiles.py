@@ -59,12 +59,12 @@ def flatten(profiles: DataFrame, properties: list[str]) -> DataFrame:
                            *[as_text(F.try_element_at("props", F.lit(p))).alias(n) for n, p in cols])
 
 
-def group_profiles(groups: DataFrame) -> DataFrame:
-    """One row per (group_key, group_id) with typed company properties."""
+def group_profiles(groups: DataFrame, every_record: bool = False) -> DataFrame:
+    """One row per (group_key, group_id) with typed company properties, or one for every record."""
     g = groups.select("group_key", "group_id", "properties",
                       F.try_variant_get(F.try_parse_json("properties"), "$", "map<string,variant>").alias("m"))
     g = materialize_row(g).where(F.col("m").isNotNull())
-    best = g.groupBy("group_key", "group_id").agg(F.max_by("m", "properties").alias("m"))
+    best = g if every_record else g.groupBy("group_key", "group_id").agg(F.max_by("m", "properties").alias("m"))
     m = lambda k: F.try_element_at("m", F.lit(k))
     return best.select("group_key", "group_id", as_text(m("$name")).alias("name"),
                        as_text(m("industry")).alias("industry"), as_number(m("seats")).alias("seats"),
