@@ -32,11 +32,11 @@ def _anchor(first: Column, i: Column) -> Column:
     for k in range(1, INNER):
         at_start, at_end = at_start & (run[0] <= run[k]), at_end & (run[-1] <= run[-1 - k])
     closed = (i <= F.size("__words") - WINDOW_WORDS) & (at_start | at_end)
-    return F.when(closed, F.shiftrightunsigned(F.xxhash64(run[0], run[INNER // 2], run[-1]), 32))
+    return F.when(closed, F.shiftright(F.xxhash64(run[0], run[INNER // 2], run[-1]), 32).cast("int"))
 
 
 def _whole() -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.array_join("__words", " ")), 32)
+    return F.shiftright(F.xxhash64(F.array_join("__words", " ")), 32).cast("int")
 
 
 def with_anchors(rows: DataFrame, text: Column, name: str = "anchors") -> DataFrame:
@@ -61,7 +61,7 @@ def with_fingerprint(rows: DataFrame, text: Column, name: str) -> DataFrame:
 
 def as_text(fingerprint: Column) -> Column:
     """The hashes of a fingerprint as eight hexadecimal digits each."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 8, "0")), "")
+    return F.array_join(F.transform(fingerprint, lambda h: F.right(F.lpad(F.hex(h), 8, "0"), F.lit(8))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -98,22 +98,25 @@ def edited_comparison(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id follow one another by a hash of their text.
     """
     keys = ["text_key", "id_key"]
-    rows = docs.select(F.col(id_col).alias("doc_id"), *row_key(id_col, text_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    prints = with_fingerprint(rows.withColumn("n_chars", F.length("text")), F.col("text"), "print").drop("text")
+    rows = docs.select(*row_key(id_col, text_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    prints = docs.select(F.col(id_col).alias("doc_id"), *row_key(id_col, text_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    prints = with_fingerprint(prints.withColumn("n_chars", F.length("text")), F.col("text"), "print").drop("text")
     prints = write_table(prints, "prints").dropDuplicates(keys)
-    ordered = next_rows(prints, ["doc_id", "text_key"], [*keys, "print"])
-    ordered = write_table(ordered.select(*keys, "n_chars", "print", "next"), "order")
+    ordered = next_rows(prints, ["doc_id", "text_key"], [*keys, "print"]).select(
+        "doc_id", *keys, "n_chars", "print", likeness(F.col("print"), F.col("next.print")).alias("near_next"),
+        F.col("next.text_key").alias("next_text"), F.col("next.id_key").alias("next_id"))
+    ordered = write_table(ordered, "order")
 
-    follows = ordered.select(F.col("next.text_key").alias("text_key"), F.col("next.id_key").alias("id_key"), F.struct(*keys).alias("of"),
+    # Both joins below read the texts from one shuffle, as they take the same columns.
+    follows = ordered.select(F.col("next_text").alias("text_key"), F.col("next_id").alias("id_key"), F.struct(*keys).alias("of"),
                              F.floor(F.col("n_chars") / 3).cast("int").alias("size"))
     ends = rows.join(follows, keys).select("of.*", F.substring(F.col("text"), F.lit(1), F.col("size")).alias("end"))
     ends = ends.groupBy(*keys).agg(F.first("end").alias("end"))
     kept = F.substring(F.col("text"), F.lit(1), F.col("n_chars") - F.floor(F.col("n_chars") / 3).cast("int"))
     edited = rows.join(ordered, keys).join(ends, keys).select(
-        "doc_id", "n_chars", "print", F.col("next.print").alias("next_print"), F.concat(kept, "end").alias("edited"))
+        "doc_id", "n_chars", "print", "near_next", F.concat(kept, "end").alias("edited"))
     edited = with_fingerprint(edited, F.col("edited"), "edited_print")
     return edited.select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), "near_next")
