@@ -68,7 +68,7 @@ def train(sample: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([w.tobytes()], pa.binary())], ["weights"])
 
     found = sample.select("text", "label").repartition(1).mapInArrow(run, "weights binary").first()
-    return np.frombuffer(found.weights, np.float32)
+    return np.frombuffer(found.weights, np.float32) if found else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def text_scores(texts: list[str], weights: np.ndarray) -> np.ndarray:

@@ -78,7 +78,8 @@ def _warc_records(stream: _Stream):
                 fields[name.strip().lower()] = value.strip()
             size = int(fields.get("content-length", 0))
             block = stream.take(size)
-            head, payload = _split_http(block if fields.get("warc-type") != "revisit" else block + b"\r\n\r\n")
+            bare = fields.get("warc-type") == "revisit" and b"\r\n\r\n" not in block
+            head, payload = _split_http(block + b"\r\n\r\n" if bare else block)
             get = fields.get
             yield (get("warc-record-id"), get("warc-type"), get("warc-target-uri"), get("warc-date"),
                    get("warc-payload-digest"), get("warc-refers-to"), head, payload, len(block) == size)
