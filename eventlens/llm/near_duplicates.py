@@ -27,6 +27,7 @@ STEP = 1.001  # ratio of neighbouring steps on the scale
 RATE = 20.0  # rate of the exponential values
 TOP = 65535
 BLOCK = 128  # members of a bucket that are compared in one piece
+MARKS = 1 << 25  # bits that tell which rows a join can need, at most 2**19 rows of 64
 
 _FACTORS = ta.mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -162,6 +163,22 @@ def _block_links(percent: int):
     return run
 
 
+def _possible(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose key is not in ``wanted``; none that is in it is lost.
+
+    Each wanted key sets one of ``MARKS`` bits. The bits have a fixed largest
+    size, so every task gets all of them, and rows that the following join
+    would drop are not shuffled for it. With more keys than bits the join just
+    has more left to drop.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = wanted.select(word.alias("__word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+    marks = marks.groupBy("__word").agg(F.bit_or("bit").alias("__bits"))
+    found = rows.join(F.broadcast(marks), word == F.col("__word"))
+    return found.where(F.getbit("__bits", bit) == 1).drop("__word", "__bits")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """The group of near duplicates of each document.
 
@@ -191,11 +208,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = [F.xxhash64(F.substring("sketch", 1 + 2 * ROWS * k, 2 * ROWS), F.lit(k)) for k in range(BANDS)]
     banded = sets.select("id", "size", F.explode(F.array(*buckets)).alias("bucket"))
     first = banded.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("f"), F.count("*").alias("members"))
-    members = write_table(banded.join(first.where("members > 1"), "bucket").select(
+    shared = write_table(first.where("members > 1"), "shared")
+    members = write_table(_possible(banded, shared, "bucket").join(shared, "bucket").select(
         "bucket", "members", "id", "size", F.col("f.id").alias("first_id"), F.col("f.size").alias("first_size")),
         "buckets")
 
-    texts = write_table(rows.join(members.select("id").distinct(), "id", "left_semi"), "texts")
+    wanted = members.select("id").distinct()
+    texts = write_table(_possible(rows, wanted, "id").join(wanted, "id", "left_semi"), "texts")
 
     near_size = F.least("size", "first_size") * 100 >= F.greatest("size", "first_size") * percent
     tested = members.where((F.col("id") != F.col("first_id")) & near_size).select(
@@ -209,7 +228,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = components(links)
     placed = members.select("bucket", "members", "id", "size").join(
         groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    mixed = placed.groupBy("bucket").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.min("id").alias("low"),
+        F.max("id").alias("high"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")).where("x < y")
+    mixed = mixed.groupBy("n", "low", "high", "ids").agg(F.min("bucket").alias("bucket"))  # equal buckets count once
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     part = F.pmod(F.xxhash64("id"), blocks).cast("int")
     pieces = (placed.join(mixed.select("bucket"), "bucket").withColumn("part", part)
