@@ -214,7 +214,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "buckets")
 
     wanted = members.select("id").distinct()
-    texts = write_table(_possible(rows, wanted, "id").join(wanted, "id", "left_semi"), "texts")
+    # Not a semi join: Spark would move that below the join with the marks, and shuffle every text.
+    texts = write_table(_possible(rows, wanted, "id").join(wanted, "id"), "texts")
 
     near_size = F.least("size", "first_size") * 100 >= F.greatest("size", "first_size") * percent
     tested = members.where((F.col("id") != F.col("first_id")) & near_size).select(
