@@ -159,9 +159,10 @@ def drop_off(j: DataFrame) -> DataFrame:
 
 def top_transitions(j: DataFrame, n: int = 10) -> DataFrame:
     e = edges(j)
-    w = Window.orderBy(F.desc("users"), "source_step", "source_event", "target_event")
-    return e.select(F.row_number().over(w).cast("bigint").alias("rank"), "source_step", "source_event",
-                    "target_event", "users").where(F.col("rank") <= n)
+    order = [F.desc("users"), "source_step", "source_event", "target_event"]
+    # A distributed top-k first; only the kept transitions are numbered.
+    return e.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
+                                             "source_step", "source_event", "target_event", "users")
 
 
 def timing(j: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from eventlens.operators import governance as gv
 from eventlens.operators import monitoring as mon
 from eventlens.plans.common import SPAN, date_range, events, with_events
 from eventlens.sources.profiles import current_profiles
-from eventlens.session import scratch_path
+from eventlens.session import scratch_path, write_table
 from eventlens.sources.sinks import write_report
 from eventlens.sources.tables import read_lines, read_table
 
@@ -77,10 +77,13 @@ def infer_subproperties(spark: SparkSession, root: str, prop: str = "cart") -> D
     return dc.infer_subproperties(events(spark, root), prop)
 
 
-def apply_drop_filters(spark: SparkSession, root: str) -> DataFrame:
-    """Events left after the active drop filters."""
-    kept = gv.apply_drop_filters(events(spark, root), read_table(spark, root, "property_rules"))
-    return kept.select("insert_id", "event_name", "event_time", "distinct_id")
+def apply_drop_filters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Events left after the active drop filters; ``out_dir/dropped`` counts the events each filter matched."""
+    out = (out_dir or scratch_path(spark, "drop-filters")).rstrip("/")
+    rules = read_table(spark, root, "property_rules")
+    matched = write_table(gv.matching_drop_filters(events(spark, root), rules).drop("props"), "matched-events")
+    gv.drop_filter_counts(matched, rules).write.parquet(out + "/dropped")
+    return matched.where(F.size("dropped_by") == 0).select("insert_id", "event_name", "event_time", "distinct_id")
 
 
 def apply_event_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -104,9 +107,11 @@ def audit_properties(spark: SparkSession, root: str) -> DataFrame:
     return gv.audit_properties(events(spark, root), read_table(spark, root, "schema_docs"))
 
 
-def enforce_schema(spark: SparkSession, root: str, action: str = "drop") -> DataFrame:
-    """Events kept under the plan, with their violations."""
-    kept, _ = gv.enforce_schema(events(spark, root), read_table(spark, root, "schema_docs"), action)
+def enforce_schema(spark: SparkSession, root: str, action: str = "drop", out_dir: str | None = None) -> DataFrame:
+    """Events kept under the plan, with their violations; dropped ones go to ``out_dir/quarantine`` with theirs."""
+    out = (out_dir or scratch_path(spark, "schema")).rstrip("/")
+    kept, quarantined = gv.enforce_schema(events(spark, root), read_table(spark, root, "schema_docs"), action)
+    quarantined.write.parquet(out + "/quarantine")
     return kept
 
 

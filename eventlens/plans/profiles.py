@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import as_datetime
@@ -26,9 +26,18 @@ def _profiles(spark, root):
     return ps.current_profiles(read_lines(spark, root, "profile_records"))
 
 
-def ingest_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """One current profile per user from the exported records."""
-    return ps.profiles_table(_profiles(spark, root))
+def ingest_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one current profile per user from the exported records.
+
+    Writes ``out_dir/profiles`` and how many records were unusable to
+    ``out_dir/report``, and returns the published table.
+    """
+    out = (out_dir or scratch_path(spark, "profiles")).rstrip("/")
+    dropped = Observation("records")
+    current = ps.current_profiles(read_lines(spark, root, "profile_records"), dropped)
+    ps.profiles_table(current).write.parquet(out + "/profiles")
+    sk.write_report(spark, out + "/report", [{"dropped_records": int(dropped.get["dropped"])}])
+    return spark.read.parquet(out + "/profiles")
 
 
 def flatten_profiles(spark: SparkSession, root: str,
@@ -153,16 +162,24 @@ def ingest_event_export(spark: SparkSession, root: str, out_dir: str | None = No
     Writes ``out_dir/events`` partitioned by ``event_date``, the rejected
     lines with file and line_no to ``out_dir/quarantine`` and the row count
     and event_time range to ``out_dir/report``, then returns the published
-    table. A table already published there is never overwritten; a run that
-    stopped midway left no success marker and is redone from the same input,
-    which gives the same rows, so resuming never duplicates them.
+    table. A table already published there is never overwritten. A run that
+    stopped midway goes on with the first part it had not finished, from the
+    same input, which gives the same rows, so resuming never duplicates them;
+    ``out_dir/started`` tells such a run from a table of other origin.
     """
     out = (out_dir or scratch_path(spark, "ingest")).rstrip("/")
     lines = read_lines(spark, root)
-    stats = sk.write_event_table(el.ingest_events(lines), out + "/events")
-    if not sk.path_exists(spark, out + "/quarantine/_SUCCESS"):
+    done = lambda part: sk.path_exists(spark, f"{out}/{part}/_SUCCESS")
+    if done("events") and done("started") and not done("report"):
+        stats = spark.read.parquet(out + "/events").agg(F.count("*").alias("rows"), F.min("event_time").alias("min_time"),
+                                                        F.max("event_time").alias("max_time")).first()
+    else:
+        if not done("started") and not done("events"):
+            sk.write_report(spark, out + "/started", [{"source": root}])
+        stats = sk.write_event_table(el.ingest_events(lines), out + "/events")
+    if not done("quarantine"):
         sk.write_quarantine(el.rejected_lines(lines), out + "/quarantine")
-    if not sk.path_exists(spark, out + "/report/_SUCCESS"):
+    if not done("report"):
         sk.write_report(spark, out + "/report", [{"rows": int(stats["rows"]),
                                                    "min_time": str(stats["min_time"]),
                                                    "max_time": str(stats["max_time"])}])

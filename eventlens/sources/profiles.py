@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.props import as_number, as_string, as_text, json_type
@@ -27,14 +27,18 @@ def parse_records(records: DataFrame) -> DataFrame:
     return p.withColumn("ok", ok)
 
 
-def current_profiles(records: DataFrame) -> DataFrame:
+def current_profiles(records: DataFrame, dropped: Observation | None = None) -> DataFrame:
     """One profile per id from the record in the greatest batch.
 
     Columns ``distinct_id, last_seen, props`` where ``props`` is the full
     ``$properties`` bag. Among records of one batch the greatest record text
-    wins, which makes reruns repeatable.
+    wins, which makes reruns repeatable. ``dropped`` observes how many records
+    were unusable, as ``dropped``.
     """
-    p = parse_records(records).where("ok")
+    p = parse_records(records)
+    if dropped is not None:
+        p = p.observe(dropped, F.count_if(~F.col("ok")).alias("dropped"))
+    p = p.where("ok")
     best = p.groupBy("distinct_id").agg(F.max_by(F.struct("record", "props"), F.struct("batch", "record")).alias("r"))
     props = F.col("r.props")
     return best.select("distinct_id",
@@ -42,10 +46,6 @@ def current_profiles(records: DataFrame) -> DataFrame:
                        props.alias("props"))
 
 
-def dropped_records(records: DataFrame) -> DataFrame:
-    return parse_records(records).where(~F.col("ok")).select("batch", "record")
-
-
 def profiles_table(profiles: DataFrame) -> DataFrame:
     """Publishable profiles: ``distinct_id, last_seen, properties`` (JSON without ``$last_seen``)."""
     bag = F.map_filter("props", lambda k, v: k != "$last_seen")

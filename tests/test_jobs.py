@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import discovery, profiles
+from eventlens.plans.common import events
 from eventlens.sources import sinks
 
 
@@ -77,3 +79,38 @@ def test_lookup_load_publishes_versions_and_reports_repeated_keys(spark, small):
     published = {str(r.item_id) for r in first.select("item_id").collect()}
     assert not (repeated & published)
     assert lookups.current_lookup(spark, out).count() == second.count()
+
+
+def test_ingestion_resumes_after_the_events_were_written(spark, small):
+    out = _fresh()
+    whole = profiles.ingest_event_export(spark, small, out_dir=out)
+    stopped = _fresh()
+    shutil.copytree(os.path.join(out, "events"), os.path.join(stopped, "events"))
+    with pytest.raises(FileExistsError):  # a table of other origin
+        profiles.ingest_event_export(spark, small, out_dir=stopped)
+    shutil.copytree(os.path.join(out, "started"), os.path.join(stopped, "started"))
+    assert profiles.ingest_event_export(spark, small, out_dir=stopped).count() == whole.count()
+    assert sinks.read_report(spark, stopped + "/report") == sinks.read_report(spark, out + "/report")
+    assert spark.read.parquet(stopped + "/quarantine").count() == spark.read.parquet(out + "/quarantine").count()
+
+
+def test_what_rules_and_plans_drop_is_counted_and_kept_aside(spark, small):
+    every = events(spark, small).count()
+    out = _fresh()
+    left = discovery.apply_drop_filters(spark, small, out_dir=out).count()
+    dropped = [r.dropped for r in spark.read.parquet(out + "/dropped").collect()]
+    assert max(dropped) <= every - left <= sum(dropped)
+    out = _fresh()
+    kept = discovery.enforce_schema(spark, small, out_dir=out).count()
+    quarantined = spark.read.parquet(out + "/quarantine")
+    assert kept + quarantined.count() == every and quarantined.where(F.size("violations") == 0).isEmpty()
+
+
+def test_profiles_are_published_with_a_count_of_unusable_records(spark):
+    # Made-up records: one is broken on purpose.
+    root, out = tempfile.mkdtemp(prefix="eventlens-profiles-"), _fresh()
+    good = '{"$distinct_id": "u", "$properties": {"plan": "pro"}}'
+    spark.createDataFrame([("1", good), ("2", "{broken")], "batch string, record string") \
+        .write.parquet(root + "/profile_records.parquet")
+    assert [r.distinct_id for r in profiles.ingest_profiles(spark, root, out_dir=out).collect()] == ["u"]
+    assert sinks.read_report(spark, out + "/report") == [{"dropped_records": 1}]
