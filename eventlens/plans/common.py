@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange, as_date, as_datetime
+from eventlens.functions.props import text_prop
 from eventlens.sources.export_lines import analysis_events
 from eventlens.sources.tables import read_lines
 
@@ -29,6 +31,15 @@ def events(spark: SparkSession, root: str) -> DataFrame:
     return analysis_events(read_lines(spark, root))
 
 
+def group_events(spark: SparkSession, root: str, group_prop: str = "company_id") -> DataFrame:
+    """Events with a group, such as the user's company, in the place of the user.
+
+    Funnels, retention and flows over them follow groups: whatever any member
+    does counts for the group. Events without the property are left out.
+    """
+    return events(spark, root).withColumn("distinct_id", text_prop(group_prop)).where(F.col("distinct_id") != "")
+
+
 # Reference SQL (DuckDB) for the events that queries count, written as a
 # window over raw lines rather than an aggregate, to check the Spark jobs.
 # A line counts when it is a JSON object without repeated keys at the top or

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.props import text_prop
 from eventlens.operators import flows as fl
 from eventlens.operators.sessions import sessionize
-from eventlens.plans.common import date_range, events, with_events
+from eventlens.plans.common import date_range, events, group_events, with_events
 
 
 def _journeys(spark, root, anchor="Add To Cart", forward=3, reverse=0, window=7,
@@ -22,6 +22,13 @@ def flow_nodes(spark: SparkSession, root: str, anchor: str = "Add To Cart", forw
     return fl.nodes(_journeys(spark, root, anchor, forward, 0, window, from_date, to_date))
 
 
+def flow_by_company(spark: SparkSession, root: str, anchor: str = "Add To Cart", forward: int = 3,
+                    window: int = 7, from_date=None, to_date=None) -> DataFrame:
+    """Companies per node of a forward path analysis over the events of all members."""
+    return fl.nodes(fl.journeys(group_events(spark, root), date_range(from_date, to_date), anchor, forward, 0, window)) \
+        .withColumnRenamed("users", "companies")
+
+
 def flow_edges(spark: SparkSession, root: str, anchor: str = "Add To Cart", forward: int = 3,
                window: int = 7, from_date=None, to_date=None) -> DataFrame:
     """Transitions between consecutive nodes."""

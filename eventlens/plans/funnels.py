@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.props import number_prop, text_prop
 from eventlens.operators import funnels as fn
 from eventlens.operators.sessions import number_sessions
-from eventlens.plans.common import date_range, events, with_events
+from eventlens.plans.common import date_range, events, group_events, with_events
 
 # The store's purchase path, the default funnel.
 PURCHASE_STEPS = ["View Item", "Add To Cart", "Checkout Started", "Purchase"]
@@ -21,6 +21,13 @@ def funnel_ordered(spark: SparkSession, root: str, steps=None, window: int = 14,
                              steps or PURCHASE_STEPS, window, unit)
 
 
+def funnel_by_company(spark: SparkSession, root: str, steps=None, window: int = 14, unit: str = "day",
+                      from_date=None, to_date=None) -> DataFrame:
+    """Ordered funnel of companies: each step may be done by any member."""
+    return fn.ordered_funnel(group_events(spark, root), date_range(from_date, to_date), steps or PURCHASE_STEPS,
+                             window, unit).withColumnRenamed("users", "companies")
+
+
 def funnel_breakdown(spark: SparkSession, root: str, steps=None, prop: str = "$os", window: int = 14,
                      from_date=None, to_date=None) -> DataFrame:
     """Ordered funnel per segment taken from the entry event."""

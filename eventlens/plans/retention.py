@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.props import number_prop, text_prop
 from eventlens.functions.stats import safe_ratio
 from eventlens.operators import retention as rt
-from eventlens.plans.common import date_range, events, now_of, with_events
+from eventlens.plans.common import date_range, events, group_events, now_of, with_events
 
 
 def retention_birth(spark: SparkSession, root: str, born: str = "Sign Up", ret: str | None = None,
@@ -20,6 +20,13 @@ def retention_birth(spark: SparkSession, root: str, born: str = "Sign Up", ret:
                               now_of(now), unit, "week")
 
 
+def retention_by_company(spark: SparkSession, root: str, born: str = "Purchase", ret: str | None = "Purchase",
+                         unit: str = "week", from_date=None, to_date=None, now=None) -> DataFrame:
+    """Share of companies whose members buy again in each week after the company's first purchase."""
+    return rt.birth_retention(group_events(spark, root), date_range(from_date, to_date), born, ret, now_of(now), unit,
+                              "week").withColumnRenamed("users", "companies")
+
+
 def retention_calendar(spark: SparkSession, root: str, born: str = "Sign Up", ret: str | None = None,
                        from_date=None, to_date=None, now=None) -> DataFrame:
     """Retention with buckets aligned to calendar weeks."""

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
+import eventlens.plans as plans
+import eventlens.plans.flows
+import eventlens.plans.funnels
+import eventlens.plans.retention
 from eventlens.functions.calendar import DateRange
 from eventlens.functions.props import text_prop
 from eventlens.operators import funnels, governance, insights, retention
@@ -71,3 +76,15 @@ def test_empty_periods_count_as_zero(spark):
     ev = _events(spark, ("Log In", "a", 0, {}))
     rows = insights.period_counts(ev, RANGE, "week").orderBy("period").collect()
     assert [r.events for r in rows] == [0, 1, 0, 0, 0, 0]
+
+
+def test_members_of_a_company_finish_its_funnel_together(spark):
+    root = tempfile.mkdtemp(prefix="eventlens-groups-")
+    steps = [("View Item", "a"), ("Add To Cart", "b"), ("Checkout Started", "a"), ("Purchase", "c"), ("Purchase", "c")]
+    lines_df(spark, [line(name, user, T + dt.timedelta(days=2 * k), f"{k:032x}", company_id="x") for k, (name, user) in enumerate(steps)]
+             + [line("View Item", "d", T, "f" * 32)]).write.parquet(root + "/event_lines.parquet")
+    assert [r.companies for r in plans.funnels.funnel_by_company(spark, root).orderBy("step").collect()] == [1, 1, 1, 1]
+    kept = plans.retention.retention_by_company(spark, root, unit="day").where("companies > 0").collect()
+    assert [(r.bucket, r.companies) for r in kept] == [(2, 1)]
+    path = plans.flows.flow_by_company(spark, root).orderBy("step").collect()
+    assert [(r.event, r.companies) for r in path] == [("Add To Cart", 1), ("Checkout Started", 1), ("Purchase", 1), ("Purchase", 1)]
