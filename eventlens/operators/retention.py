@@ -67,13 +67,18 @@ def _bucket_grid(cohorts: DataFrame, unit: str, now: dt.datetime, start_col: str
 
 
 def birth_retention(events: DataFrame, rng: DateRange, born: str, ret: str | None, now: dt.datetime,
-                    unit: str = "week", cohort_unit: str = "week") -> DataFrame:
-    """Per birth cohort and bucket: cohort size, returning users and rate."""
+                    unit: str = "week", cohort_unit: str = "week", from_first_birth: bool = False) -> DataFrame:
+    """Per birth cohort and bucket: cohort size, returning users and rate.
+
+    Buckets are listed while they start by ``now``, counted from the start of
+    the cohort's period or, with ``from_first_birth``, from its first birth.
+    """
     b = births(events, rng, born).withColumn("cohort", F.date_trunc(cohort_unit, "bt").cast("date"))
     r = returns(events, b, ret, unit).join(b.select("distinct_id", "cohort"), "distinct_id")
     users = r.groupBy("cohort", "bucket").agg(F.count("*").alias("users"))
-    sizes = b.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-    grid = _bucket_grid(sizes.withColumn("_s", F.col("cohort").cast("timestamp")), unit, now, "_s")
+    start = F.min("bt") if from_first_birth else F.first(F.col("cohort").cast("timestamp"))
+    sizes = b.groupBy("cohort").agg(F.count("*").alias("cohort_size"), start.alias("_s"))
+    grid = _bucket_grid(sizes, unit, now, "_s")
     out = grid.join(users, ["cohort", "bucket"], "left").fillna({"users": 0})
     return out.select("cohort", "bucket", F.col("cohort_size").cast("bigint"), F.col("users").cast("bigint"),
                       safe_ratio(F.col("users"), F.col("cohort_size")).alias("rate"))

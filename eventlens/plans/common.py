@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange, as_date, as_datetime
-from eventlens.functions.props import text_prop
+from eventlens.functions.props import as_string, prop
 from eventlens.sources.export_lines import analysis_events
 from eventlens.sources.tables import read_lines
 
@@ -37,7 +37,7 @@ def group_events(spark: SparkSession, root: str, group_prop: str = "company_id")
     Funnels, retention and flows over them follow groups: whatever any member
     does counts for the group. Events without the property are left out.
     """
-    return events(spark, root).withColumn("distinct_id", text_prop(group_prop)).where(F.col("distinct_id") != "")
+    return events(spark, root).withColumn("distinct_id", as_string(prop(group_prop))).where(F.col("distinct_id") != "")
 
 
 # Reference SQL (DuckDB) for the events that queries count, written as a

@@ -22,11 +22,11 @@ def flow_nodes(spark: SparkSession, root: str, anchor: str = "Add To Cart", forw
     return fl.nodes(_journeys(spark, root, anchor, forward, 0, window, from_date, to_date))
 
 
-def flow_by_company(spark: SparkSession, root: str, anchor: str = "Add To Cart", forward: int = 3,
+def company_flow(spark: SparkSession, root: str, anchor: str = "Add To Cart", forward: int = 3,
                     window: int = 7, from_date=None, to_date=None) -> DataFrame:
     """Companies per node of a forward path analysis over the events of all members."""
     return fl.nodes(fl.journeys(group_events(spark, root), date_range(from_date, to_date), anchor, forward, 0, window)) \
-        .withColumnRenamed("users", "companies")
+        .select("step", "event", F.col("users").alias("companies"))
 
 
 def flow_edges(spark: SparkSession, root: str, anchor: str = "Add To Cart", forward: int = 3,

@@ -21,11 +21,11 @@ def funnel_ordered(spark: SparkSession, root: str, steps=None, window: int = 14,
                              steps or PURCHASE_STEPS, window, unit)
 
 
-def funnel_by_company(spark: SparkSession, root: str, steps=None, window: int = 14, unit: str = "day",
+def company_funnel(spark: SparkSession, root: str, steps=None, window: int = 14, unit: str = "day",
                       from_date=None, to_date=None) -> DataFrame:
     """Ordered funnel of companies: each step may be done by any member."""
-    return fn.ordered_funnel(group_events(spark, root), date_range(from_date, to_date), steps or PURCHASE_STEPS,
-                             window, unit).withColumnRenamed("users", "companies")
+    table = fn.ordered_funnel(group_events(spark, root), date_range(from_date, to_date), steps or PURCHASE_STEPS, window, unit)
+    return table.select("step", "event", F.col("users").alias("companies"), "step_conv_ratio", "overall_conv_ratio")
 
 
 def funnel_breakdown(spark: SparkSession, root: str, steps=None, prop: str = "$os", window: int = 14,

@@ -20,11 +20,12 @@ def retention_birth(spark: SparkSession, root: str, born: str = "Sign Up", ret:
                               now_of(now), unit, "week")
 
 
-def retention_by_company(spark: SparkSession, root: str, born: str = "Purchase", ret: str | None = "Purchase",
+def company_retention(spark: SparkSession, root: str, born: str = "Sign Up", ret: str | None = None,
                          unit: str = "week", from_date=None, to_date=None, now=None) -> DataFrame:
-    """Share of companies whose members buy again in each week after the company's first purchase."""
-    return rt.birth_retention(group_events(spark, root), date_range(from_date, to_date), born, ret, now_of(now), unit,
-                              "week").withColumnRenamed("users", "companies")
+    """Share of companies with events of any member in each week after the company's first sign-up."""
+    ev = group_events(spark, root).where(F.col("event_time") <= F.lit(now_of(now)))
+    return rt.birth_retention(ev, date_range(from_date, to_date), born, ret, now_of(now), unit, "week",
+                              from_first_birth=True).withColumnRenamed("users", "companies")
 
 
 def retention_calendar(spark: SparkSession, root: str, born: str = "Sign Up", ret: str | None = None,

@@ -83,8 +83,8 @@ def test_members_of_a_company_finish_its_funnel_together(spark):
     steps = [("View Item", "a"), ("Add To Cart", "b"), ("Checkout Started", "a"), ("Purchase", "c"), ("Purchase", "c")]
     lines_df(spark, [line(name, user, T + dt.timedelta(days=2 * k), f"{k:032x}", company_id="x") for k, (name, user) in enumerate(steps)]
              + [line("View Item", "d", T, "f" * 32)]).write.parquet(root + "/event_lines.parquet")
-    assert [r.companies for r in plans.funnels.funnel_by_company(spark, root).orderBy("step").collect()] == [1, 1, 1, 1]
-    kept = plans.retention.retention_by_company(spark, root, unit="day").where("companies > 0").collect()
+    assert [r.companies for r in plans.funnels.company_funnel(spark, root).orderBy("step").collect()] == [1, 1, 1, 1]
+    kept = plans.retention.company_retention(spark, root, "Purchase", unit="day").where("companies > 0").collect()
     assert [(r.bucket, r.companies) for r in kept] == [(2, 1)]
-    path = plans.flows.flow_by_company(spark, root).orderBy("step").collect()
+    path = plans.flows.company_flow(spark, root).orderBy("step").collect()
     assert [(r.event, r.companies) for r in path] == [("Add To Cart", 1), ("Checkout Started", 1), ("Purchase", 1), ("Purchase", 1)]
