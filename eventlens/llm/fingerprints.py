@@ -3,7 +3,8 @@
 A window of words is an anchor if, of the shorter runs inside it, the one
 with the smallest hash lies at the window's start or end. That depends on the
 window alone, so texts that share a passage share its anchors wherever the
-passage stands, and an edit changes only the anchors it touches.
+passage stands, and an edit changes only the anchors it touches. A fingerprint
+has every anchor of its text, so long texts show short shared passages too.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from eventlens.session import write_table
 
 WINDOW_WORDS, INNER_WORDS = 6, 2
 INNER = WINDOW_WORDS - INNER_WORDS + 1  # runs inside a window
-KEPT = 64  # anchors of a fingerprint
 
 
 def _with_runs(rows: DataFrame, text: Column) -> DataFrame:
@@ -52,23 +52,17 @@ def with_anchors(rows: DataFrame, text: Column, name: str = "anchors") -> DataFr
         "__words", "__hashes", "__runs")
 
 
-def with_fingerprint(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add an array with the smallest anchor hashes of a text in order."""
-    rows = _with_runs(rows, text).withColumn(name, F.array_compact(F.transform("__runs", _anchor)))
-    rows = rows.withColumn(name, F.when((F.size(name) == 0) & (F.size("__words") > 0), F.array(_whole())).otherwise(F.col(name)))
-    return rows.withColumn(name, F.slice(F.sort_array(F.array_distinct(name)), 1, KEPT)).drop("__words", "__hashes", "__runs")
-
-
-def as_text(fingerprint: Column) -> Column:
-    """The hashes of a fingerprint as eight hexadecimal digits each."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.right(F.lpad(F.hex(h), 8, "0"), F.lit(8))), "")
+def as_text(anchors: Column) -> Column:
+    """Sixteen hexadecimal digits for each anchor: eight of its hash and eight of its place."""
+    digits = lambda n: F.lpad(F.hex(n.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")
+    return F.array_join(F.transform(anchors, lambda a: F.concat(digits(a["anchor"]), digits(a["at"]))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of common anchors, from the smallest ones of both texts together. Two empty texts are alike."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.greatest(F.lit(1), F.size(both)))
+    """The share of common ones among the different anchors of two texts. Two texts without words are alike."""
+    a, b = a["anchor"], b["anchor"]
+    every = F.size(F.array_union(a, b))
+    return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(F.lit(1), every))
 
 
 def next_rows(rows: DataFrame, order: list[str], columns: list[str]) -> DataFrame:
@@ -99,24 +93,23 @@ def edited_comparison(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     keys = ["text_key", "id_key"]
     rows = docs.select(*row_key(id_col, text_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    prints = docs.select(F.col(id_col).alias("doc_id"), *row_key(id_col, text_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    prints = with_fingerprint(prints.withColumn("n_chars", F.length("text")), F.col("text"), "print").drop("text")
-    prints = write_table(prints, "prints").dropDuplicates(keys)
-    ordered = next_rows(prints, ["doc_id", "text_key"], [*keys, "print"]).select(
-        "doc_id", *keys, "n_chars", "print", likeness(F.col("print"), F.col("next.print")).alias("near_next"),
-        F.col("next.text_key").alias("next_text"), F.col("next.id_key").alias("next_id"))
-    ordered = write_table(ordered, "order")
+    listed = docs.select(F.col(id_col).alias("doc_id"), *row_key(id_col, text_col),
+                         F.length(F.coalesce(F.col(text_col), F.lit(""))).alias("n_chars")).dropDuplicates(keys)
+    ordered = write_table(next_rows(listed, ["doc_id", "text_key"], keys).select(
+        "doc_id", *keys, "n_chars", F.col("next.text_key").alias("next_text"), F.col("next.id_key").alias("next_id")), "order")
 
     # Both joins below read the texts from one shuffle, as they take the same columns.
     follows = ordered.select(F.col("next_text").alias("text_key"), F.col("next_id").alias("id_key"), F.struct(*keys).alias("of"),
                              F.floor(F.col("n_chars") / 3).cast("int").alias("size"))
-    ends = rows.join(follows, keys).select("of.*", F.substring(F.col("text"), F.lit(1), F.col("size")).alias("end"))
-    ends = ends.groupBy(*keys).agg(F.first("end").alias("end"))
+    ends = with_anchors(rows.join(follows, keys), F.col("text"), "next_print").select(
+        "of.*", F.struct(F.substring(F.col("text"), F.lit(1), F.col("size")).alias("end"), "next_print").alias("next"))
+    ends = ends.groupBy(*keys).agg(F.first("next").alias("next"))
     kept = F.substring(F.col("text"), F.lit(1), F.col("n_chars") - F.floor(F.col("n_chars") / 3).cast("int"))
     edited = rows.join(ordered, keys).join(ends, keys).select(
-        "doc_id", "n_chars", "print", "near_next", F.concat(kept, "end").alias("edited"))
-    edited = with_fingerprint(edited, F.col("edited"), "edited_print")
+        "doc_id", "n_chars", "text", F.concat(kept, "next.end").alias("edited"), "next.next_print")
+    edited = with_anchors(with_anchors(edited, F.col("text"), "print"), F.col("edited"), "edited_print")
     return edited.select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), "near_next")
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        likeness(F.col("print"), F.col("next_print")).alias("near_next"))
