@@ -57,7 +57,7 @@ def _split_http(block: bytes) -> tuple[bytes | None, bytes]:
 def _arc_records(stream: _Stream):
     fields = ARC_FIELDS[b"1"]
     while (line := stream.line()) is not None:
-        values = line.strip().split(b" ")
+        values = line.rstrip().rsplit(b" ", len(fields) - 1)  # the URL may be empty or hold blanks
         if line.startswith(b"filedesc://") and values[-1].isdigit():
             about = stream.take(int(values[-1]))
             fields = ARC_FIELDS.get(about[:1], fields)
