@@ -1,13 +1,15 @@
 """Keys, tokens and passwords left in texts.
 
-A wide pattern proposes every long enough run of code characters. A random
-forest removes the false ones by the run's length, its changes between kinds
+Wide patterns propose every long enough run of code characters, and any value
+that is assigned to a name like password or key. A random forest removes the false ones by the run's length, its changes between kinds
 of characters, how far common words cover it, where the text comes from, and
 the words beside it.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -16,6 +18,10 @@ from eventlens.llm.trees import fit_trees, forest_votes
 from eventlens.session import write_table
 
 CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+"
+# A name like password, a sign of assignment and a value, up to the value's end.
+ASSIGNED = (r"(?i)(?:passw|passphrase|pwd|secret|token|credential|key)[a-z0-9_-]{0,40}+[\"']?+\s{0,4}+(?:=>|:=|[=:])\s{0,4}+"
+            r"(?:\"[^\"\r\n]++|'[^'\r\n]++|[^\s\"']*[^\s\"',;.)\]}])")
+VALUE = r"(?i)^[a-z0-9_-]++[\"']?+\s*+(?:=>|:=|[=:])\s*+[\"']?+"  # what stands before the value
 WORDS = "the|and|ing|ion|test|example|sample|user|name|data|file|config|index|page|image|version|http|www|com"
 SECRET_WORDS = r"(?i)(token|secret|passw|pwd|credential|api.?key|access.?key|private.?key|auth|bearer)"
 DIGEST_WORDS = r"(?i)(sha|md5|commit|checksum|digest|hash|revision|uuid|etag|card|order|invoice)"
@@ -39,23 +45,60 @@ def _described(text: Column, hit: Column, path: Column) -> Column:
 
 
 def _candidates(docs: DataFrame, text_col: str, path_col: str | None, keep: list[str]) -> DataFrame:
-    path = F.col(path_col).cast("string") if path_col else F.lit("")
-    return docs.select(*keep, F.col(text_col).alias("__text"), path.alias("__path"),
-                       matches(F.coalesce(F.col(text_col), F.lit("")), CANDIDATE).alias("__hits"))
+    """Assigned values, and runs of code characters apart from those."""
+    path, text = F.col(path_col).cast("string") if path_col else F.lit(""), F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(*keep, F.col(text_col).alias("__text"), path.alias("__path"),
+                       matches(text, CANDIDATE).alias("__runs"), matches(text, ASSIGNED).alias("__assigned"))
+    value = lambda m: F.regexp_replace(m["hit"], VALUE, "")
+    rows = rows.withColumn("__assigned", F.transform("__assigned", lambda m: F.struct(
+        (m["end"] - F.length(value(m))).alias("start"), m["end"].alias("end"), value(m).alias("hit"))))
+    apart = F.filter("__runs", lambda r: ~F.exists("__assigned", lambda a: (a["start"] < r["end"]) & (r["start"] < a["end"])))
+    return rows.withColumn("__hits", F.array_sort(F.concat("__assigned", apart))).drop("__runs", "__assigned")
+
+
+def _made_up(count: int = 400) -> tuple[list[str], list[str]]:
+    """Lines that assign invented passwords and keys, and lines that assign what is none."""
+    rng = random.Random(5)
+    letters, signs = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", "!$%&*+-_?@#^~"
+    words = ["blue", "horse", "river", "green", "stone", "cloud", "winter", "coffee", "tiger", "garden"]
+    harmless = ["required", "true", "false", "none", "null", "string", "optional", "username", "example", "forgotten", "primary", "your-password",
+                "your_api_key", "first_name", "see below", "********", "<password>", "${DB_PASSWORD}", "os.environ", "varchar(255)", "text",
+                "enter your password", "value", "hidden", "3600", "12", "2048", "left", "Enter", "Password", "user.name", "invalid", "the name of the user"]
+
+    def secret() -> str:
+        kind = rng.randrange(4)
+        if kind == 0:
+            return "".join(rng.choice("0123456789abcdef") for _ in range(rng.choice([12, 16, 18, 20, 32, 40])))
+        if kind == 1:
+            return rng.choice("-_.!").join(rng.choice(words).title() for _ in range(2)) + rng.choice(signs) + str(rng.randint(1, 9999)) + rng.choice(["", "$x", "!"])
+        return "".join(rng.choice(letters + signs * (kind - 2)) for _ in range(rng.randint(8, 28)))
+
+    def line(value: str) -> str:
+        name = rng.choice(["password", "passwd", "db_password", "PASSWORD", "secret", "client_secret", "api_key", "token", "key"])
+        form = rng.choice(['{} = "{}"', "{}: '{}'", '"{}": "{}"', "{}='{}'", "{}={}", "{}: {}"])
+        return " ".join(rng.choice(words) for _ in range(rng.randint(0, 4))) + " " + form.format(name, value)
+
+    return [line(secret()) for _ in range(count)], [line(rng.choice(harmless)) for _ in range(count)]
 
 
 def labelled_findings(docs: DataFrame, text_col: str = "text", path_col: str | None = None, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Findings (f, label) from at most ``rows`` documents with candidates, labelled by how they are written.
 
-    A quoted value that is assigned to a name counts as a secret, one that
-    stands among words or holds digits only does not; others are left out.
+    A long quoted value that is assigned to a name counts as a secret, one
+    that stands among words or holds digits only does not; others are left
+    out. Texts may hold few assigned values, so made-up ones are added.
     """
     hits = _candidates(docs.where(F.col(text_col).rlike(CANDIDATE)).limit(rows), text_col, path_col, [])
     hits = hits.withColumn("hit", F.explode("__hits"))
     text, hit = F.col("__text"), F.col("hit")
     before = F.substring(text, F.greatest(F.lit(1), hit["start"] - 3), F.least(F.lit(4), hit["start"]))
-    label = F.when(before.rlike("[=:]\\s*[\"']$"), 1.0).when(before.rlike("[\\p{L},.]\\s$") | hit["hit"].rlike("^[0-9-]+$"), 0.0)
-    return hits.select(_described(text, hit, F.col("__path")).alias("f"), label.alias("label")).where("label is not null")
+    label = F.when(before.rlike("[=:]\\s*[\"']$") & hit["hit"].rlike(f"^{CANDIDATE}$"), 1.0).when(before.rlike("[\\p{L},.]\\s$") | hit["hit"].rlike("^[0-9-]+$"), 0.0)
+    found = hits.select(_described(text, hit, F.col("__path")).alias("f"), label.alias("label")).where("label is not null")
+    for lines, known in zip(_made_up(), (1.0, 0.0)):
+        texts = docs.sparkSession.range(1).select(F.explode(F.split(F.lit("\n".join(lines)), "\n")).alias("text"))
+        own = _candidates(texts, "text", None, []).withColumn("hit", F.explode("__hits"))
+        found = found.union(own.select(_described(text, hit, F.col("__path")).alias("f"), F.lit(known).alias("label")))
+    return found
 
 
 def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", path_col: str | None = None,
