@@ -1,7 +1,7 @@
 """Ready-made jobs over the tables of a dataset folder, one per operator.
 
 Each takes (spark, root) and works on a whole table. Tokenizer files are read
-through Spark from the folder that TOKENIZER_DIR names, or ``tokenizer_dir``.
+where the job is started, from the folder TOKENIZER_DIR or ``tokenizer_dir``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.llm import (fingerprints, near_duplicates, packing, pair_index_bpe, personal_data, quality_classifier,
-                           quality_rules, repeated_lines, secret_scan)
+                           quality_rules, repeated_lines, secret_scan, shards)
 from eventlens.sources.tables import read_table
 
 
@@ -73,3 +73,11 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Where each piece of every document lies in training sequences of 2048 tokens, with a checksum of its ids."""
     packed = packing.pack(read_table(spark, root, "documents"), tokenizer_text("word_bpe_49k.json", tokenizer_dir))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document in a uniform shuffle into eight shards with equal numbers of rows."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"))
+    return shards.shuffle_into_shards(docs, 8).withColumn("grown_shard", F.lit(None).cast("int"))
