@@ -59,8 +59,7 @@ def as_text(anchors: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of common ones among the different anchors of two texts. Two texts without words are alike."""
-    a, b = a["anchor"], b["anchor"]
+    """The share of common ones among the different anchor hashes of two texts. Two texts without words are alike."""
     every = F.size(F.array_union(a, b))
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(F.lit(1), every))
 
@@ -102,7 +101,8 @@ def edited_comparison(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     follows = ordered.select(F.col("next_text").alias("text_key"), F.col("next_id").alias("id_key"), F.struct(*keys).alias("of"),
                              F.floor(F.col("n_chars") / 3).cast("int").alias("size"))
     ends = with_anchors(rows.join(follows, keys), F.col("text"), "next_print").select(
-        "of.*", F.struct(F.substring(F.col("text"), F.lit(1), F.col("size")).alias("end"), "next_print").alias("next"))
+        "of.*", F.struct(F.substring(F.col("text"), F.lit(1), F.col("size")).alias("end"),
+                  F.array_distinct("next_print.anchor").alias("next_print")).alias("next"))
     ends = ends.groupBy(*keys).agg(F.first("next").alias("next"))
     kept = F.substring(F.col("text"), F.lit(1), F.col("n_chars") - F.floor(F.col("n_chars") / 3).cast("int"))
     edited = rows.join(ordered, keys).join(ends, keys).select(
@@ -111,5 +111,5 @@ def edited_comparison(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return edited.select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+        likeness(F.col("print.anchor"), F.col("edited_print.anchor")).alias("near_edited"),
+        likeness(F.col("print.anchor"), F.col("next_print")).alias("near_next"))
