@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventlens.llm.keys import row_key
+from eventlens.llm.spans import let
 
 LEAST_CHARS = 20  # of a run; shorter ones recur by chance
 LEVELS = 5  # a run of that size has fewer than 2^5 lines, as each has a character
@@ -64,8 +65,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     back = F.filter(back, lambda r: r["n"] > 1)  # a run of one line is the same either way
     wanted = F.filter(F.concat(ahead, back), lambda r: r["name"].isNotNull() & (r["at"] >= 0))
     line_at = F.transform("lines", lambda x: x["at"])
-    runs = rows.select("text_key", "id_key", "order", F.explode(F.transform(wanted, lambda r: F.struct(
-        r["name"].alias("name"), F.slice(line_at, r["at"] + 1, r["n"]).alias("covers")))).alias("r"))
+    covered = let(line_at, lambda at: F.transform(wanted, lambda r: F.struct(
+        r["name"].alias("name"), F.slice(at, r["at"] + 1, r["n"]).alias("covers"))))
+    runs = rows.select("text_key", "id_key", "order", F.explode(covered).alias("r"))
     runs = runs.select("text_key", "id_key", F.col("r.name").alias("name"), F.col("r.covers").alias("covers"),
                        F.struct("order", "id_key", "text_key", F.col("r.covers")[0].alias("at")).alias("place"))
     first = runs.groupBy("name").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
@@ -87,7 +89,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = repeated_lines(docs, id_col, text_col).withColumnsRenamed({"text_key": "__text", "id_key": "__id", "lines": "__lines"})
     text_key, id_key = row_key(id_col, text_col)
     joined = docs.join(found, (text_key == F.col("__text")) & (id_key == F.col("__id")), "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("__lines", i))
+    kept = let(F.split(text_col, "\n"), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__lines"), lambda i: F.get(lines, i)))
     out = joined.withColumn(text_col, F.when(F.col("__lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
     if removed:
         out = out.withColumn(removed, F.when(F.col("__lines").isNull(), 0).otherwise(F.size("__lines")))

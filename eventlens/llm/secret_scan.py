@@ -13,7 +13,8 @@ import random
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventlens.llm.spans import matches
+from eventlens.llm.samples import spread_sample
+from eventlens.llm.spans import apart_from, let, matches, part, pieces
 from eventlens.llm.trees import fit_trees, forest_votes
 from eventlens.session import write_table
 
@@ -31,9 +32,13 @@ LEAST_VOTES = 0.5
 FEATURES = ["size", "distinct", "changes", "digits", "capitals", "words", "test_path", "secret_word", "digest_word", "letters_near"]
 
 
-def _described(text: Column, hit: Column, path: Column) -> Column:
-    """The features of a candidate as a struct."""
-    before = F.substring(text, F.greatest(F.lit(1), hit["start"] + 1 - NEAR), F.least(F.lit(NEAR), hit["start"]))
+def _described(cut: Column, hit: Column, path: Column) -> Column:
+    """The features of a candidate as a struct. ``cut`` has the text in pieces."""
+    before = part(cut, F.greatest(F.lit(0), hit["start"] - NEAR), F.least(F.lit(NEAR), hit["start"]))
+    return let(before, lambda before: _measured(before, hit, path))
+
+
+def _measured(before: Column, hit: Column, path: Column) -> Column:
     value, size = hit["hit"], F.length(hit["hit"])
     kinds = F.translate(F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0"), "\n", "")
     return F.struct(*(c.cast("double").alias(n) for n, c in zip(FEATURES, [
@@ -52,52 +57,74 @@ def _candidates(docs: DataFrame, text_col: str, path_col: str | None, keep: list
     value = lambda m: F.regexp_replace(m["hit"], VALUE, "")
     rows = rows.withColumn("__assigned", F.transform("__assigned", lambda m: F.struct(
         (m["end"] - F.length(value(m))).alias("start"), m["end"].alias("end"), value(m).alias("hit"))))
-    apart = F.filter("__runs", lambda r: ~F.exists("__assigned", lambda a: (a["start"] < r["end"]) & (r["start"] < a["end"])))
+    apart = apart_from(F.col("__runs"), F.col("__assigned"))
     return rows.withColumn("__hits", F.array_sort(F.concat("__assigned", apart))).drop("__runs", "__assigned")
 
 
-def _made_up(count: int = 400) -> tuple[list[str], list[str]]:
-    """Lines that assign invented passwords and keys, and lines that assign what is none."""
-    rng = random.Random(5)
+def made_up_lines(count: int = 400, seed: int = 5) -> tuple[list[str], list[str]]:
+    """Lines with invented passwords and keys, assigned or in running text, and lines whose codes and values are none."""
+    rng = random.Random(seed)
     letters, signs = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", "!$%&*+-_?@#^~"
     words = ["blue", "horse", "river", "green", "stone", "cloud", "winter", "coffee", "tiger", "garden"]
     harmless = ["required", "true", "false", "none", "null", "string", "optional", "username", "example", "forgotten", "primary", "your-password",
                 "your_api_key", "first_name", "see below", "********", "<password>", "${DB_PASSWORD}", "os.environ", "varchar(255)", "text",
                 "enter your password", "value", "hidden", "3600", "12", "2048", "left", "Enter", "Password", "user.name", "invalid", "the name of the user"]
+    some = lambda signs, n: "".join(rng.choice(signs) for _ in range(n))
+    digest = lambda: some("0123456789abcdef", rng.choice([32, 40, 40, 64]))
+    talk = lambda n: " ".join(rng.choice(words) for _ in range(n))
 
     def secret() -> str:
         kind = rng.randrange(4)
         if kind == 0:
-            return "".join(rng.choice("0123456789abcdef") for _ in range(rng.choice([12, 16, 18, 20, 32, 40])))
+            return some("0123456789abcdef", rng.choice([12, 16, 18, 20, 32, 40]))
         if kind == 1:
             return rng.choice("-_.!").join(rng.choice(words).title() for _ in range(2)) + rng.choice(signs) + str(rng.randint(1, 9999)) + rng.choice(["", "$x", "!"])
-        return "".join(rng.choice(letters + signs * (kind - 2)) for _ in range(rng.randint(8, 28)))
+        return some(letters + signs * (kind - 2), rng.randint(8, 28))
+
+    def key() -> str:  # keys that show what they are wherever they stand
+        return rng.choice([lambda: "AKIA" + some("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 15) + "7", lambda: some(letters, 20) + "7" + some(letters, rng.randint(4, 20)),
+                           lambda: rng.choice(["sk_live_", "ghp_", "xoxb-"]) + some(letters, 23) + "4"])()
+
+    def code() -> str:  # codes that open nothing
+        day = f"20{rng.randint(10, 29)}{rng.randint(10, 12)}{rng.randint(10, 28)}"
+        return rng.choice([digest, lambda: f"IMG_{day}_{some('0123456789', 6)}", lambda: f"{rng.choice(words)}-{rng.choice(words)}-{rng.choice(words)}-{rng.randint(1, 2030)}",
+                           lambda: "-".join(some("0123456789abcdef", n) for n in (8, 4, 4, 4, 12)), lambda: some("0123456789", rng.randint(16, 22)),
+                           lambda: f"/{rng.choice(words)}/{rng.choice(words)}{rng.randint(1, 99)}/{rng.choice(words)}"])()
 
-    def line(value: str) -> str:
-        name = rng.choice(["password", "passwd", "db_password", "PASSWORD", "secret", "client_secret", "api_key", "token", "key"])
+    def assigned(names: list[str], value: str) -> str:
         form = rng.choice(['{} = "{}"', "{}: '{}'", '"{}": "{}"', "{}='{}'", "{}={}", "{}: {}"])
-        return " ".join(rng.choice(words) for _ in range(rng.randint(0, 4))) + " " + form.format(name, value)
+        return talk(rng.randint(0, 4)) + " " + form.format(rng.choice(names), value)
 
-    return [line(secret()) for _ in range(count)], [line(rng.choice(harmless)) for _ in range(count)]
+    names = ["password", "passwd", "db_password", "PASSWORD", "secret", "client_secret", "api_key", "token", "key"]
+    digests = ["commit", "checksum", "sha256", "md5", "revision", "digest", "etag", "content_hash", "uuid", "build"]
+    in_text = lambda value: f"{talk(rng.randint(1, 4))} {value}{rng.choice(['', '.', ',', ' ' + talk(2)])}"
+    good = [assigned(names, secret()) for _ in range(count)] + [in_text(key()) for _ in range(count // 2)]
+    bad = [assigned(names, rng.choice(harmless)) for _ in range(count)] + [in_text(code()) for _ in range(count // 2)]
+    return good, bad + [assigned(digests, digest()) for _ in range(count // 2)]
 
 
 def labelled_findings(docs: DataFrame, text_col: str = "text", path_col: str | None = None, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Findings (f, label) from at most ``rows`` documents with candidates, labelled by how they are written.
 
-    A long quoted value that is assigned to a name counts as a secret, one
-    that stands among words or holds digits only does not; others are left
-    out. Texts may hold few assigned values, so made-up ones are added.
+    A value assigned to a name like password or key counts as a secret if it is
+    long and quoted. One that follows a word like commit or checksum, or holds
+    digits only, does not. Others are left out. Texts may hold few of either,
+    so made-up ones are added. The documents are spread over the whole table.
     """
-    hits = _candidates(docs.where(F.col(text_col).rlike(CANDIDATE)).limit(rows), text_col, path_col, [])
-    hits = hits.withColumn("hit", F.explode("__hits"))
-    text, hit = F.col("__text"), F.col("hit")
-    before = F.substring(text, F.greatest(F.lit(1), hit["start"] - 3), F.least(F.lit(4), hit["start"]))
-    label = F.when(before.rlike("[=:]\\s*[\"']$") & hit["hit"].rlike(f"^{CANDIDATE}$"), 1.0).when(before.rlike("[\\p{L},.]\\s$") | hit["hit"].rlike("^[0-9-]+$"), 0.0)
-    found = hits.select(_described(text, hit, F.col("__path")).alias("f"), label.alias("label")).where("label is not null")
-    for lines, known in zip(_made_up(), (1.0, 0.0)):
+    picked = write_table(spread_sample(docs.where(F.col(text_col).rlike(CANDIDATE)), text_col, rows), "sample")
+
+    def described(texts: DataFrame, text: str, path: str | None) -> DataFrame:
+        found = _candidates(texts, text, path, [])
+        each = let(pieces(F.coalesce("__text", F.lit(""))), lambda cut: F.transform(
+            "__hits", lambda h: F.struct(h["hit"].alias("hit"), _described(cut, h, F.col("__path")).alias("f"))))
+        return found.select(F.explode(each).alias("x")).select("x.*")
+
+    named, digest = F.col("f.secret_word") == 1, F.col("f.digest_word") == 1
+    label = F.when(digest | F.col("hit").rlike("^[0-9-]+$"), 0.0).when(named & F.col("hit").rlike(f"^{CANDIDATE}$"), 1.0)
+    found = described(picked, text_col, path_col).select("f", label.alias("label")).where("label is not null")
+    for lines, known in zip(made_up_lines(), (1.0, 0.0)):
         texts = docs.sparkSession.range(1).select(F.explode(F.split(F.lit("\n".join(lines)), "\n")).alias("text"))
-        own = _candidates(texts, "text", None, []).withColumn("hit", F.explode("__hits"))
-        found = found.union(own.select(_described(text, hit, F.col("__path")).alias("f"), F.lit(known).alias("label")))
+        found = found.union(described(texts, "text", None).select("f", F.lit(known).alias("label")))
     return found
 
 
@@ -113,12 +140,13 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", path_
     empty texts have none. Repeated rows have the same result each.
     """
     examples = write_table(findings if findings is not None else labelled_findings(docs, text_col, path_col), "findings")
-    forest = fit_trees(RandomForestClassifier(numTrees=15, maxDepth=4, maxBins=16, seed=3),
+    forest = fit_trees(RandomForestClassifier(numTrees=21, maxDepth=6, maxBins=24, seed=3),
                        examples.select("f.*", "label").coalesce(2), FEATURES)
     rows = _candidates(docs, text_col, path_col, keep)
-    judged = F.transform("__hits", lambda h: F.struct(h["start"], h["end"], _described(F.col("__text"), h, F.col("__path")).alias("f")))
+    judged = let(pieces(F.coalesce("__text", F.lit(""))), lambda cut: F.transform(
+        "__hits", lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end"), _described(cut, h, F.col("__path")).alias("f"))))
     votes = (lambda h: forest_votes(forest, FEATURES, h["f"])) if forest else (lambda h: F.lit(None).cast("double"))
     rows = rows.withColumn("__judged", judged).withColumn(
-        "__judged", F.transform("__judged", lambda h: F.struct(h["start"], h["end"], votes(h).alias("votes"))))
+        "__judged", F.transform("__judged", lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end"), votes(h).alias("votes"))))
     secrets = F.filter("__judged", lambda h: h["votes"].isNull() | (h["votes"] >= LEAST_VOTES))
     return rows.select(*keep, F.size("__hits").alias("n_candidates"), secrets.alias("secrets")).withColumn("n_secrets", F.size("secrets"))
