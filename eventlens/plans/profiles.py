@@ -19,7 +19,7 @@ from eventlens.sources import lookups as lk
 from eventlens.sources import profiles as ps
 from eventlens.sources import sinks as sk
 from eventlens.sources.tables import read_lines, read_table
-from eventlens.session import scratch_path
+from eventlens.session import scratch_path, write_table
 
 
 def _profiles(spark, root):
@@ -168,17 +168,27 @@ def ingest_event_export(spark: SparkSession, root: str, out_dir: str | None = No
     ``out_dir/started`` tells such a run from a table of other origin.
     """
     out = (out_dir or scratch_path(spark, "ingest")).rstrip("/")
-    lines = read_lines(spark, root)
+    parsed = None
+
+    def rows() -> DataFrame:  # all lines are parsed once, for both tables
+        nonlocal parsed
+        parsed = parsed if parsed is not None else write_table(el.classified_rows(read_lines(spark, root)), "parsed")
+        return parsed
+
     done = lambda part: sk.path_exists(spark, f"{out}/{part}/_SUCCESS")
     if done("events") and done("started") and not done("report"):
         stats = spark.read.parquet(out + "/events").agg(F.count("*").alias("rows"), F.min("event_time").alias("min_time"),
                                                         F.max("event_time").alias("max_time")).first()
     else:
-        if not done("started") and not done("events"):
+        resume = done("started")
+        if sk.path_exists(spark, out + "/events") and (not resume or done("events")):
+            raise FileExistsError(f"there is a table already at {out}/events")
+        if not resume:
             sk.write_report(spark, out + "/started", [{"source": root}])
-        stats = sk.write_event_table(el.ingest_events(lines), out + "/events")
+        stats = sk.write_event_table(el.published(rows().where("reason is null")), out + "/events", resume)
     if not done("quarantine"):
-        sk.write_quarantine(el.rejected_lines(lines), out + "/quarantine")
+        rejected = rows().where("reason is not null").select("file", "line_no", "line", "reason")
+        sk.write_quarantine(rejected, out + "/quarantine")
     if not done("report"):
         sk.write_report(spark, out + "/report", [{"rows": int(stats["rows"]),
                                                    "min_time": str(stats["min_time"]),

@@ -20,7 +20,7 @@ whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.props import as_string, as_text, json_type
@@ -43,17 +43,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     properties object as ``MAP<STRING, VARIANT>`` and ``reason`` is NULL for
     kept lines, else ``not_json``, ``duplicate_key`` or ``bad_shape``.
     The line is parsed as the only element of an array, so text after the
-    object is an error. Strict parsing rejects repeated keys at any depth; a lenient reader that
-    still finds a document tells those apart from text that is not JSON.
+    object is an error. A line that may close that array itself is parsed as
+    the value of an object too, as no line can close both. Strict parsing
+    rejects repeated keys at any depth; a reader that allows them but nothing
+    else tells those apart from text that is not JSON.
     """
+    as_value = F.concat(F.lit('{"x":'), "line", F.lit("}"))
     parsed = lines.select("file", "line_no", "line", F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).alias("v"))
     shaped = parsed.select(
         "file", "line_no", "line", "v",
         (F.schema_of_variant(F.try_variant_get("v", "$[0].event", "variant")) == "STRING").alias("ok_event"),
         F.try_variant_get("v", "$[0].properties", "map<string,variant>").alias("bag"),
-        (F.try_variant_get("v", "$[0]", "variant").isNotNull() & F.try_variant_get("v", "$[1]", "variant").isNull()).alias("single"))
+        (F.try_variant_get("v", "$[0]", "variant").isNotNull() & F.try_variant_get("v", "$[1]", "variant").isNull()
+         & (~F.col("line").rlike(r"\}\s*\]") | F.try_parse_json(as_value).isNotNull())).alias("single"))
     ok = F.coalesce(F.col("ok_event"), F.lit(False)) & F.col("bag").isNotNull() & F.col("single")
-    written = F.get_json_object("line", "$").isNotNull() & ~F.col("line").rlike(r"[\x00-\x08\x0a-\x1f\t]|^\s*\{\s*'|\}\s*\{|[^}\s]\s*$")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    written = (F.from_json(as_value, "x string", strict)["x"].isNotNull()
+               & (F.size(F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<string>", strict)) == 1))
     reason = (F.when(F.col("v").isNull() | ~F.coalesce("single", F.lit(False)),
                      F.when(written, F.lit(DUPLICATE_KEY))
                      .otherwise(F.lit(NOT_JSON)))
@@ -150,11 +156,20 @@ def ingest_rows(lines: DataFrame) -> DataFrame:
     A missing ``distinct_id`` becomes ``""``; a missing or null ``time``
     becomes the epoch with ``time_missing`` set; ``properties`` is JSON text.
     """
-    p = materialize_row(parse_lines(lines)).where(F.col("reason").isNull())
+    return _normalized(materialize_row(parse_lines(lines)).where(F.col("reason").isNull()))
+
+
+def classified_rows(lines: DataFrame) -> DataFrame:
+    """Every line from one parse: normalized where it is kept, else with its text as ``line`` and the ``reason``."""
+    rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
+    return _normalized(materialize_row(parse_lines(lines)), rejected.alias("line"), F.col("reason"))
+
+
+def _normalized(parsed: DataFrame, *more: Column) -> DataFrame:
     bag = F.col("bag")
     t = time_value(bag)
-    return p.select(
-        "file", "line_no", "event_name",
+    return parsed.select(
+        "file", "line_no", *more, "event_name",
         F.coalesce(as_text(F.try_element_at(bag, F.lit("distinct_id"))), F.lit("")).alias("distinct_id"),
         F.coalesce(t, F.timestamp_seconds(F.lit(0))).alias("event_time"), t.isNull().alias("time_missing"),
         F.coalesce(as_text(F.try_element_at(bag, F.lit("$insert_id"))), generated_id()).alias("insert_id"),
@@ -172,7 +187,12 @@ def ingest_events(lines: DataFrame) -> DataFrame:
     properties (JSON text), time_missing``. Rows sharing an ``$insert_id``
     keep the earliest ``(event_time, file, line_no)``.
     """
-    out = dedupe(ingest_rows(lines), ["event_name", "distinct_id", "event_time", "time_missing", "properties"])
+    return published(ingest_rows(lines))
+
+
+def published(rows: DataFrame) -> DataFrame:
+    """The events table of normalized rows: one row for each insert id."""
+    out = dedupe(rows, ["event_name", "distinct_id", "event_time", "time_missing", "properties"])
     return out.withColumn("event_date", F.to_date("event_time")).select(*INGEST_COLUMNS)
 
 

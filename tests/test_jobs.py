@@ -35,7 +35,8 @@ def test_ingestion_publishes_quarantines_reports_and_refuses_overwrite(spark, sm
 
 def test_ingestion_resumes_after_a_stop_without_duplicates(spark, small):
     out = _fresh()
-    # A stopped run leaves a partial folder without its success marker.
+    # A stopped run leaves its own mark and a partial folder without a success marker.
+    sinks.write_report(spark, out + "/started", [{"source": small}])
     partial = os.path.join(out, "events", "event_date=2025-03-01")
     os.makedirs(partial)
     with open(os.path.join(partial, "part-stale.parquet"), "wb") as f:
@@ -45,6 +46,16 @@ def test_ingestion_resumes_after_a_stop_without_duplicates(spark, small):
     assert table.count() == profiles.ingest_event_export(spark, small, out_dir=_fresh()).count()
 
 
+def test_ingestion_leaves_a_folder_of_other_origin_alone(spark, small):
+    out = _fresh()
+    other = os.path.join(out, "events", "event_date=2025-03-01", "part.parquet")
+    os.makedirs(os.path.dirname(other))
+    open(other, "wb").close()
+    with pytest.raises(FileExistsError):
+        profiles.ingest_event_export(spark, small, out_dir=out)
+    assert os.path.exists(other)
+
+
 def test_deletion_removes_what_the_preview_counts(spark, small):
     out = _fresh()
     preview = discovery.deletion_preview(spark, small, event="Search", prop=None, value=None)

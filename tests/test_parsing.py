@@ -46,6 +46,17 @@ def test_analysis_events_keep_valid_lines_once(spark):
     assert set(u7.props) == {"price", "cart"}
 
 
+def test_text_after_an_object_and_reasons_of_rejected_lines(spark):
+    # Made-up lines, most of them broken on purpose.
+    good, other = line("Search", "u1", T, "a" * 32), line("Search", "u2", T, "b" * 32)
+    repeated = '{"event":"Search","event":"Search",\t"properties":{"distinct_id":"u","time":1,"q":"} {"}}'
+    lines = {good + "][" + other: "not_json", good + "]": "not_json", good + "}": "not_json", good + "," + other: "not_json", good + " " + other: "not_json",
+             repeated: "duplicate_key", "[" + repeated + "]": "duplicate_key", repeated + "x": "not_json", repeated.replace('"', "'"): "not_json",
+             "[" + good + "]": "bad_shape", good: None, line("Purchase", "u3", T, "c" * 32, cart=[{"a": [{}]}]): None}
+    found = {r.line: r.reason for r in rejected_lines(lines_df(spark, list(lines))).collect()}
+    assert found == {text: reason for text, reason in lines.items() if reason}
+
+
 def test_redelivered_line_keeps_earliest_file(spark):
     a = line("Page View", "u1", T, "a" * 32)
     df = lines_df(spark, [a], "export/2025-03-05/batch-001.jsonl.gz").unionByName(
