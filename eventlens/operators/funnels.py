@@ -425,18 +425,41 @@ def match_every_entry(events: DataFrame, rng: DateRange, steps, window: int = 14
     return wide.withColumnRenamed("t_1", "t1").withColumn("t_1", F.col("t1"))
 
 
-def attempt_chain(spark, entries: DataFrame, mode: str = "basic", n_steps: int = 2,
-                  max_rounds: int = 64) -> DataFrame:
+def follow_jumps(entries: DataFrame, jump: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Ids (nid) of each user's first entry and of all that jumps (nid, j) lead to from there.
+
+    The path is found by pointer doubling: after round j the known set holds
+    its first 2^j entries, so the number of rounds is logarithmic in the
+    longest path. Every round is written as a table in the shared checkpoint
+    folder, so it is computed once and lineage stays short.
+    """
+    from eventlens.session import write_table
+
+    roots = entries.groupBy("distinct_id").agg(F.min(F.struct("t1", "nid")).alias("r")) \
+        .select(F.col("r.nid").alias("nid"))
+    known = write_table(roots, "funnel-attempts")
+    jump = write_table(jump, "funnel-jumps")
+    # After round r, known holds the first 2^r attempts of every user and
+    # jump leads 2^r attempts ahead; once no entry has such a successor,
+    # known is complete.
+    for _ in range(max_rounds):
+        if jump.isEmpty():
+            break
+        reached = known.join(jump, "nid").select(F.col("j").alias("nid"))
+        known = write_table(known.unionByName(reached).distinct(), "funnel-attempts")
+        a, b = jump.alias("a"), jump.alias("b")
+        jump = write_table(a.join(b, F.col("a.j") == F.col("b.nid"))
+                           .select(F.col("a.nid").alias("nid"), F.col("b.j").alias("j")), "funnel-jumps")
+    return known
+
+
+def attempt_chain(spark, entries: DataFrame, mode: str = "basic", n_steps: int = 2) -> DataFrame:
     """Entries that start an attempt under a re-entry mode.
 
     ``basic``: the next attempt starts at the first entry after the deadline.
     ``aggressive``: also right after the attempt converts.
     Each entry points to the entry that would start the next attempt; the
-    attempts are the path from each user's first entry. The path is found
-    by pointer doubling: after round j the known set holds the first 2^j
-    attempts, so the number of rounds is logarithmic in the longest path.
-    The entries and every round are written as tables in the shared
-    checkpoint folder, so each is computed once and lineage stays short.
+    attempts are the path from each user's first entry.
     """
     from eventlens.operators.sequences import MAX_ID, next_after
     from eventlens.session import write_table
@@ -455,22 +478,7 @@ def attempt_chain(spark, entries: DataFrame, mode: str = "basic", n_steps: int =
     targets = entries.select("distinct_id", F.col("t1").alias("tt"), F.col("nid").alias("ti"))
     jump = next_after(probes, targets, ["distinct_id"]).select(
         F.col("pid").alias("nid"), F.col("hit.ti").alias("j")).where(F.col("j").isNotNull())
-    roots = entries.groupBy("distinct_id").agg(F.min(F.struct("t1", "nid")).alias("r")) \
-        .select(F.col("r.nid").alias("nid"))
-    known = write_table(roots, "funnel-attempts")
-    jump = write_table(jump, "funnel-jumps")
-    # After round r, known holds the first 2^r attempts of every user and
-    # jump leads 2^r attempts ahead; once no entry has such a successor,
-    # known is complete.
-    for _ in range(max_rounds):
-        if jump.isEmpty():
-            break
-        reached = known.join(jump, "nid").select(F.col("j").alias("nid"))
-        known = write_table(known.unionByName(reached).distinct(), "funnel-attempts")
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = write_table(a.join(b, F.col("a.j") == F.col("b.nid"))
-                           .select(F.col("a.nid").alias("nid"), F.col("b.j").alias("j")), "funnel-jumps")
-    return entries.join(known, "nid", "left_semi")
+    return entries.join(follow_jumps(entries, jump), "nid", "left_semi")
 
 
 def funnel_attempt_counts(events: DataFrame, rng: DateRange, steps, mode: str = "basic",

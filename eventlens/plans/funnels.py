@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.props import number_prop, text_prop
 from eventlens.operators import funnels as fn
+from eventlens.operators.reentry import best_attempt_counts
 from eventlens.operators.sessions import number_sessions
 from eventlens.plans.common import date_range, events, group_events, with_events
 
@@ -268,6 +269,12 @@ def funnel_totals(spark: SparkSession, root: str, steps=None, window: int = 14,
         .select("step", "event", "attempts", "unique", "conversion_rate_unique")
 
 
+def funnel_optimized_reentry(spark: SparkSession, root: str, steps=None, window: int = 14,
+                             from_date=None, to_date=None) -> DataFrame:
+    """Attempts per step when each window keeps only the user's best attempt."""
+    return best_attempt_counts(events(spark, root), date_range(from_date, to_date), steps or PURCHASE_STEPS, window)
+
+
 def funnel_reentry(spark: SparkSession, root: str, steps=None, mode: str = "aggressive", window: int = 14,
                    from_date=None, to_date=None) -> DataFrame:
     """Attempts per step when a user may start again right after converting as well as after the window."""

@@ -93,11 +93,14 @@ def dedupe(df: DataFrame, payload: list[str]) -> DataFrame:
     """One row per insert_id, the one with the earliest (event_time, file, line_no).
 
     Rows of lines without a sent id carry their generated id, unique per
-    line, so they all stay.
+    line, so they all stay. The property bag is picked by itself, so a query
+    that reads no properties doesn't shuffle them.
     """
-    return (df.groupBy("insert_id")
-            .agg(F.min_by(F.struct(*payload), F.struct("event_time", "file", "line_no")).alias("r"))
-            .select("insert_id", "r.*"))
+    place = F.struct("event_time", "file", "line_no")
+    bags = [c for c in payload if c in ("props", "properties")]
+    rest = F.struct(*[c for c in payload if c not in bags])
+    return (df.groupBy("insert_id").agg(F.min_by(rest, place).alias("r"), *[F.min_by(c, place).alias(c) for c in bags])
+            .select("insert_id", "r.*", *bags))
 
 
 def materialize_row(df: DataFrame) -> DataFrame:
@@ -122,13 +125,11 @@ def _analysis_rows(lines: DataFrame) -> DataFrame:
     bag = F.col("bag")
     did = as_string(F.try_element_at(bag, F.lit("distinct_id")))
     iid = as_text(F.try_element_at(bag, F.lit("$insert_id")))
-    ev = p.select(
-        "file", "line_no", "line", "event_name",
-        did.alias("distinct_id"), time_value(bag).alias("event_time"),
-        iid.alias("insert_id"), strip_lifted(bag).alias("props"))
-    ev = materialize_row(ev).where(F.col("distinct_id").isNotNull() & (F.col("distinct_id") != "")
-                                   & F.col("event_time").isNotNull())
-    return ev.withColumn("insert_id", F.coalesce(F.col("insert_id"), generated_id()))
+    # Only what the filter reads is evaluated here; the other properties are, where a query needs them.
+    lifted = F.struct(did.alias("distinct_id"), time_value(bag).alias("event_time"), iid.alias("insert_id"))
+    ev = p.select("file", "line_no", "line", "event_name", "bag", F.inline(F.array(lifted))).where(
+        F.col("distinct_id").isNotNull() & (F.col("distinct_id") != "") & F.col("event_time").isNotNull())
+    return ev.withColumn("insert_id", F.coalesce(F.col("insert_id"), generated_id())).withColumn("props", strip_lifted(bag)).drop("bag")
 
 
 def analysis_rows(lines: DataFrame) -> DataFrame:
