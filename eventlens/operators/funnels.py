@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.joins import left_with_nulls
 from eventlens.functions.calendar import DateRange, add_interval, seconds_between
 from eventlens.functions.stats import exact_percentiles, safe_ratio
+from eventlens.operators.percentiles import exact_percentiles_by
+from eventlens.session import write_table
 
 MAX_STEPS = 100
 WINDOW_UNITS = ("second", "minute", "hour", "day", "week", "month")
@@ -517,6 +519,24 @@ def step_property_stats(events: DataFrame, rng: DateRange, steps, measure: Colum
                       "mean", "min", "max", F.coalesce("sum", F.lit(0.0)).alias("sum"))
 
 
+def step_property_percentiles(events: DataFrame, rng: DateRange, steps, measure: Column, points: dict[str, float],
+                              window: int = 14, unit: str = "day") -> DataFrame:
+    """Per step: users, how many have a value of ``measure`` on the event that filled the step, and exact percentiles of it."""
+    steps = as_steps(steps)
+    reached = None
+    for k, r in enumerate(match_steps(events, rng, steps, window, unit), start=1):
+        part = r.select(F.lit(k).cast("bigint").alias("step"), "iid")
+        reached = part if reached is None else reached.unionByName(part)
+    named = F.array(*[F.struct(F.lit(k).cast("bigint").alias("step"), F.lit(s.name).alias("event")) for k, s in enumerate(steps, start=1)])
+    # An event can fill steps of several attempts; its value is looked up by its id.
+    values = reached.join(events.select(F.col("insert_id").alias("iid"), measure.alias("v")), "iid")
+    values = write_table(values, "step-values")
+    users = values.groupBy("step").agg(F.count(F.lit(1)).alias("users"))
+    return (events.sparkSession.range(1).select(F.inline(named)).join(users, "step", "left")
+            .join(exact_percentiles_by(values, ["step"], "v", points), "step", "left")
+            .select("step", "event", F.coalesce("users", F.lit(0)).alias("users"), F.coalesce("n", F.lit(0)).alias("n"), *points))
+
+
 def mixed_order_funnel(events: DataFrame, rng: DateRange, blocks: list[list[str]], window: int = 14,
                        unit: str = "day") -> DataFrame:
     """Funnel of blocks done in order, with the steps inside a block in any order.

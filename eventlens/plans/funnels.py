@@ -151,6 +151,19 @@ SELECT CAST(step AS BIGINT) AS step, event, users,
 FROM per_step
 """)
 
+FUNNEL_PROPERTY_PERCENTILES_SQL = with_events(_chain_sql(["View Item", "Add To Cart", "Purchase"]) + """
+, filled AS (SELECT 1 AS step, i1 AS insert_id FROM s1 UNION ALL SELECT 2, i2 FROM s2 UNION ALL SELECT 3, i3 FROM s3)
+, vals AS (
+  SELECT step, CASE WHEN json_type(props, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                    THEN CAST(json_extract(props, '$.price') AS DOUBLE)
+                    WHEN json_type(props, '$.price') = 'VARCHAR' THEN TRY_CAST(trim(props ->> '$.price') AS DOUBLE) END AS v
+  FROM filled JOIN events USING (insert_id))
+SELECT CAST(n.step AS BIGINT) AS step, n.event, count(vals.step) AS users, count(v) AS n, quantile_cont(v, 0.25) AS p25,
+       quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS p75, quantile_cont(v, 0.9) AS p90, quantile_cont(v, 0.99) AS p99
+FROM (VALUES (1, 'View Item'), (2, 'Add To Cart'), (3, 'Purchase')) n(step, event) LEFT JOIN vals ON vals.step = n.step
+GROUP BY n.step, n.event
+""")
+
 FUNNEL_TRENDS_SQL = with_events(_chain_sql(_S) + f"""
 , entered AS (SELECT CAST(date_trunc('week', t1) AS DATE) AS week, count(*) AS entered FROM s1 GROUP BY 1)
 , conv AS (SELECT CAST(date_trunc('week', t1) AS DATE) AS week, count(*) AS converted FROM s{len(_S)} GROUP BY 1)
@@ -229,6 +242,14 @@ def funnel_property_math(spark: SparkSession, root: str, steps=None, prop: str =
                                   number_prop(prop), window)
 
 
+def funnel_property_percentiles(spark: SparkSession, root: str, steps=None, prop: str = "price", window: int = 14,
+                                from_date=None, to_date=None) -> DataFrame:
+    """Per funnel step: exact percentiles of a numeric property on the event that filled it."""
+    points = {"p25": 0.25, "median": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
+    return fn.step_property_percentiles(events(spark, root), date_range(from_date, to_date),
+                                        steps or ["View Item", "Add To Cart", "Purchase"], number_prop(prop), points, window)
+
+
 def funnel_compare(spark: SparkSession, root: str, steps=None, window: int = 14, from_date="2025-05-01",
                    to_date="2025-05-31") -> DataFrame:
     """The ordered funnel of a range beside the same funnel over the preceding equal range."""

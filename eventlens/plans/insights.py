@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import insights as ins
 from eventlens.operators import series as ser
+from eventlens.operators.insights import in_range
+from eventlens.operators.percentiles import exact_percentiles_by
 from eventlens.operators.sessions import sessionize as assign_sessions
 from eventlens.operators.sessions import sessions
 from eventlens.functions.calendar import as_date
-from eventlens.functions.props import text_prop
+from eventlens.functions.props import number_prop, text_prop
 from eventlens.plans.common import date_range, events, now_of, with_events
 
 
@@ -69,6 +71,14 @@ def property_statistics(spark: SparkSession, root: str, event: str = "Purchase",
     return ins.property_statistics(events(spark, root), date_range(from_date, to_date), event, prop)
 
 
+def property_percentiles(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",
+                         from_date=None, to_date=None) -> DataFrame:
+    """Exact daily percentiles (p25 to p99) of a numeric property, however many different values it has."""
+    points = {"p25": 0.25, "median": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+    rows = in_range(events(spark, root), date_range(from_date, to_date), [event])
+    return exact_percentiles_by(rows.select(F.to_date("event_time").alias("day"), number_prop(prop).alias("v")), ["day"], "v", points)
+
+
 def approx_percentiles(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",
                        from_date=None, to_date=None) -> DataFrame:
     """Approximate daily p50 and p90 of a numeric property."""
@@ -380,6 +390,18 @@ SELECT d.day, count(v.v) AS n, coalesce(sum(v.v), 0.0) AS sum, avg(v.v) AS mean,
 FROM days d LEFT JOIN (SELECT * FROM vals WHERE v IS NOT NULL) v ON v.day = d.day GROUP BY d.day
 """)
 
+PROPERTY_PERCENTILES_SQL = with_events("""
+, vals AS (
+  SELECT CAST(event_time AS DATE) AS day,
+         CASE WHEN json_type(props, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(props, '$.price') AS DOUBLE)
+              WHEN json_type(props, '$.price') = 'VARCHAR' THEN TRY_CAST(trim(props ->> '$.price') AS DOUBLE) END AS v
+  FROM events WHERE event_name = 'Purchase' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31')
+SELECT day, count(v) AS n, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS p75,
+       quantile_cont(v, 0.9) AS p90, quantile_cont(v, 0.95) AS p95, quantile_cont(v, 0.99) AS p99
+FROM vals WHERE v IS NOT NULL GROUP BY day
+""")
+
 BREAKDOWN_WITH_TOTAL_SQL = with_events("""
 , pv AS (SELECT CAST(event_time AS DATE) AS day, distinct_id,
                 CASE WHEN json_type(props, '$."$browser"') IS NULL OR json_type(props, '$."$browser"') = 'NULL' THEN NULL
