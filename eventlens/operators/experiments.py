@@ -1,5 +1,5 @@
-"""Feature flags and experiments: assignment, exposure checks, lift,
-attribution and launch impact."""
+"""Feature flags and experiments: assignment, exposure checks, lift and
+launch impact."""
 
 from __future__ import annotations
 
@@ -88,48 +88,6 @@ def experiment_lift(events: DataFrame, experiment: str, metric_event: str = "Pur
                     F.try_divide(F.col("mean") - F.col("control_mean"), se).alias("z"))
 
 
-# Position weights (first, middle, last) of the U, J and inverse-J models.
-POSITION_WEIGHTS = {"u": (0.4, 0.2, 0.4), "j": (0.2, 0.2, 0.6), "inverse_j": (0.6, 0.2, 0.2)}
-ATTRIBUTION_MODELS = ["first", "last", "linear", "participation", "time_decay", "u", "j", "inverse_j"]
-
-
-def attribution(events: DataFrame, conversion: str = "Purchase", touch_prop: str = "utm_source",
-                lookback_days: int = 30, half_life_days: float = 7.0) -> DataFrame:
-    """Credit per (model, source) over each conversion's touches in the lookback."""
-    conv = events.where(F.col("event_name") == conversion).select(
-        "distinct_id", F.col("insert_id").alias("cid"), F.col("event_time").alias("ct"))
-    touch = events.select("distinct_id", "event_time", "insert_id", text_prop(touch_prop).alias("source")) \
-        .where(F.col("source").isNotNull())
-    j = touch.join(conv, "distinct_id").where(
-        (F.col("event_time") < F.col("ct")) & (F.col("event_time") >= add_interval(F.col("ct"), -lookback_days, "day")))
-    w = Window.partitionBy("cid").orderBy("event_time", "insert_id")
-    wa = Window.partitionBy("cid")
-    j = j.select("*", F.row_number().over(w).alias("pos"), F.count("*").over(wa).alias("n"))
-    age = (F.unix_micros("ct") - F.unix_micros("event_time")) / F.lit(86400e6)
-    decay = F.pow(F.lit(0.5), age / F.lit(half_life_days))
-    j = j.withColumn("decay", decay).withColumn("decay_sum", F.sum("decay").over(wa))
-    first, last = F.col("pos") == 1, F.col("pos") == F.col("n")
-    one = F.col("n") == 1
-
-    def positional(wf, wm, wl):
-        two = F.col("n") == 2
-        mid = F.lit(wm) / (F.col("n") - 2)
-        return F.when(one, 1.0).when(two, F.when(first, wf / (wf + wl)).otherwise(wl / (wf + wl))) \
-            .when(first, wf).when(last, wl).otherwise(mid)
-
-    credit = {"first": F.when(first, 1.0).otherwise(0.0), "last": F.when(last, 1.0).otherwise(0.0),
-              "linear": 1.0 / F.col("n"), "participation": F.lit(None),
-              "time_decay": F.col("decay") / F.col("decay_sum")}
-    credit.update({k: positional(*v) for k, v in POSITION_WEIGHTS.items()})
-    rows = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col("source"),
-                                        credit[m].cast("double").alias("c")) for m in ATTRIBUTION_MODELS
-                               if m != "participation"]))
-    per = j.select(rows.alias("r")).select("r.*")
-    part = j.select("cid", "source").distinct().select(F.lit("participation").alias("model"), "source",
-                                                       F.lit(1.0).alias("c"))
-    return per.unionByName(part).groupBy("model", "source").agg(F.sum("c").alias("credit"))
-
-
 def launch_impact(events: DataFrame, rng: DateRange, feature_event: str, feature: str,
                   metric_event: str = "Purchase", days: int = 14) -> DataFrame:
     """Metric per active user-day in the ``days`` before and after each adopter's first use."""

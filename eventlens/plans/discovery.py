@@ -9,6 +9,7 @@ from eventlens.operators import discovery as dc
 from eventlens.operators import experiments as ex
 from eventlens.operators import governance as gv
 from eventlens.operators import monitoring as mon
+from eventlens.operators.attribution import attribution as share_credit
 from eventlens.plans.common import SPAN, date_range, events, with_events
 from eventlens.sources.profiles import current_profiles
 from eventlens.session import scratch_path, write_table
@@ -167,7 +168,7 @@ def experiment_lift(spark: SparkSession, root: str, experiment: str = "checkout-
 
 def attribution(spark: SparkSession, root: str) -> DataFrame:
     """Purchase credit across utm_source touches by model."""
-    return ex.attribution(events(spark, root))
+    return share_credit(events(spark, root))
 
 
 def launch_impact(spark: SparkSession, root: str, feature: str = "export_csv",
