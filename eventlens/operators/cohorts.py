@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange, day_spine
-from eventlens.functions.props import as_number, as_text, prop
+from eventlens.functions.props import as_number, as_text, is_present, prop
+from eventlens.operators.percentiles import exact_percentiles_by
 
 OPS = {"at_least": lambda c, n: c >= n, "at_most": lambda c, n: c <= n, "exactly": lambda c, n: c == n,
        "greater": lambda c, n: c > n, "less": lambda c, n: c < n}
@@ -33,6 +36,38 @@ class Did:
     where: Column | None = field(default=None, compare=False)
 
 
+@dataclass(frozen=True)
+class Measured:
+    """An aggregate of ``prop`` over a user's ``event`` events in ``dates``, compared with ``n``.
+
+    total, average, min, max and median read numbers and numeric text;
+    unique counts distinct values of any type. total and unique of nothing
+    are 0, and the other aggregates of nothing fail any comparison.
+    """
+
+    event: str
+    aggregate: str
+    prop: str
+    op: str
+    n: float
+    dates: DateRange | None = None
+
+    def rows(self) -> Column:
+        of_event = F.col("event_name") == self.event
+        return of_event & self.dates.contains("event_time") if self.dates else of_event
+
+    def column(self) -> Column:
+        """The aggregate over a group of events; a median is computed apart."""
+        v = prop(self.prop)
+        if self.aggregate == "unique":  # the text "5" is not the number 5
+            value = F.struct((F.schema_of_variant(v) == "STRING").alias("is_text"), as_text(v).alias("value"))
+            return F.count_distinct(F.when(self.rows() & is_present(v), value))
+        number = F.when(self.rows(), as_number(v))
+        if self.aggregate == "total":
+            return F.coalesce(F.sum(number), F.lit(0.0))
+        return {"average": F.avg, "min": F.min, "max": F.max}[self.aggregate](number)
+
+
 @dataclass(frozen=True)
 class Has:
     """A profile property compared with a value: equals, not_equals, contains, is_set, is_not_set,
@@ -123,6 +158,35 @@ def members(definition, events: DataFrame, profiles: DataFrame | None, now: dt.d
     return pop.where(expr(definition)).select("distinct_id")
 
 
+def measured_members(definition, events: DataFrame) -> DataFrame:
+    """Users with events who satisfy a tree of ``Measured`` tests.
+
+    All tests become columns of one grouped pass, and the tree becomes one
+    expression over them. Medians are the exception: each takes a pass of its
+    own, as one user may have more values than fit into a task.
+    """
+    tests = dict.fromkeys(_leaves(definition, []))
+    names = {t: f"_m{i}" for i, t in enumerate(tests)}
+    grouped = [t.column().alias(names[t]) for t in tests if t.aggregate != "median"]
+    users = events.groupBy("distinct_id").agg(*grouped) if grouped else events.select("distinct_id").distinct()
+    for t in tests:
+        if t.aggregate == "median":
+            values = events.where(t.rows()).select("distinct_id", as_number(prop(t.prop)).alias("x"))
+            medians = exact_percentiles_by(values, ["distinct_id"], "x", {names[t]: 0.5}).drop("n")
+            users = users.join(medians, "distinct_id", "left")
+
+    def holds(node) -> Column:
+        if isinstance(node, All):
+            return reduce(and_, map(holds, node.parts), F.lit(True))
+        if isinstance(node, Any):
+            return reduce(or_, map(holds, node.parts), F.lit(False))
+        if isinstance(node, Not):
+            return ~holds(node.part)
+        return F.coalesce(OPS[node.op](F.col(names[node]), F.lit(node.n)), F.lit(False))
+
+    return users.where(holds(definition)).select("distinct_id")
+
+
 def aggregate_threshold(events: DataFrame, rng: DateRange, event: str, prop_name: str, threshold: float,
                         agg: str = "sum") -> DataFrame:
     fns = {"sum": F.sum, "average": F.avg, "min": F.min, "max": F.max}

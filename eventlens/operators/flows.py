@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.calendar import DateRange, add_interval, seconds_between
 from eventlens.functions.stats import exact_percentiles, safe_ratio
 from eventlens.operators.sequences import first_k
+from eventlens.operators.sessions import DEFAULT_GAP_SECONDS, number_sessions
 
 PRUNED = "PRUNED"
 MAX_DEPTH = 5
@@ -288,6 +289,39 @@ def every_anchor_journeys(events: DataFrame, rng: DateRange, anchor: str, forwar
         .select("journey", "distinct_id", "step", "event")
 
 
+def session_journeys(events: DataFrame, rng: DateRange, anchor: str, forward: int = 3,
+                     gap_seconds: int = DEFAULT_GAP_SECONDS, place: str | Column = "insert_id") -> DataFrame:
+    """Each session's first anchor event in the range and the next ``forward`` events of that session.
+
+    ``place`` orders events that share a time. Events are numbered within
+    each hour of a session. One row per hour then tells how many events came
+    before it and where the anchor is, so a session that never pauses is
+    spread over as many tasks as it has hours. Rows: ``distinct_id``,
+    ``session_index``, ``step``, ``event``.
+    """
+    if not 1 <= forward <= MAX_DEPTH:
+        raise ValueError("forward must be 1 to 5")
+    session = ["distinct_id", "session_index"]
+    hour = [*session, "_hour"]
+    ev = number_sessions(events, gap_seconds).withColumn("_hour", F.date_trunc("hour", "event_time"))
+    ev = ev.withColumn("_n", F.row_number().over(Window.partitionBy(*hour).orderBy("event_time", place)))
+    starts = (F.col("event_name") == anchor) & rng.contains("event_time")
+    hours = ev.groupBy(*hour).agg(F.count("*").alias("_size"), F.min(F.when(starts, F.col("_n"))).alias("_start"))
+    earlier = Window.partitionBy(*session).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    hours = hours.withColumn("_anchor", F.min(F.col("_before") + F.col("_start")).over(Window.partitionBy(*session)))
+    reached = (F.col("_before") + F.col("_size") >= F.col("_anchor")) & (F.col("_before") < F.col("_anchor") + forward)
+    hours = hours.where(reached).select(*hour, (F.col("_before") - F.col("_anchor")).alias("_shift"))
+    return ev.join(hours, hour).withColumn("step", (F.col("_n") + F.col("_shift")).cast("bigint")) \
+        .where(F.col("step").between(0, forward)).select(*session, "step", F.col("event_name").alias("event"))
+
+
+def session_nodes(j: DataFrame) -> DataFrame:
+    """Sessions and distinct users per (step, event) of journeys within sessions."""
+    return j.groupBy("step", "event").agg(F.count("*").cast("bigint").alias("sessions"),
+                                          F.countDistinct("distinct_id").cast("bigint").alias("users"))
+
+
 def journey_nodes(j: DataFrame) -> DataFrame:
     """Journeys and distinct users per (step, event) of total-counting journeys."""
     return j.groupBy("step", "event").agg(F.count("*").cast("bigint").alias("journeys"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange, as_date, as_datetime
 from eventlens.functions.props import as_string, prop
-from eventlens.sources.export_lines import analysis_events
+from eventlens.sources.export_lines import GENERATED, analysis_events, analysis_rows, dedupe
 from eventlens.sources.tables import read_lines
 
 # The activity span of the export and the instant queries treat as "now".
@@ -31,6 +31,18 @@ def events(spark: SparkSession, root: str) -> DataFrame:
     return analysis_events(read_lines(spark, root))
 
 
+def placed_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events without properties, with ``place``: a user's events in the order they were sent.
+
+    Events that share a time go by insert id; those sent without one come
+    last, as their lines stand in the export.
+    """
+    rows = dedupe(analysis_rows(read_lines(spark, root)), ["event_name", "distinct_id", "event_time", "file", "line_no"])
+    unsent = F.col("insert_id").startswith(GENERATED)
+    place = F.struct("event_time", unsent.alias("unsent"), F.when(~unsent, F.col("insert_id")).alias("id"), "file", "line_no")
+    return rows.select("insert_id", "event_name", "distinct_id", "event_time", place.alias("place"))
+
+
 def group_events(spark: SparkSession, root: str, group_prop: str = "company_id") -> DataFrame:
     """Events with a group, such as the user's company, in the place of the user.
 
@@ -48,7 +60,7 @@ def group_events(spark: SparkSession, root: str, group_prop: str = "company_id")
 # line_no); lines without one each get an id hashed from file, line_no and line.
 EVENTS_SQL = """
 events AS (
-  SELECT insert_id, event_name, distinct_id, event_time, props
+  SELECT insert_id, event_name, distinct_id, event_time, props, file, line_no
   FROM (
     SELECT *, row_number() OVER (PARTITION BY insert_id ORDER BY event_time, file, line_no) AS rn
     FROM (

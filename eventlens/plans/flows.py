@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.props import text_prop
 from eventlens.operators import flows as fl
 from eventlens.operators.sessions import sessionize
-from eventlens.plans.common import date_range, events, group_events, with_events
+from eventlens.plans.common import date_range, events, group_events, placed_events, with_events
 
 
 def _journeys(spark, root, anchor="Add To Cart", forward=3, reverse=0, window=7,
@@ -276,3 +276,25 @@ def flow_multi_anchor(spark: SparkSession, root: str, from_date=None, to_date=No
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def flow_by_session(spark: SparkSession, root: str, anchor: str = "Add To Cart", forward: int = 3, gap_minutes: int = 30,
+                    from_date=None, to_date=None) -> DataFrame:
+    """What follows an event within the same session: sessions and users per step and event."""
+    j = fl.session_journeys(placed_events(spark, root), date_range(from_date, to_date), anchor, forward, gap_minutes * 60, "place")
+    return fl.session_nodes(j)
+
+
+FLOW_BY_SESSION_SQL = with_events("""
+, placed AS (SELECT *, row_number() OVER (PARTITION BY distinct_id ORDER BY event_time, starts_with(insert_id, 'gen-'),
+                                          CASE WHEN NOT starts_with(insert_id, 'gen-') THEN insert_id END, file, line_no) AS n
+             FROM events)
+, cuts AS (SELECT *, event_time - lag(event_time) OVER (PARTITION BY distinct_id ORDER BY n) > INTERVAL 30 MINUTE AS cut FROM placed)
+, numbered AS (SELECT *, count(*) FILTER (cut) OVER (PARTITION BY distinct_id ORDER BY n) AS session FROM cuts)
+, anchors AS (SELECT distinct_id, session, min(n) AS first FROM numbered
+              WHERE event_name = 'Add To Cart' AND CAST(event_time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+              GROUP BY ALL)
+SELECT CAST(n - first AS BIGINT) AS step, event_name AS event, count(*) AS sessions, count(DISTINCT distinct_id) AS users
+FROM numbered JOIN anchors USING (distinct_id, session)
+WHERE n - first BETWEEN 0 AND 3 GROUP BY ALL
+""")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.calendar import as_datetime
+from eventlens.functions.calendar import DateRange, as_datetime
 from eventlens.functions.joins import small_side
 from eventlens.functions.props import number_prop, prop, text_prop
 from eventlens.operators import cohorts as co
@@ -266,6 +266,30 @@ def cohort_aggregate(spark: SparkSession, root: str, now=None) -> DataFrame:
     return _cohort(spark, root, big_spenders(), now)
 
 
+def cohort_by_aggregates(spark: SparkSession, root: str, definition=None, from_date=None, to_date=None) -> DataFrame:
+    """Users whose sums, means and distinct counts of event properties meet a nested definition.
+
+    By default: big buyers who put cheap items into the cart, and everyone who viewed many items.
+    """
+    dates = date_range(from_date, to_date, DateRange.of("2025-05-01", "2025-05-31"))
+    definition = definition or co.Any((
+        co.All((co.Measured("Purchase", "total", "price", "at_least", 200, dates),
+                co.Measured("Add To Cart", "average", "price", "at_most", 250, dates))),
+        co.Measured("View Item", "unique", "Item ID", "at_least", 5, dates)))
+    return co.measured_members(definition, events(spark, root))
+
+
+COHORT_BY_AGGREGATES_SQL = with_events("""
+, may AS (SELECT distinct_id, event_name, TRY_CAST(props ->> '$.price' AS DOUBLE) AS price, props -> '$."Item ID"' AS item
+          FROM events WHERE CAST(event_time AS DATE) BETWEEN DATE '2025-05-01' AND DATE '2025-05-31')
+, buyers AS (SELECT distinct_id FROM may WHERE event_name = 'Purchase' GROUP BY ALL HAVING sum(price) >= 200)
+, thrifty AS (SELECT distinct_id FROM may WHERE event_name = 'Add To Cart' GROUP BY ALL HAVING avg(price) <= 250)
+, viewers AS (SELECT distinct_id FROM may WHERE event_name = 'View Item' AND json_type(item) <> 'NULL'
+              GROUP BY ALL HAVING count(DISTINCT item) >= 5)
+(SELECT * FROM buyers INTERSECT SELECT * FROM thrifty) UNION SELECT * FROM viewers
+""")
+
+
 def cohort_did_not(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Known users (profiles or events) without a purchase in the 30 days before now."""
     return _cohort(spark, root, co.Did("Purchase", "exactly", 0, within_days=30), now)

@@ -77,10 +77,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .select("file", "line_no", "line", "reason")
 
 
+GENERATED = "gen-"
+
+
 def generated_id() -> F.Column:
     # Lines without $insert_id get an id from their own content. Sent ids are
     # 32 hex digits; these are longer and prefixed, so they never collide.
-    return F.concat(F.lit("gen-"), F.sha2(F.concat_ws("\n", F.col("file"),
+    return F.concat(F.lit(GENERATED), F.sha2(F.concat_ws("\n", F.col("file"),
                                                       F.col("line_no").cast("string"),
                                                       F.col("line")), 256))
 

@@ -12,7 +12,7 @@ import pytest
 
 from compare import duckdb_rows, same_rows
 
-MODULES = ["insights", "funnels", "retention", "flows", "discovery", "profiles"]
+MODULES = ["insights", "funnels", "retention", "flows", "discovery", "profiles", "reports"]
 
 
 def _cases():
