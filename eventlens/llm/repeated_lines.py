@@ -2,21 +2,26 @@
 
 Each document is a sequence of line ids. Prefix doubling names the runs of 1,
 2, 4, ... lines from every position, and two overlapping names identify a run
-of any length, so equal runs have equal names wherever they stand. The
-suffixes that share a run of sufficient length form an interval of the suffix
-array, with that run as common prefix; grouping by name finds the interval
-without sorting suffixes. The first suffix keeps the run, later copies are
-deleted. Overlapping runs add up to the longest repeated ones.
+of any length, so equal runs have equal names wherever they stand. These names
+are the ranks of the suffix array: suffixes are sorted by the name of their
+shortest run of sufficient length, then by place. Neighbours with that run as
+common prefix form an interval, whose first suffix keeps the run; later copies
+are deleted. Overlapping runs add up to the longest repeated ones.
+
+The array is sorted in slices of documents, so that copies of a very common
+line are spread over many tasks. Only the first suffix of each interval in a
+slice then meets those of other slices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventlens.llm.keys import row_key
 from eventlens.llm.spans import let
 
 LEAST_CHARS = 20  # of a run; shorter ones recur by chance
+SLICES = 1024  # of documents; at most as many suffixes with the same name meet in one task
 LEVELS = 5  # a run of that size has fewer than 2^5 lines, as each has a character
 
 
@@ -50,6 +55,16 @@ def _with_runs(rows: DataFrame, lines: Column) -> DataFrame:
         "step", *(f"{c}{k}" for k in range(LEVELS) for c in ("id", "size")))
 
 
+def _later_copies(suffixes: DataFrame) -> DataFrame:
+    """Suffixes that share their name with one at an earlier place. Rows that share name and place count as one."""
+    def neighbours(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.withColumn("before", F.lag("place").over(Window.partitionBy(*keys).orderBy("place")))
+
+    in_slices = neighbours(suffixes, "name", "slice")
+    heads = neighbours(in_slices.where("before is null").drop("before"), "name")
+    return in_slices.where("place > before").unionByName(heads.where("place > before"))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(text_key, id_key, lines): which lines of each document are later copies, by index from 0."""
     at_line = F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(
@@ -67,11 +82,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     line_at = F.transform("lines", lambda x: x["at"])
     covered = let(line_at, lambda at: F.transform(wanted, lambda r: F.struct(
         r["name"].alias("name"), F.slice(at, r["at"] + 1, r["n"]).alias("covers"))))
-    runs = rows.select("text_key", "id_key", "order", F.explode(covered).alias("r"))
-    runs = runs.select("text_key", "id_key", F.col("r.name").alias("name"), F.col("r.covers").alias("covers"),
-                       F.struct("order", "id_key", "text_key", F.col("r.covers")[0].alias("at")).alias("place"))
-    first = runs.groupBy("name").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = runs.join(first, "name").where("place > first").select("text_key", "id_key", "covers")
+    suffixes = rows.select("text_key", "id_key", "order", F.explode(covered).alias("r")).select(
+        F.col("r.name").alias("name"), F.pmod(F.xxhash64("text_key", "id_key"), F.lit(SLICES)).alias("slice"),
+        F.struct("order", "id_key", "text_key", F.col("r.covers")[0].alias("at")).alias("place"), F.col("r.covers").alias("covers"))
+    later = _later_copies(suffixes).select("place.text_key", "place.id_key", "covers")
     return later.groupBy("text_key", "id_key").agg(F.array_distinct(F.flatten(F.collect_list("covers"))).alias("lines"))
 
 
