@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventlens.llm.samples import spread_sample
 from eventlens.llm.spans import apart_from, let, matches, part, pieces, scan
 from eventlens.llm.trees import boosted_chance, fit_trees
 from eventlens.session import write_table
@@ -56,8 +55,8 @@ EVERYDAY_FORMS += [
     "stared at one dot moving", "look at this dot on", "points at the dot in", "arrived at noon dot and", "was at every dot of",
     "order ####-####-##", "order *###-####", "part ##-####-##", "part nr. ###-####-#", "room ###-##-##", "item ### ### ###", "invoice 20##-#####",
     "ticket ####-####", "####-####-##", "article ###.###.##", "serial ####-####-####-####"]
-FORM_ROWS = 300  # documents in whose surroundings each form is tried
-SAMPLE_ROWS = 4_000  # documents that the trees learn from
+FORM_ROWS = 300  # documents, at least, in whose surroundings each form is tried
+FORM_SHARE = 0.075  # what made-up numbers weigh: as if each form were tried in this share of all documents
 PRECISION = 0.95  # that the threshold of each kind must reach on examples kept from the trees
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 NEAR = 24  # characters of surroundings
@@ -135,11 +134,16 @@ def _proposed(text: Column) -> Column:
     return F.concat(*(_spans(text, p, KINDS.index(k)) for k, p in PROPOSED.items()))
 
 
-def _in_place(rows: DataFrame, forms: list[str], label: float) -> DataFrame:
-    """Examples (f, label): what is proposed once a number of each form replaces the first number of a text."""
+def _in_place(rows: DataFrame, forms: list[str], label: float, share: float) -> DataFrame:
+    """Examples (f, label): what is proposed once a number of some form replaces the first number of a text.
+
+    Each form is tried in this share of the texts, by a hash of both.
+    """
     text = F.col("text")
+    tried = lambda form: F.pmod(F.xxhash64("hash", form), F.lit(1 << 20)) < int(share * (1 << 20))
     places = rows.select("text", matches(text, r"[+(]?[0-9][0-9().\x20/-]*+").alias("numbers")).where("size(numbers) > 0")
-    places = places.select("text", F.col("numbers")[0].alias("first"), F.explode(F.array(*map(F.lit, forms))).alias("form"))
+    places = places.select("text", F.col("numbers")[0].alias("first"), F.xxhash64("text").alias("hash"))
+    places = places.select("text", "first", F.explode(F.filter(F.array(*map(F.lit, forms)), tried)).alias("form"))
     start, end = F.col("first.start"), F.col("first.end")
     before = F.substring(text, F.greatest(F.lit(1), start + 1 - NEAR), F.least(F.lit(NEAR), start))
     digit = lambda i, n: F.pmod(F.xxhash64("before", "after", "form", i), F.lit(n))
@@ -154,33 +158,37 @@ def _in_place(rows: DataFrame, forms: list[str], label: float) -> DataFrame:
     return _examples(places, own, label)
 
 
-def train(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS):
-    """(model, thresholds by kind) from the spans of at most ``sample_rows`` documents, or None without examples.
+def train(docs: DataFrame, text_col: str = "text"):
+    """(model, thresholds by kind) from the spans of all documents, or None without examples.
 
     Good examples are checked spans. Bad ones are runs of digits inside
     longer codes, and numbers of two to eight digits that stand alone. Texts
     may hold few grouped numbers and spelled-out addresses, so both have
     made-up ones as well: phone and identity numbers are good, dates, versions,
     thousands, order and part numbers bad, and so are "at" and "dot" as plain
-    words. The documents are spread over the whole table. A third
-    of the examples is kept back to find, for each kind, the smallest chance
-    from which on enough spans are good.
+    words. In a large table each document tries about one of these forms, which
+    weighs more in turn. Examples that look the same to the trees are counted
+    and learned from once, with their number as weight. A third of the
+    examples is kept back to find, for each kind, the smallest chance from
+    which on enough spans are good.
     """
-    rows = write_table(spread_sample(docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9]{3}|@")), "text", sample_rows), "sample")
+    rows = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9]{3}|@"))
     text = F.col("text")
     bad = F.concat(_spans(text, r"(?<=[A-Za-z_])[0-9]{3,}+|[0-9]{3,}+(?=[A-Za-z_])", 2),
                    _spans(text, r"(?<![0-9A-Za-z.,+-])[0-9]{2,8}+(?![0-9A-Za-z.,-])", 3))
-    both = _examples(rows, checked_spans(text), 1.0).union(_examples(rows, bad, 0.0))
-    places = rows.where(F.col("text").rlike("[0-9]")).limit(FORM_ROWS)
-    both = both.union(_in_place(places, PERSONAL_FORMS, 1.0)).union(_in_place(places, EVERYDAY_FORMS, 0.0))
-    examples = write_table(both, "examples")
-    model = fit_trees(GBTClassifier(maxIter=16, maxDepth=4, maxBins=32, seed=11),
-                      examples.where("not f.kept").select("f.*", "label").coalesce(2), FEATURES)
+    found = _examples(rows, checked_spans(text), 1.0).union(_examples(rows, bad, 0.0))
+    least = FORM_ROWS / max(FORM_ROWS, docs.count())
+    share = max(least, 1 / len(PERSONAL_FORMS + EVERYDAY_FORMS))
+    made_up = _in_place(rows, PERSONAL_FORMS, 1.0, share).union(_in_place(rows, EVERYDAY_FORMS, 0.0, share))
+    both = found.withColumn("n", F.lit(1.0)).union(made_up.withColumn("n", F.lit(max(1.0, FORM_SHARE / share))))
+    examples = write_table(both.groupBy("f", "label").agg(F.sum("n").alias("n")).orderBy("f", "label"), "examples")
+    model = fit_trees(GBTClassifier(maxIter=16, maxDepth=4, maxBins=32, seed=11, weightCol="n"),
+                      examples.where("not f.kept").select("f.*", "label", "n").coalesce(2 + examples.count() // 50_000), FEATURES)
     if model is None:
         return None
-    tried = examples.where("f.kept").select(F.col("f.rank").cast("int").alias("rank"), "label",
+    tried = examples.where("f.kept").select(F.col("f.rank").cast("int").alias("rank"), "label", "n",
                                           F.floor(boosted_chance(model, FEATURES, F.col("f")) * 20).alias("step"))
-    counts = tried.groupBy("rank", "step").agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
+    counts = tried.groupBy("rank", "step").agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")).collect()
     thresholds = {}
     for rank in range(len(KINDS)):
         thresholds[rank] = 0.95
