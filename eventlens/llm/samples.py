@@ -20,9 +20,3 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
               .groupBy("doc_id").agg(F.min(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
-
-
-def spread_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
-    """About ``size`` rows, and never more, from all over the table, by a hash of the column ``by``."""
-    share = size / max(size, rows.count())
-    return rows.where(F.pmod(F.xxhash64(by), F.lit(1 << 30)) < int(share * (1 << 30))).limit(size)

@@ -13,7 +13,6 @@ import random
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventlens.llm.samples import spread_sample
 from eventlens.llm.spans import apart_from, let, matches, part, pieces
 from eventlens.llm.trees import fit_trees, forest_votes
 from eventlens.session import write_table
@@ -26,7 +25,7 @@ VALUE = r"(?i)^[a-z0-9_-]++[\"']?+\s*+(?:=>|:=|[=:])\s*+[\"']?+"  # what stands
 WORDS = "the|and|ing|ion|test|example|sample|user|name|data|file|config|index|page|image|version|http|www|com"
 SECRET_WORDS = r"(?i)(token|secret|passw|pwd|credential|api.?key|access.?key|private.?key|auth|bearer)"
 DIGEST_WORDS = r"(?i)(sha|md5|commit|checksum|digest|hash|revision|uuid|etag|card|order|invoice)"
-SAMPLE_ROWS = 20_000  # documents that findings are labelled in, if none are given
+MADE_UP_UP_TO = 20_000  # labelled findings beside which made-up ones count once; beside more, they count as much more
 NEAR = 24
 LEAST_VOTES = 0.5
 FEATURES = ["size", "distinct", "changes", "digits", "capitals", "words", "test_path", "secret_word", "digest_word", "letters_near"]
@@ -103,15 +102,14 @@ def made_up_lines(count: int = 400, seed: int = 5) -> tuple[list[str], list[str]
     return good, bad + [assigned(digests, digest()) for _ in range(count // 2)]
 
 
-def labelled_findings(docs: DataFrame, text_col: str = "text", path_col: str | None = None, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Findings (f, label) from at most ``rows`` documents with candidates, labelled by how they are written.
+def labelled_findings(docs: DataFrame, text_col: str = "text", path_col: str | None = None) -> DataFrame:
+    """Findings (f, label, n) from all documents with candidates, labelled by how they are written; ``n`` is their weight.
 
     A value assigned to a name like password or key counts as a secret if it is
     long and quoted. One that follows a word like commit or checksum, or holds
     digits only, does not. Others are left out. Texts may hold few of either,
-    so made-up ones are added. The documents are spread over the whole table.
+    so made-up ones are added, in proportion to the others in a large table.
     """
-    picked = write_table(spread_sample(docs.where(F.col(text_col).rlike(CANDIDATE)), text_col, rows), "sample")
 
     def described(texts: DataFrame, text: str, path: str | None) -> DataFrame:
         found = _candidates(texts, text, path, [])
@@ -121,10 +119,12 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", path_col: str | N
 
     named, digest = F.col("f.secret_word") == 1, F.col("f.digest_word") == 1
     label = F.when(digest | F.col("hit").rlike("^[0-9-]+$"), 0.0).when(named & F.col("hit").rlike(f"^{CANDIDATE}$"), 1.0)
-    found = described(picked, text_col, path_col).select("f", label.alias("label")).where("label is not null")
+    found = described(docs.where(F.col(text_col).rlike(CANDIDATE)), text_col, path_col).select("f", label.alias("label"))
+    found = write_table(found.where("label is not null").withColumn("n", F.lit(1.0)), "labelled")
+    weight = F.lit(max(1.0, found.count() / MADE_UP_UP_TO))
     for lines, known in zip(made_up_lines(), (1.0, 0.0)):
         texts = docs.sparkSession.range(1).select(F.explode(F.split(F.lit("\n".join(lines)), "\n")).alias("text"))
-        found = found.union(described(texts, "text", None).select("f", F.lit(known).alias("label")))
+        found = found.union(described(texts, "text", None).select("f", F.lit(known).alias("label"), weight.alias("n")))
     return found
 
 
@@ -135,13 +135,14 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", path_
     ``secrets`` is an array of (start, end, votes) in code points, ends
     exclusive, with the share of trees that take it for a secret; its values
     are not repeated in the result. ``findings`` has labelled examples
-    (f, label) as labelled_findings makes them, which is the default. Without
+    (f, label, and n if weighted) as labelled_findings makes them, which is the default. Without
     examples of both labels every candidate stays, with null votes. Null and
     empty texts have none. Repeated rows have the same result each.
     """
     examples = write_table(findings if findings is not None else labelled_findings(docs, text_col, path_col), "findings")
-    forest = fit_trees(RandomForestClassifier(numTrees=21, maxDepth=6, maxBins=24, seed=3),
-                       examples.select("f.*", "label").coalesce(2), FEATURES)
+    weight = F.col("n") if "n" in examples.columns else F.lit(1.0)
+    forest = fit_trees(RandomForestClassifier(numTrees=21, maxDepth=6, maxBins=24, seed=3, weightCol="n"),
+                       examples.select("f.*", "label", weight.alias("n")).coalesce(2 + examples.count() // 50_000), FEATURES)
     rows = _candidates(docs, text_col, path_col, keep)
     judged = let(pieces(F.coalesce("__text", F.lit(""))), lambda cut: F.transform(
         "__hits", lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end"), _described(cut, h, F.col("__path")).alias("f"))))
