@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from eventlens.functions.calendar import DateRange
-from eventlens.operators import discovery, funnels
+from eventlens.operators import discovery, flows, funnels
 
 T = dt.datetime(2025, 3, 3, 12, 0, 0)
 RNG = DateRange(dt.date(2025, 3, 1), dt.date(2025, 3, 31))
@@ -30,6 +30,7 @@ def counted_events(spark):
 @pytest.mark.parametrize("job, expected", [
     (lambda ev: funnels.funnel_attempt_counts(ev, RNG, ["A", "B", "C"], "basic", 14), {(1, 1), (2, 1), (3, 1)}),
     (lambda ev: discovery.similar_events(ev, "a"), {(1, "A")}),
+    (lambda ev: flows.every_anchor_journeys(ev, RNG, "A", 2, 1).groupBy("step", "event").count(), {(0, "A", 4), (1, "B", 4), (2, "C", 4)}),
 ])
 def test_events_are_read_once(spark, job, expected):
     ev, read = counted_events(spark)
