@@ -1,13 +1,15 @@
-"""Jobs of several rounds read their events once."""
+"""Jobs of several rounds read their events once, and properties stay small in shuffles."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
+from lines import line, lines_df
 
 from eventlens.functions.calendar import DateRange
 from eventlens.operators import discovery, flows, funnels
+from eventlens.sources.export_lines import analysis_events
 
 T = dt.datetime(2025, 3, 3, 12, 0, 0)
 RNG = DateRange(dt.date(2025, 3, 1), dt.date(2025, 3, 31))
@@ -36,3 +38,10 @@ def test_events_are_read_once(spark, job, expected):
     ev, read = counted_events(spark)
     assert {tuple(r) for r in job(ev).collect()} == expected
     assert read.value == 12
+
+
+def test_properties_are_shuffled_as_one_value(spark):
+    ev = analysis_events(lines_df(spark, [line("Search", "u1", T, "a" * 32, q="x")]))
+    plan = ev._jdf.queryExecution().executedPlan().toString()
+    exchanged = plan[plan.index("Exchange hashpartitioning"):]
+    assert "map_filter" in plan and "map_filter" not in exchanged
