@@ -45,3 +45,9 @@ def test_properties_are_shuffled_as_one_value(spark):
     plan = ev._jdf.queryExecution().executedPlan().toString()
     exchanged = plan[plan.index("Exchange hashpartitioning"):]
     assert "map_filter" in plan and "map_filter" not in exchanged
+
+
+def test_properties_are_built_only_where_a_query_reads_them(spark):
+    ev = analysis_events(lines_df(spark, [line("Search", "u1", T, "a" * 32, q="x")]))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "$[0].properties" in plan(ev) and "$[0].properties" not in plan(ev.select("event_name", "event_time"))
