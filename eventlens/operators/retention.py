@@ -49,10 +49,17 @@ def bucket_start(start: Column, n: Column, unit: str) -> Column:
 
 
 def returns(events: DataFrame, b: DataFrame, ret: str | None, unit: str) -> DataFrame:
-    """Distinct (user, bucket) pairs with a return strictly after birth."""
+    """Distinct (user, bucket) pairs with a return strictly after birth.
+
+    A bucket is at least a day long, so the first and the last event of a day
+    lie in all buckets that the user's events of that day lie in. Only these
+    two are joined, however many events a user sends.
+    """
     ev = events if ret is None else events.where(F.col("event_name") == ret)
-    j = ev.select("distinct_id", F.col("event_time").alias("rt")).join(b.select("distinct_id", "bt"), "distinct_id")
-    j = j.where(F.col("rt") > F.col("bt"))
+    days = ev.groupBy("distinct_id", F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).alias("day")) \
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    j = days.join(b.select("distinct_id", "bt"), "distinct_id") \
+        .select("distinct_id", "bt", F.explode(F.array("first", "last")).alias("rt")).where(F.col("rt") > F.col("bt"))
     return j.select("distinct_id", age_bucket(F.col("bt"), F.col("rt"), unit).alias("bucket")).distinct()
 
 

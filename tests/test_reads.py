@@ -8,7 +8,7 @@ import pytest
 from lines import line, lines_df
 
 from eventlens.functions.calendar import DateRange
-from eventlens.operators import discovery, flows, funnels
+from eventlens.operators import discovery, flows, funnels, retention
 from eventlens.sources.export_lines import analysis_events
 
 T = dt.datetime(2025, 3, 3, 12, 0, 0)
@@ -51,3 +51,19 @@ def test_properties_are_built_only_where_a_query_reads_them(spark):
     ev = analysis_events(lines_df(spark, [line("Search", "u1", T, "a" * 32, q="x")]))
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
     assert "$[0].properties" in plan(ev) and "$[0].properties" not in plan(ev.select("event_name", "event_time"))
+
+
+def busy_user(spark):
+    """A made-up user with an event every ten minutes of three days, and an hour's pause in each."""
+    times = [T + dt.timedelta(minutes=10 * k) for k in range(432) if k % 144 not in range(60, 66)]
+    return spark.createDataFrame([("u1", "A", t, f"{k:032x}") for k, t in enumerate(times)], SCHEMA), times
+
+
+def test_returns_join_two_events_of_a_day(spark):
+    ev, times = busy_user(spark)
+    born = spark.createDataFrame([("u1", times[5])], "distinct_id string, bt timestamp")
+    for unit, seconds in (("day", 86_400), ("week", 604_800)):
+        got = retention.returns(ev, born, None, unit)
+        assert {r.bucket for r in got.collect()} == {int((t - times[5]).total_seconds() // seconds) for t in times if t > times[5]}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(event_time" in plan[plan.index("Join"):]
