@@ -60,8 +60,21 @@ def sessionize(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
 
 
 def sessions(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """One row per session: ``distinct_id, session_index, start, end, events``."""
-    s = number_sessions(events.select("distinct_id", "event_time", "insert_id"), gap_seconds)
-    return s.groupBy("distinct_id", "session_index").agg(
-        F.min("event_time").alias("start"), F.max("event_time").alias("end"),
-        F.count("*").alias("events"))
+    """One row per session: ``distinct_id, session_index, start, end, events``.
+
+    Events become the pieces of sessions inside each (user, hour), and only
+    these meet per user.
+    """
+    gap = int(gap_seconds * 1_000_000)
+    ev = events.select("distinct_id", "event_time", F.date_trunc("hour", "event_time").alias("_chunk"))
+    inner = Window.partitionBy("distinct_id", "_chunk").orderBy("event_time")
+    ev = ev.withColumn("_starts", ((_micros("event_time") - F.lag(_micros("event_time")).over(inner)) > gap).cast("int"))
+    ev = ev.withColumn("_piece", F.coalesce(F.sum("_starts").over(inner.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+    pieces = ev.groupBy("distinct_id", "_chunk", "_piece").agg(
+        F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.count("*").alias("events"))
+    user = Window.partitionBy("distinct_id").orderBy("start")
+    starts = F.coalesce((_micros("start") - F.lag(_micros("end")).over(user)) > gap, F.lit(True))
+    pieces = pieces.withColumn("_starts", starts.cast("int")).withColumn(
+        "session_index", F.sum("_starts").over(user.rowsBetween(Window.unboundedPreceding, 0)))
+    return pieces.groupBy("distinct_id", "session_index").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events"))

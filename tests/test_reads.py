@@ -9,6 +9,7 @@ from lines import line, lines_df
 
 from eventlens.functions.calendar import DateRange
 from eventlens.operators import discovery, flows, funnels, retention
+from eventlens.operators.sessions import sessions
 from eventlens.sources.export_lines import analysis_events
 
 T = dt.datetime(2025, 3, 3, 12, 0, 0)
@@ -67,3 +68,12 @@ def test_returns_join_two_events_of_a_day(spark):
         assert {r.bucket for r in got.collect()} == {int((t - times[5]).total_seconds() // seconds) for t in times if t > times[5]}
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "min(event_time" in plan[plan.index("Join"):]
+
+
+def test_sessions_meet_in_pieces(spark):
+    ev, times = busy_user(spark)
+    got = sessions(ev, 1800)
+    cuts = [0] + [k for k in range(1, len(times)) if times[k] - times[k - 1] > dt.timedelta(minutes=30)] + [len(times)]
+    want = [(n, times[a], times[b - 1], b - a) for n, (a, b) in enumerate(zip(cuts, cuts[1:]), start=1)]
+    assert sorted(tuple(r)[1:] for r in got.collect()) == want
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
