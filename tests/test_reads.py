@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from lines import line, lines_df
+from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import DateRange
 from eventlens.operators import discovery, flows, funnels, retention
@@ -33,6 +34,8 @@ def counted_events(spark):
 @pytest.mark.parametrize("job, expected", [
     (lambda ev: funnels.funnel_attempt_counts(ev, RNG, ["A", "B", "C"], "basic", 14), {(1, 1), (2, 1), (3, 1)}),
     (lambda ev: discovery.similar_events(ev, "a"), {(1, "A")}),
+    (lambda ev: funnels.step_property_stats(ev, RNG, ["A", "B", "C"], F.length("insert_id").cast("double")).select("step", "users", "sum"),
+     {(1, 1, 32.0), (2, 1, 32.0), (3, 1, 32.0)}),
     (lambda ev: flows.every_anchor_journeys(ev, RNG, "A", 2, 1).groupBy("step", "event").count(), {(0, "A", 4), (1, "B", 4), (2, "C", 4)}),
 ])
 def test_events_are_read_once(spark, job, expected):
