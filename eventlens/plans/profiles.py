@@ -227,7 +227,7 @@ def export_events_jsonl(spark: SparkSession, root: str, from_date=None, to_date=
     out = (out_dir or scratch_path(spark, "export-jsonl")).rstrip("/")
     ev = events(spark, root).where(date_range(from_date, to_date).contains("event_time"))
     sk.write_jsonl(ev.select("event_name", "event_time", "distinct_id", "insert_id",
-                             el.props_json().alias("properties")), out)
+                             F.to_variant_object("props").alias("properties")), out)
     return sk.read_jsonl(spark, out)
 
 
