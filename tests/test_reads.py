@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.calendar import DateRange
 from eventlens.operators import discovery, flows, funnels, retention
 from eventlens.operators.sessions import sessions
+from eventlens.plans import discovery as discovery_jobs
 from eventlens.sources.export_lines import analysis_events
 
 T = dt.datetime(2025, 3, 3, 12, 0, 0)
@@ -57,6 +58,24 @@ def test_properties_are_built_only_where_a_query_reads_them(spark):
     assert "$[0].properties" in plan(ev) and "$[0].properties" not in plan(ev.select("event_name", "event_time"))
 
 
+def test_an_unwanted_event_still_settles_its_id(spark):
+    sent = [line("Error", "u1", T, "a" * 32), line("Purchase", "u1", T + dt.timedelta(hours=1), "a" * 32, price=1),
+            line("Purchase", "u2", T, "b" * 32, price=2), line("Error", "u2", T + dt.timedelta(hours=1), "b" * 32)]
+    got = analysis_events(lines_df(spark, sent), F.col("event_name") == "Purchase")
+    assert [(r.insert_id, r.event_name, r.distinct_id, r.event_time, list(r.props)) for r in got.collect()] == [
+        ("b" * 32, "Purchase", "u2", T, ["price"])]
+
+
+@pytest.mark.parametrize("job", [
+    discovery_jobs.list_properties,
+])
+def test_only_the_events_of_a_job_are_shuffled_whole(spark, tmp_path, job):
+    lines_df(spark, [line("Search", "u1", T, "a" * 32, q="x")]).write.parquet(f"{tmp_path}/event_lines.parquet")
+    spark.createDataFrame([(1, "{}")], "batch int, record string").write.parquet(f"{tmp_path}/profile_records.parquet")
+    plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "THEN distinct_id" in plan[plan.index("Exchange hashpartitioning(insert_id"):]
+
+
 def busy_user(spark):
     """A made-up user with an event every ten minutes of three days, and an hour's pause in each."""
     times = [T + dt.timedelta(minutes=10 * k) for k in range(432) if k % 144 not in range(60, 66)]
