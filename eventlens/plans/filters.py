@@ -28,9 +28,7 @@ KEY_COLUMNS = ["insert_id", "event_name", "distinct_id", "event_time"]
 
 
 def _per_event(spark: SparkSession, root: str, event: str | None, **outcomes: Column) -> DataFrame:
-    ev = events(spark, root)
-    if event is not None:
-        ev = ev.where(F.col("event_name") == event)
+    ev = events(spark, root, None if event is None else [event])
     return ev.select(*KEY_COLUMNS, *[c.alias(name) for name, c in outcomes.items()])
 
 

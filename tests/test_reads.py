@@ -12,6 +12,7 @@ from eventlens.functions.calendar import DateRange
 from eventlens.operators import discovery, flows, funnels, retention
 from eventlens.operators.sessions import sessions
 from eventlens.plans import discovery as discovery_jobs
+from eventlens.plans import filters as filter_jobs
 from eventlens.sources.export_lines import analysis_events
 
 T = dt.datetime(2025, 3, 3, 12, 0, 0)
@@ -68,6 +69,7 @@ def test_an_unwanted_event_still_settles_its_id(spark):
 
 @pytest.mark.parametrize("job", [
     discovery_jobs.list_properties,
+    filter_jobs.derive_math,
 ])
 def test_only_the_events_of_a_job_are_shuffled_whole(spark, tmp_path, job):
     lines_df(spark, [line("Search", "u1", T, "a" * 32, q="x")]).write.parquet(f"{tmp_path}/event_lines.parquet")
