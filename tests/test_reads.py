@@ -70,6 +70,7 @@ def test_an_unwanted_event_still_settles_its_id(spark):
 @pytest.mark.parametrize("job", [
     discovery_jobs.list_properties,
     filter_jobs.derive_math,
+    filter_jobs.filter_boolean,
 ])
 def test_only_the_events_of_a_job_are_shuffled_whole(spark, tmp_path, job):
     lines_df(spark, [line("Search", "u1", T, "a" * 32, q="x")]).write.parquet(f"{tmp_path}/event_lines.parquet")
