@@ -351,8 +351,7 @@ def users_lookup(spark: SparkSession, root: str, ids: list[str] | None = None, d
         wanted = spark.createDataFrame([(i,) for i in dict.fromkeys(ids)], "distinct_id string")
     else:
         d = date_range(day, day)
-        wanted = events(spark, root).where((F.col("event_name") == "Purchase") & d.contains("event_time")) \
-            .select("distinct_id").distinct()
+        wanted = events(spark, root, ["Purchase"], d).select("distinct_id").distinct()
     return prof.join(wanted, "distinct_id", "left_semi")
 
 
