@@ -134,7 +134,8 @@ def metric_formula(spark: SparkSession, root: str, from_date=None, to_date=None)
 def breakdown_with_total(spark: SparkSession, root: str, event: str = "Page View",
                          prop: str = "$browser", from_date=None, to_date=None) -> DataFrame:
     """Events and users per day and property segment, with an all-segment total."""
-    return ins.breakdown_with_total(events(spark, root), date_range(from_date, to_date), event, prop)
+    rng = date_range(from_date, to_date)
+    return ins.breakdown_with_total(events(spark, root, [event], rng), rng, event, prop)
 
 
 def numeric_buckets(spark: SparkSession, root: str, event: str = "Purchase", prop: str = "price",

@@ -13,6 +13,7 @@ from eventlens.operators import discovery, flows, funnels, retention
 from eventlens.operators.sessions import sessions
 from eventlens.plans import discovery as discovery_jobs
 from eventlens.plans import filters as filter_jobs
+from eventlens.plans import insights as insight_jobs
 from eventlens.plans import profiles as profile_jobs
 from eventlens.sources.export_lines import analysis_events
 
@@ -73,6 +74,7 @@ def test_an_unwanted_event_still_settles_its_id(spark):
     filter_jobs.derive_math,
     filter_jobs.filter_boolean,
     profile_jobs.users_lookup,
+    insight_jobs.breakdown_with_total,
 ])
 def test_only_the_events_of_a_job_are_shuffled_whole(spark, tmp_path, job):
     lines_df(spark, [line("Search", "u1", T, "a" * 32, q="x")]).write.parquet(f"{tmp_path}/event_lines.parquet")
