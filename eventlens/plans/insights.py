@@ -177,8 +177,8 @@ def frequency_filter(spark: SparkSession, root: str, test_event: str = "Search",
                      value: int = 3, keep_event: str = "Purchase",
                      from_date=None, to_date=None) -> DataFrame:
     """Purchase events of users whose Search count meets a test."""
-    return ins.frequency_filter(events(spark, root), date_range(from_date, to_date), test_event, op,
-                                value, keep_event)
+    rng = date_range(from_date, to_date)
+    return ins.frequency_filter(events(spark, root, [test_event, keep_event], rng), rng, test_event, op, value, keep_event)
 
 
 def rolling_average(spark: SparkSession, root: str, event: str = "Purchase", n: int = 7,

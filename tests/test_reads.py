@@ -75,6 +75,7 @@ def test_an_unwanted_event_still_settles_its_id(spark):
     filter_jobs.filter_boolean,
     profile_jobs.users_lookup,
     insight_jobs.breakdown_with_total,
+    insight_jobs.frequency_filter,
 ])
 def test_only_the_events_of_a_job_are_shuffled_whole(spark, tmp_path, job):
     lines_df(spark, [line("Search", "u1", T, "a" * 32, q="x")]).write.parquet(f"{tmp_path}/event_lines.parquet")
