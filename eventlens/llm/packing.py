@@ -52,7 +52,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str,
         cache = _word_cache(shared.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(3).to_pylist()]
-            for lo, hi in chunks(texts, 8_000_000):
+            for lo, hi in chunks(texts, 1_000_000):
                 ids = [np.append(i, END_ID) for i in cache.ids(texts[lo:hi])]
                 yield pa.RecordBatch.from_arrays([
                     *batch.slice(lo, hi - lo).columns[:3], pa.array([len(i) for i in ids], pa.int64()),
